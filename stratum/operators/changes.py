@@ -106,8 +106,10 @@ class ListingStore:
 
     listings: str
     gold: str | None = None
-    listing_buckets: int = 64
-    gold_buckets: int = 16
+    # Size these so a bucket holds roughly one to a few hundred MB; a batch rewrites only the
+    # buckets it touches, so more buckets make small batches cheaper.
+    listing_buckets: int = 16
+    gold_buckets: int = 4
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
