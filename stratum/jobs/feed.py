@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stratum import functions as fx
 from stratum.operators import changes as ch
-from stratum.schemas import CHANGE_FIELDS
+from stratum.operators.classify import NaiveBayes
+from stratum.operators.clusters import clusters
+from stratum.schemas import ACCEPTED_TYPES, CHANGE_FIELDS
 from stratum.sources import inputs, tables
 from stratum.sources.records import committed_records
 from stratum.workspace import job_root
@@ -152,3 +154,45 @@ def feed_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.select(
         "run_id", "id", F.when(F.col("sides") == 1, "feed_only").otherwise("snapshot_only").alias("side")
     )
+
+
+def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings sharing a phone number or web host, grouped into connected clusters."""
+    current = ch.current_listings(_feed(spark, data_dir))
+    keys = {"phone": fx.phone_key("phone"), "host": fx.url_host("website_url")}
+    return clusters(current, "id", keys)
+
+
+def _labelled_split(spark: SparkSession, data_dir: str, seed: int = 17):
+    """Current listings with their label (accepted type, normalised) and a 20% hold-out flag."""
+    current = ch.current_listings(_feed(spark, data_dir))
+    label = fx.lower_trim("brewery_type")
+    rows = current.withColumn(
+        "label", F.when(label.isin(ACCEPTED_TYPES), label)
+    ).withColumn("holdout", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(5)) == 0)
+    return rows
+
+
+def type_model(spark: SparkSession, data_dir: str) -> tuple[NaiveBayes, DataFrame]:
+    """The type model trained on 80% of labelled listings, and all current listings (labelled,
+    with the hold-out flag)."""
+    rows = _labelled_split(spark, data_dir)
+    train = rows.where(F.col("label").isNotNull() & ~F.col("holdout"))
+    return NaiveBayes.fit(train, "label"), rows
+
+
+def type_model_quality(spark: SparkSession, data_dir: str) -> tuple[float, float]:
+    """(hold-out accuracy, hold-out share of the most frequent label) of the type model."""
+    model, rows = type_model(spark, data_dir)
+    held = rows.where(F.col("label").isNotNull() & F.col("holdout"))
+    scored = model.predict(held, "id").join(held.select("id", "label"), "id")
+    acc = scored.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    top = held.groupBy("label").count().agg(F.max("count") / F.sum("count")).first()[0]
+    return float(acc), float(top)
+
+
+def infer_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted accepted type for every current listing whose type is missing or not accepted."""
+    model, rows = type_model(spark, data_dir)
+    unlabelled = rows.where(F.col("label").isNull())
+    return model.predict(unlabelled, "id").select("id", F.col("predicted").alias("predicted_type"))
