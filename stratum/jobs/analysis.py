@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.jobs.common import bronze_rows, gold_rows, silver_rows
+from stratum.jobs.checks import NEWEST_RUN_RECORDS_SQL
 from stratum.operators import summarize
 from stratum.operators.cleanse import as_stored_city
 from stratum.operators.sampling import stratified_sample
@@ -119,3 +120,19 @@ def approx_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("value").cast("bigint"),
     )
+
+
+# --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
+
+STATE_MISMATCHES_SQL = f"""
+SELECT id, state_province, state FROM ({NEWEST_RUN_RECORDS_SQL})
+WHERE state_province IS DISTINCT FROM state
+"""
+
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+POSTAL_SHAPES_SQL = f"""
+SELECT translate(postal_code, '0123456789{_LETTERS}', '{"D" * 10}{"A" * len(_LETTERS)}') AS mask,
+       count(*)::BIGINT AS records
+FROM ({NEWEST_RUN_RECORDS_SQL}) GROUP BY 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions import parse_decimal_comma
 from stratum.jobs.common import bronze_rows, gold_rows, silver_rows
+from stratum.jobs.extraction import LANDED_RECORDS_SQL
 from stratum.operators import quality
 from stratum.operators.cleanse import fold_columns
 from stratum.schemas import (
@@ -132,3 +133,50 @@ def check_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold suite: the fixed bound (error) and the IQR fence (warn)."""
     return quality.gold_rules(gold_rows(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
+
+NEWEST_RUN_RECORDS_SQL = f"""
+SELECT id, name, brewery_type, address_1, address_2, address_3, city, state_province, postal_code,
+       country, longitude, latitude, phone, website_url, state, street
+FROM ({LANDED_RECORDS_SQL})
+WHERE run_id = (SELECT run_id FROM extraction_runs WHERE committed ORDER BY snapshot_id DESC LIMIT 1)
+"""
+
+DUPLICATED_IDS_PER_RUN_SQL = f"""
+WITH recs AS (SELECT l.run_id, l.id FROM ({LANDED_RECORDS_SQL}) l
+              JOIN extraction_runs r USING (run_id) WHERE r.committed),
+dups AS (SELECT run_id, count(*) AS duplicated_ids FROM (
+           SELECT run_id, id FROM recs GROUP BY run_id, id HAVING count(*) > 1) GROUP BY run_id)
+SELECT r.run_id, coalesce(d.duplicated_ids, 0)::BIGINT AS duplicated_ids,
+       coalesce(d.duplicated_ids, 0) = 0 AS passed
+FROM extraction_runs r LEFT JOIN dups d USING (run_id) WHERE r.committed
+"""
+
+NULL_IDS_PER_RUN_SQL = f"""
+WITH recs AS (SELECT l.run_id, l.id FROM ({LANDED_RECORDS_SQL}) l
+              JOIN extraction_runs r USING (run_id) WHERE r.committed),
+nulls AS (SELECT run_id, count(*) FILTER (WHERE id IS NULL) AS null_ids FROM recs GROUP BY run_id)
+SELECT r.run_id, coalesce(n.null_ids, 0)::BIGINT AS null_ids, coalesce(n.null_ids, 0) = 0 AS passed
+FROM extraction_runs r LEFT JOIN nulls n USING (run_id) WHERE r.committed
+"""
+
+BAD_POSTAL_MASKS_SQL = f"""
+SELECT id, postal_code FROM ({NEWEST_RUN_RECORDS_SQL})
+WHERE postal_code IS NOT NULL
+  AND translate(postal_code, '0123456789', 'DDDDDDDDDD') NOT IN ('DDDDD', 'DDDDD-DDDD')
+"""
+
+COMMA_COORDINATES_SQL = f"""
+SELECT id, 'longitude' AS coordinate, longitude AS value FROM ({NEWEST_RUN_RECORDS_SQL})
+WHERE contains(longitude, ',')
+UNION ALL
+SELECT id, 'latitude' AS coordinate, latitude AS value FROM ({NEWEST_RUN_RECORDS_SQL})
+WHERE contains(latitude, ',')
+"""
+
+BAD_URL_PREFIXES_SQL = f"""
+SELECT id, website_url FROM ({NEWEST_RUN_RECORDS_SQL})
+WHERE website_url IS NOT NULL AND website_url <> '' AND NOT starts_with(website_url, 'http')
+"""

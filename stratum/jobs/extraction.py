@@ -276,3 +276,195 @@ def run_report(runs: DataFrame, meta: DataFrame, planned: DataFrame, landed: Dat
     )
     complete = (F.col("planned_pages") > 0) & (F.col("landed_pages") == F.col("planned_pages")) & ~F.col("failed")
     return out.select("run_id", "planned_pages", "landed_pages", complete.alias("complete"), "failed")
+
+
+# --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
+
+# The landed response per (run, shard, page) and its records; a body that is not a valid JSON
+# array yields one record with every field NULL.
+LANDED_RECORDS_SQL = """
+WITH landed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, shard, page
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM page_responses WHERE status = 200) WHERE rn = 1),
+checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS ok FROM landed),
+records AS (
+  SELECT run_id, shard, page, response_id, e.value AS rec
+  FROM checked, json_each(CASE WHEN ok THEN checked.body ELSE '[]' END) AS e
+  UNION ALL
+  SELECT run_id, shard, page, response_id, NULL::JSON AS rec FROM checked WHERE NOT ok)
+SELECT run_id, shard, page, response_id,
+  json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+  json_extract_string(rec, '$.brewery_type') AS brewery_type,
+  json_extract_string(rec, '$.address_1') AS address_1, json_extract_string(rec, '$.address_2') AS address_2,
+  json_extract_string(rec, '$.address_3') AS address_3, json_extract_string(rec, '$.city') AS city,
+  json_extract_string(rec, '$.state_province') AS state_province,
+  json_extract_string(rec, '$.postal_code') AS postal_code, json_extract_string(rec, '$.country') AS country,
+  json_extract_string(rec, '$.longitude') AS longitude, json_extract_string(rec, '$.latitude') AS latitude,
+  json_extract_string(rec, '$.phone') AS phone, json_extract_string(rec, '$.website_url') AS website_url,
+  json_extract_string(rec, '$.state') AS state, json_extract_string(rec, '$.street') AS street
+FROM records
+"""
+
+PARSED_LANDED_RECORDS_SQL = f"""
+SELECT run_id, shard, page, id, name, brewery_type, address_1, address_2, address_3, city,
+       state_province, postal_code, country, longitude, latitude, phone, website_url, state, street
+FROM ({LANDED_RECORDS_SQL})
+"""
+
+META_OUTCOMES_SQL = """
+SELECT call_id, run_id, shard,
+  CASE WHEN status IS DISTINCT FROM 200 THEN 'bad_status'
+       WHEN NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END THEN 'not_object'
+       WHEN NOT json_exists(body, '$.total') THEN 'no_total'
+       WHEN json_type(body, '$.total') IN ('UBIGINT', 'BIGINT')
+         OR (json_type(body, '$.total') = 'VARCHAR'
+             AND regexp_full_match(json_extract_string(body, '$.total'), '[+-]?[0-9]+')) THEN 'ok'
+       ELSE 'bad_total' END AS outcome,
+  CASE WHEN status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+        AND (json_type(body, '$.total') IN ('UBIGINT', 'BIGINT')
+             OR (json_type(body, '$.total') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(body, '$.total'), '[+-]?[0-9]+')))
+       THEN TRY_CAST(json_extract_string(body, '$.total') AS BIGINT) END AS total
+FROM meta_calls
+"""
+
+PLANNED_PAGES_SQL = f"""
+WITH calls AS ({META_OUTCOMES_SQL}),
+timed AS (SELECT c.*, m.called_at FROM calls c JOIN meta_calls m USING (call_id)),
+deciding AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, shard
+                                              ORDER BY called_at DESC, call_id DESC) AS rn
+                 FROM timed) WHERE rn = 1),
+good_runs AS (SELECT run_id FROM deciding GROUP BY run_id HAVING bool_and(outcome = 'ok')),
+shards AS (
+  SELECT d.run_id, d.shard, r.per_page,
+         CASE WHEN r.page_limit > 0 THEN r.page_limit
+              WHEN d.total > 0 THEN (d.total + r.per_page - 1) // r.per_page ELSE 0 END AS n
+  FROM deciding d JOIN good_runs g USING (run_id) JOIN extraction_runs r USING (run_id))
+SELECT run_id, shard, p.page::BIGINT AS page, ((p.page - 1) * per_page)::BIGINT AS start_offset,
+       (p.page * per_page)::BIGINT AS end_offset
+FROM shards, range(1, n + 1) AS p(page)
+WHERE n > 0
+"""
+
+RUN_TOTALS_SQL = f"""
+WITH calls AS ({META_OUTCOMES_SQL}),
+timed AS (SELECT c.*, m.called_at FROM calls c JOIN meta_calls m USING (call_id)),
+deciding AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, shard
+                                              ORDER BY called_at DESC, call_id DESC) AS rn
+                 FROM timed) WHERE rn = 1),
+totals AS (SELECT run_id, CASE WHEN bool_and(outcome = 'ok') THEN sum(total) END AS total
+           FROM deciding GROUP BY run_id)
+SELECT r.run_id, t.total::BIGINT AS total, coalesce(t.total > 0, false) AS passed
+FROM extraction_runs r LEFT JOIN totals t USING (run_id)
+"""
+
+MALFORMED_RECORDS_SQL = f"""
+SELECT run_id, shard, page, response_id FROM ({LANDED_RECORDS_SQL})
+WHERE id IS NULL AND name IS NULL AND brewery_type IS NULL AND address_1 IS NULL
+  AND address_2 IS NULL AND address_3 IS NULL AND city IS NULL AND state_province IS NULL
+  AND postal_code IS NULL AND country IS NULL AND longitude IS NULL AND latitude IS NULL
+  AND phone IS NULL AND website_url IS NULL AND state IS NULL AND street IS NULL
+"""
+
+PAGE_HEALTH_PER_RUN_SQL = """
+WITH landed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, shard, page
+                                 ORDER BY fetched_at DESC, response_id DESC) AS rn
+    FROM page_responses WHERE status = 200) WHERE rn = 1),
+checked AS (
+  SELECT run_id, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS ok,
+         CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+              THEN json_array_length(CASE WHEN json_valid(body) THEN body ELSE '[]' END) END AS n
+  FROM landed),
+stats AS (
+  SELECT run_id, count(*) AS landed_pages, count(*) FILTER (WHERE ok AND n = 0) AS empty_pages,
+         count(*) FILTER (WHERE NOT ok) AS malformed_pages, coalesce(sum(n), 0) AS records
+  FROM checked GROUP BY run_id)
+SELECT r.run_id, r.snapshot_id, r.committed,
+       coalesce(s.landed_pages, 0)::BIGINT AS landed_pages, coalesce(s.empty_pages, 0)::BIGINT AS empty_pages,
+       coalesce(s.malformed_pages, 0)::BIGINT AS malformed_pages, coalesce(s.records, 0)::BIGINT AS records
+FROM extraction_runs r LEFT JOIN stats s USING (run_id)
+"""
+
+FETCHES_PER_RUN_AND_STATUS_SQL = """
+WITH per_page AS (
+  SELECT run_id, status, shard, page, count(*) AS n FROM page_responses GROUP BY ALL)
+SELECT run_id, status, sum(n)::BIGINT AS responses, count(*)::BIGINT AS pages,
+       count(*) FILTER (WHERE n >= 2)::BIGINT AS repeated
+FROM per_page GROUP BY run_id, status
+"""
+
+RUN_FETCH_RATE_SQL = """
+WITH per_run AS (SELECT run_id, count(*) AS responses, max(fetched_at) AS last
+                 FROM page_responses GROUP BY run_id)
+SELECT p.run_id, p.responses::BIGINT AS responses,
+       (epoch_us(p.last) - epoch_us(r.started_at)) / 1e6 AS seconds,
+       CASE WHEN epoch_us(p.last) <> epoch_us(r.started_at)
+            THEN p.responses / ((epoch_us(p.last) - epoch_us(r.started_at)) / 1e6) END
+         AS responses_per_second
+FROM per_run p JOIN extraction_runs r USING (run_id)
+"""
+
+UNUSABLE_RESPONSES_SQL = """
+SELECT response_id, run_id, shard, page, status,
+       CASE WHEN status <> 200 THEN 'status' ELSE 'malformed' END AS reason
+FROM page_responses
+WHERE status <> 200 OR NOT CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
+"""
+
+REPORTED_VS_LANDED_SQL = f"""
+WITH calls AS ({META_OUTCOMES_SQL}),
+timed AS (SELECT c.*, m.called_at FROM calls c JOIN meta_calls m USING (call_id)),
+deciding AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, shard
+                                              ORDER BY called_at DESC, call_id DESC) AS rn
+                 FROM timed) WHERE rn = 1),
+shards AS (SELECT d.run_id, d.shard, d.total AS reported FROM deciding d
+           JOIN extraction_runs r USING (run_id) WHERE r.committed AND d.outcome = 'ok'),
+counted AS (SELECT run_id, shard, count(*) AS records, count(DISTINCT id) AS distinct_ids
+            FROM ({LANDED_RECORDS_SQL}) GROUP BY run_id, shard)
+SELECT s.run_id, s.shard, s.reported::BIGINT AS reported,
+       coalesce(c.records, 0)::BIGINT AS records, coalesce(c.distinct_ids, 0)::BIGINT AS distinct_ids,
+       coalesce(c.distinct_ids, 0) = s.reported AND coalesce(c.records, 0) = s.reported AS matched
+FROM shards s LEFT JOIN counted c USING (run_id, shard)
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH recs AS (
+  SELECT DISTINCT r.run_id, l.id,
+         struct_pack(id := l.id, name := l.name, brewery_type := l.brewery_type, address_1 := l.address_1,
+                     address_2 := l.address_2, address_3 := l.address_3, city := l.city,
+                     state_province := l.state_province, postal_code := l.postal_code,
+                     country := l.country, longitude := l.longitude, latitude := l.latitude,
+                     phone := l.phone, website_url := l.website_url, state := l.state,
+                     street := l.street)::VARCHAR AS rec
+  FROM ({LANDED_RECORDS_SQL}) l JOIN extraction_runs r USING (run_id)
+  WHERE r.committed AND l.id IS NOT NULL),
+pairs AS (
+  SELECT run_id, lag(run_id) OVER (ORDER BY snapshot_id) AS previous_run_id
+  FROM extraction_runs WHERE committed),
+cur AS (SELECT p.run_id, p.previous_run_id, r.id, r.rec FROM pairs p JOIN recs r USING (run_id)
+        WHERE p.previous_run_id IS NOT NULL),
+prev AS (SELECT p.run_id, p.previous_run_id, r.id, r.rec FROM pairs p
+         JOIN recs r ON r.run_id = p.previous_run_id),
+ids AS (
+  SELECT run_id, previous_run_id, id,
+         bool_or(side = 1) AS in_cur, bool_or(side = 2) AS in_prev
+  FROM (SELECT *, 1 AS side FROM cur UNION ALL SELECT *, 2 AS side FROM prev) GROUP BY ALL),
+diff AS (
+  SELECT run_id, id FROM (
+    (SELECT run_id, id, rec FROM cur EXCEPT SELECT run_id, id, rec FROM prev)
+    UNION ALL
+    (SELECT run_id, id, rec FROM prev EXCEPT SELECT run_id, id, rec FROM cur)) GROUP BY ALL)
+SELECT i.run_id, i.previous_run_id, i.id,
+       CASE WHEN i.in_cur AND NOT i.in_prev THEN 'added'
+            WHEN i.in_prev AND NOT i.in_cur THEN 'removed' ELSE 'changed' END AS change
+FROM ids i LEFT JOIN diff d USING (run_id, id)
+WHERE NOT (i.in_cur AND i.in_prev) OR d.id IS NOT NULL
+"""

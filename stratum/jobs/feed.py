@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum import functions as fx
+from stratum.jobs.extraction import LANDED_RECORDS_SQL
 from stratum.operators import changes as ch
 from stratum.operators.classify import NaiveBayes
 from stratum.operators.clusters import clusters
@@ -196,3 +197,55 @@ def infer_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = type_model(spark, data_dir)
     unlabelled = rows.where(F.col("label").isNull())
     return model.predict(unlabelled, "id").select("id", F.col("predicted").alias("predicted_type"))
+
+
+# --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
+
+DISTINCT_VERSIONS_SQL = "SELECT DISTINCT * FROM listing_changes"
+
+CURRENT_LISTINGS_SQL = """
+SELECT id, change_id, changed_at, name, brewery_type, address_1, address_2, address_3, city,
+       state_province, postal_code, country, longitude, latitude, phone, website_url, state, street
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) AS rn
+      FROM listing_changes)
+WHERE rn = 1 AND op <> 'delete'
+"""
+
+VERSION_INTERVALS_SQL = """
+WITH v AS (SELECT DISTINCT change_id, id, changed_at, op FROM listing_changes),
+l AS (SELECT *, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at, change_id) AS valid_to FROM v)
+SELECT id, change_id, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM l WHERE op <> 'delete'
+"""
+
+LATE_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT change_id, id, changed_at, received_at FROM listing_changes
+           WHERE changed_at >= (SELECT min(received_at) FROM listing_changes))
+SELECT change_id, id, changed_at, received_at,
+       (epoch_us(received_at) - epoch_us(changed_at)) / 1e6 AS delay_seconds
+FROM v WHERE epoch_us(received_at) - epoch_us(changed_at) > 86400000000
+"""
+
+DAILY_CHANGE_VOLUME_SQL = """
+WITH v AS (SELECT DISTINCT change_id, id, changed_at, op FROM listing_changes
+           WHERE changed_at >= (SELECT min(received_at) FROM listing_changes))
+SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, op, count(*)::BIGINT AS changes,
+       count(DISTINCT id)::BIGINT AS listings
+FROM v GROUP BY 1, 2
+"""
+
+SNAPSHOT_FEED_DIFFERENCES_SQL = f"""
+WITH v AS (SELECT DISTINCT change_id, id, changed_at, op FROM listing_changes),
+r AS (SELECT run_id, started_at FROM extraction_runs WHERE committed),
+decided AS (
+  SELECT * FROM (
+    SELECT r.run_id, v.id, v.op,
+           row_number() OVER (PARTITION BY r.run_id, v.id ORDER BY v.changed_at DESC, v.change_id DESC) AS rn
+    FROM v JOIN r ON v.changed_at <= r.started_at) WHERE rn = 1),
+feed AS (SELECT DISTINCT run_id, id FROM decided WHERE op <> 'delete'),
+snap AS (SELECT DISTINCT l.run_id, l.id FROM ({LANDED_RECORDS_SQL}) l JOIN r USING (run_id) WHERE l.id IS NOT NULL)
+SELECT coalesce(f.run_id, s.run_id) AS run_id, coalesce(f.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'feed_only' ELSE 'snapshot_only' END AS side
+FROM feed f FULL OUTER JOIN snap s ON f.run_id = s.run_id AND f.id = s.id
+WHERE f.id IS NULL OR s.id IS NULL
+"""

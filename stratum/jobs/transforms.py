@@ -103,3 +103,53 @@ def city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.size("spellings") >= 2)
     )
+
+
+# --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
+
+CITY_TYPE_COUNTS_SQL = """
+SELECT city, brewery_type, count(*)::BIGINT AS count FROM listing_changes GROUP BY ALL
+"""
+
+DISTINCT_TYPES_SQL = "SELECT DISTINCT brewery_type FROM listing_changes"
+
+ROWS_WITHOUT_MERGED_COLUMNS_SQL = """
+SELECT change_id, op, changed_at, received_at, id, name, brewery_type, city, postal_code, country,
+       longitude, latitude, phone, website_url, state, street
+FROM listing_changes
+"""
+
+SANITIZED_URLS_SQL = """
+SELECT change_id, CASE WHEN starts_with(website_url, 'http') THEN website_url ELSE '' END AS website_url
+FROM listing_changes
+"""
+
+PARSED_COORDINATES_SQL = """
+SELECT change_id,
+  CASE WHEN regexp_full_match(replace(longitude, ',', '.'),
+            '\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\\s*')
+       THEN TRY_CAST(trim(replace(longitude, ',', '.')) AS FLOAT) END AS longitude,
+  CASE WHEN regexp_full_match(replace(latitude, ',', '.'),
+            '\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\\s*')
+       THEN TRY_CAST(trim(replace(latitude, ',', '.')) AS FLOAT) END AS latitude
+FROM listing_changes
+"""
+
+RESET_COORDINATES_SQL = f"""
+SELECT change_id,
+  CASE WHEN longitude IS NULL THEN NULL
+       WHEN isnan(longitude) OR longitude < -180 OR longitude > 180 THEN 0::FLOAT
+       ELSE longitude END AS longitude,
+  CASE WHEN latitude IS NULL THEN NULL
+       WHEN isnan(latitude) OR latitude < -90 OR latitude > 90 THEN 0::FLOAT
+       ELSE latitude END AS latitude
+FROM ({PARSED_COORDINATES_SQL})
+"""
+
+MERGED_ADDRESSES_SQL = """
+WITH j AS (SELECT change_id, coalesce(address_1, '') || '|' || coalesce(address_2, '') || '|'
+                  || coalesce(address_3, '') AS joined FROM listing_changes)
+SELECT change_id, CASE WHEN joined = '||' THEN NULL
+                       ELSE trim(lower(replace(joined, '||', '')), ' ') END AS address
+FROM j
+"""
