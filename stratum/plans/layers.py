@@ -49,9 +49,13 @@ def newest_run_records(runs: DataFrame, responses: DataFrame) -> tuple[int, str,
     return run_id, snapshot_id, run_records(pages, keep=()).select(*RAW_FIELDS)
 
 
-def write_bronze(records: DataFrame, path: str) -> DataFrame:
-    """Replace the bronze table with ``records`` (16 raw text fields) and return it read back."""
-    tables.overwrite(records.select(*RAW_FIELDS), path)
+def write_bronze(records: DataFrame, path: str, snapshot_id: str | None = None) -> DataFrame:
+    """Replace the bronze table with ``records`` (16 raw text fields) and return it read back.
+
+    The commit records the snapshot it was loaded from, so later stages can tell whether the
+    layers built on top of it are current.
+    """
+    tables.overwrite(records.select(*RAW_FIELDS), path, meta={"snapshot_id": snapshot_id})
     return read_bronze(records.sparkSession, path)
 
 
@@ -59,16 +63,44 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return tables.read(spark, path, BRONZE_SCHEMA)
 
 
-def build_silver(bronze: DataFrame, path: str) -> DataFrame:
+def build_silver(bronze: DataFrame, path: str, bronze_version: int | None = None) -> DataFrame:
     """Refuse duplicate ids (NULL included), cleanse every row, write partitioned by city.
 
-    A city of '' is stored, like NULL, in the default partition and reads back as NULL.
+    A city of '' is stored, like NULL, in the default partition and reads back as NULL. The commit
+    records the bronze version it was cleansed from.
     """
     gate_unique(bronze, "id")
-    tables.overwrite(to_silver(bronze), path, partition_by=[SILVER_PARTITION])
+    tables.overwrite(
+        to_silver(bronze), path, partition_by=[SILVER_PARTITION], meta={"bronze_version": bronze_version}
+    )
     return read_silver(bronze.sparkSession, path)
 
 
+def current_bronze(spark: SparkSession, runs: DataFrame, responses: DataFrame, path: str,
+                   rebuild: bool = False) -> int:
+    """Make sure bronze holds the newest committed snapshot; returns the bronze version.
+
+    Bronze is loaded only when its last commit came from an older snapshot (or ``rebuild``).
+    """
+    run_id, snapshot_id, records = newest_run_records(runs, responses)
+    commit = tables.latest_commit(spark, path)
+    if rebuild or commit is None or commit.get("meta", {}).get("snapshot_id") != snapshot_id:
+        write_bronze(records, path, snapshot_id)
+        commit = tables.latest_commit(spark, path)
+    return commit["version"]
+
+
+def current_silver(spark: SparkSession, bronze_path: str, silver_path: str, bronze_version: int,
+                   rebuild: bool = False) -> int:
+    """Make sure silver is cleansed from the given bronze version; returns the silver version."""
+    commit = tables.latest_commit(spark, silver_path)
+    if rebuild or commit is None or commit.get("meta", {}).get("bronze_version") != bronze_version:
+        bronze = tables.read(spark, bronze_path, BRONZE_SCHEMA, version=bronze_version)
+        build_silver(bronze, silver_path, bronze_version)
+        commit = tables.latest_commit(spark, silver_path)
+    return commit["version"]
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The stored silver table with its declared types and column order (city stays text)."""
     return tables.read(spark, path, SILVER_SCHEMA)
