@@ -136,7 +136,16 @@ def merge_batch(batch: DataFrame, store: ListingStore, epoch: int | None = None)
     each batch is applied exactly once.
     """
     spark = batch.sparkSession
-    winners = _bucketed(newest_versions(batch), store.listing_buckets)
+    # The batch's winners feed the bucket list, the merge and the gold deltas: keep them cached
+    # for this call (a lost block is recomputed from the batch).
+    winners = _bucketed(newest_versions(batch), store.listing_buckets).persist()
+    try:
+        _merge(spark, winners, store, epoch)
+    finally:
+        winners.unpersist()
+
+
+def _merge(spark: SparkSession, winners: DataFrame, store: ListingStore, epoch: int | None) -> None:
     touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
     if not touched:
         return
@@ -174,6 +183,7 @@ def merge_batch(batch: DataFrame, store: ListingStore, epoch: int | None = None)
         .agg(F.sum("delta").alias("delta"))
         .where(F.col("delta") != 0)
         .withColumn("bucket", _gold_bucket(store.gold_buckets))
+        .persist()
     )
     gold_touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
     if gold_touched:
@@ -190,6 +200,7 @@ def merge_batch(batch: DataFrame, store: ListingStore, epoch: int | None = None)
     else:
         empty = spark.createDataFrame([], GOLD_STATE_SCHEMA)
         tables.replace_buckets(empty, store.gold, "bucket", [], meta={"epoch": epoch})
+    delta.unpersist()
 
 
 def read_current(spark: SparkSession, store: ListingStore) -> DataFrame:

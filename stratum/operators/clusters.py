@@ -36,7 +36,11 @@ def link_edges(df: DataFrame, node: str, keys: dict) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node with an edge; component = smallest node id reachable."""
+    """(node, component) for every node with an edge; component = smallest node id reachable.
+
+    The edges are materialised once (checkpointed), as every round reads them twice.
+    """
+    edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
