@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from stratum.jobs import analysis, checks, common, extraction, layers
+from stratum.jobs import analysis, checks, common, extraction, layers, transforms
 from stratum.schemas import ACCEPTED_COUNTRIES, ACCEPTED_TYPES, RAW_FIELDS
 from stratum.sources import inputs
 from tests.conftest import data_dir
@@ -184,3 +184,122 @@ def test_history_and_type_share_match_python(spark, case):
 
 def test_raw_field_names_are_the_sixteen(spark):
     assert len(RAW_FIELDS) == 16 and len(set(RAW_FIELDS)) == 16
+
+
+def test_check_silver_matches_python(spark, case):
+    d, _, silver, _ = case
+    ids = Counter(s[0] for s in silver)
+    countries = {lower_trim(s[5]) for s in silver} - set(ACCEPTED_COUNTRIES)
+    types = {s[2] for s in silver} - set(ACCEPTED_TYPES)
+    masks = ("DDDDD", "DDDDD-DDDD")
+
+    def mask(p):
+        return re.sub(r"[0-9]", "D", p)
+
+    def beyond(v, lim):
+        return v is not None and (math.isnan(v) or abs(v) > lim)
+
+    want = {
+        "unique_id": sum(1 for n in ids.values() if n > 1),
+        "not_null_id": sum(1 for s in silver if s[0] is None),
+        "accepted_country": len(countries),
+        "longitude_comma": 0,
+        "latitude_comma": 0,
+        "longitude_range": sum(beyond(s[6], 180) for s in silver),
+        "latitude_range": sum(beyond(s[7], 90) for s in silver),
+        "url_prefix": sum(1 for s in silver if s[9] not in ("",) and not s[9].startswith("http")),
+        "accepted_type": len(types),
+        "postal_mask": sum(1 for s in silver if s[4] is not None and mask(s[4]) not in masks),
+    }
+    got = {r.rule: r.violations for r in checks.check_silver(spark, d).collect()}
+    assert got == want
+
+
+def test_quarantine_rows_match_python(spark, case):
+    d, raw, _, _ = case
+    ids = Counter(r["id"] for r in raw)
+    want = []
+    for r in raw:
+        reasons = set()
+        if r["id"] is None:
+            reasons.add("null_id")
+        if ids[r["id"]] > 1:
+            reasons.add("duplicate_id")
+        if fold(r["brewery_type"]) not in ACCEPTED_TYPES:
+            reasons.add("bad_type")
+        if lower_trim(r["country"]) not in ACCEPTED_COUNTRIES:
+            reasons.add("bad_country")
+        p = r["postal_code"]
+        if p is not None and re.sub(r"[0-9]", "D", p) not in ("DDDDD", "DDDDD-DDDD"):
+            reasons.add("bad_postal")
+        for c, lim in (("longitude", 180), ("latitude", 90)):
+            if r[c] is not None and "," in r[c]:
+                reasons.add("comma_" + c)
+            v = parse(r[c])
+            if v is not None and (math.isnan(v) or abs(v) > lim):
+                reasons.add("range_" + c)
+        u = r["website_url"]
+        if u is not None and u != "" and not u.startswith("http"):
+            reasons.add("bad_url")
+        if reasons:
+            want.append((r["id"], tuple(sorted(reasons))))
+    got = [(r.id, tuple(r.reasons)) for r in analysis.quarantine_rows(spark, d).collect()]
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_city_variants_and_top_cities_match_python(spark, case):
+    from stratum.jobs import feed
+
+    d = case[0]
+    rows = inputs.listing_changes(spark, d).select("op", "city", "id", "changed_at", "change_id").collect()
+    spellings, counts = {}, Counter()
+    for r in rows:
+        if r.op != "delete" and r.city is not None:
+            k = lower_trim(r.city)
+            spellings.setdefault(k, set()).add(r.city)
+            counts[k] += 1
+    want = {k: (sorted(v, key=lambda s: s.encode("utf-8")), counts[k]) for k, v in spellings.items() if len(v) >= 2}
+    got = {r.city_key: (list(r.spellings), r.rows) for r in transforms.city_variants(spark, d).collect()}
+    assert got == want
+    newest = {}
+    for r in rows:
+        best = newest.get(r.id)
+        if best is None or (r.changed_at, r.change_id) > (best.changed_at, best.change_id):
+            newest[r.id] = r
+    live = [r for r in newest.values() if r.op != "delete"]
+    n = len(live)
+    per_city = Counter(lower_trim(r.city) for r in live if r.city is not None and lower_trim(r.city) != "")
+    got_top = {r.city: r.listings for r in feed.approx_top_cities(spark, d).collect()}
+    assert {c for c, v in per_city.items() if v >= 0.05 * n} <= set(got_top)
+    assert all(per_city[c] >= 0.04 * n and abs(v - per_city[c]) <= 0.01 * n for c, v in got_top.items())
+
+
+def test_extract_run_and_landed_files(spark, case):
+    import os
+
+    import duckdb
+
+    d = case[0]
+    con = duckdb.connect()
+    for t in ("extraction_runs", "meta_calls", "page_responses"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(d, t + '.parquet')}')")
+    planned = con.execute(extraction.PLANNED_PAGES_SQL).fetchall()
+    ok = {(r[0], r[1], r[2]) for r in con.execute(
+        "SELECT run_id, shard, page FROM page_responses WHERE status = 200").fetchall()}
+    outcomes = con.execute(extraction.META_OUTCOMES_SQL).fetchall()
+    failed_runs = set()
+    latest = {}
+    for call_id, run, shard, outcome, _ in outcomes:
+        at = con.execute(f"SELECT called_at FROM meta_calls WHERE call_id = {call_id}").fetchone()[0]
+        if (run, shard) not in latest or (at, call_id) > latest[(run, shard)][:2]:
+            latest[(run, shard)] = (at, call_id, outcome)
+    for (run, _), (_, _, outcome) in latest.items():
+        if outcome != "ok":
+            failed_runs.add(run)
+    report = {r.run_id: (r.planned_pages, r.landed_pages, r.complete, r.failed)
+              for r in extraction.extract_run(spark, d).collect()}
+    for (run,) in con.execute("SELECT run_id FROM extraction_runs").fetchall():
+        p = [x for x in planned if x[0] == run]
+        landed = [x for x in p if (x[0], x[1], x[2]) in ok]
+        complete = bool(p) and len(landed) == len(p) and run not in failed_runs
+        assert report[run] == (len(p), len(landed), complete, run in failed_runs), run
