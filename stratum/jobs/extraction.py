@@ -278,6 +278,60 @@ def run_report(runs: DataFrame, meta: DataFrame, planned: DataFrame, landed: Dat
     return out.select("run_id", "planned_pages", "landed_pages", complete.alias("complete"), "failed")
 
 
+def _gold_per_run(records: DataFrame) -> DataFrame:
+    """Counts per (run_id, city, brewery_type) of cleansed records; '' city counts as NULL."""
+    city = fold_case("city")
+    return records.select(
+        "run_id", F.when(city != "", city).alias("city"), fold_case("brewery_type").alias("brewery_type")
+    ).groupBy("run_id", "city", "brewery_type").agg(F.count(F.lit(1)).alias("count"))
+
+
+def gold_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold groups whose count changed between consecutive committed snapshots.
+
+    One row per (run, city, type) whose count differs from the previous committed run's, with
+    both counts (0 where the group is absent on one side). Each run's counts are tagged with the
+    comparisons they take part in and summed per group, so no snapshot is joined to another.
+    """
+    runs = inputs.runs(spark, data_dir)
+    pairs = inputs.checked_broadcast(_committed_pairs(runs))
+    records = committed_records(inputs.page_responses(spark, data_dir), runs, keep=("run_id",))
+    per_run = _gold_per_run(records)
+    later = per_run.join(pairs, "run_id").select(
+        F.col("run_id").alias("pair"), "city", "brewery_type", F.col("count").alias("now"),
+        F.lit(0).cast("bigint").alias("before"))
+    earlier = per_run.join(
+        pairs.withColumnRenamed("run_id", "pair"), F.col("run_id") == F.col("previous_run_id")
+    ).select("pair", "city", "brewery_type", F.lit(0).cast("bigint").alias("now"), F.col("count").alias("before"))
+    summed = later.unionByName(earlier).groupBy("pair", "city", "brewery_type").agg(
+        F.sum("before").cast("bigint").alias("previous_count"), F.sum("now").cast("bigint").alias("count")
+    )
+    return (
+        summed.where(F.col("previous_count") != F.col("count"))
+        .join(pairs.withColumnRenamed("run_id", "pair"), "pair")
+        .select(F.col("pair").alias("run_id"), "previous_run_id", "city", "brewery_type",
+                "previous_count", "count")
+    )
+
+
+def field_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed run and raw field: records, how many are NULL and how many are ''.
+
+    All 16 fields are counted in one aggregation per run (no per-field jobs).
+    """
+    runs = inputs.runs(spark, data_dir)
+    records = committed_records(inputs.page_responses(spark, data_dir), runs, keep=("run_id",))
+    aggs = [F.count(F.lit(1)).alias("records")]
+    for f in RAW_FIELDS:
+        aggs += [F.count_if(F.col(f).isNull()).alias(f"{f}__n"), F.count_if(F.col(f) == "").alias(f"{f}__e")]
+    wide = records.groupBy("run_id").agg(*aggs)
+    pairs = ", ".join(f"'{f}', `{f}__n`, `{f}__e`" for f in RAW_FIELDS)
+    return wide.selectExpr(
+        "run_id", "records", f"stack({len(RAW_FIELDS)}, {pairs}) as (field, nulls, empties)"
+    ).select("run_id", "field", F.col("records").cast("bigint").alias("records"),
+             F.col("nulls").cast("bigint").alias("nulls"), F.col("empties").cast("bigint").alias("empties"))
+
+
 # --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
 
 # The landed response per (run, shard, page) and its records; a body that is not a valid JSON
@@ -468,3 +522,13 @@ SELECT i.run_id, i.previous_run_id, i.id,
 FROM ids i LEFT JOIN diff d USING (run_id, id)
 WHERE NOT (i.in_cur AND i.in_prev) OR d.id IS NOT NULL
 """
+
+FIELD_FILL_RATES_SQL = f"""
+WITH recs AS (SELECT l.* FROM ({LANDED_RECORDS_SQL}) l JOIN extraction_runs r USING (run_id)
+              WHERE r.committed)
+""" + "\nUNION ALL\n".join(
+    f"SELECT run_id, '{f}' AS field, count(*)::BIGINT AS records, "
+    f"count(*) FILTER (WHERE {f} IS NULL)::BIGINT AS nulls, "
+    f"count(*) FILTER (WHERE {f} = '')::BIGINT AS empties FROM recs GROUP BY run_id"
+    for f in RAW_FIELDS
+)

@@ -303,3 +303,21 @@ def test_extract_run_and_landed_files(spark, case):
         landed = [x for x in p if (x[0], x[1], x[2]) in ok]
         complete = bool(p) and len(landed) == len(p) and run not in failed_runs
         assert report[run] == (len(p), len(landed), complete, run in failed_runs), run
+
+
+def test_gold_diff_matches_python(spark, case):
+    d = case[0]
+    runs = sorted((r.snapshot_id, r.run_id) for r in inputs.runs(spark, d).where("committed").collect())
+    per_run = {}
+    for r in extraction.json_scan(spark, d).collect():
+        city = fold(r.city)
+        k = (city if city != "" else None, fold(r.brewery_type))
+        per_run.setdefault(r.run_id, Counter())[k] += 1
+    want = set()
+    for (_, prev), (_, run) in zip(runs, runs[1:]):
+        a, b = per_run.get(prev, Counter()), per_run.get(run, Counter())
+        for k in set(a) | set(b):
+            if a[k] != b[k]:
+                want.add((run, prev, k[0], k[1], a[k], b[k]))
+    got = {tuple(r) for r in extraction.gold_diff(spark, d).collect()}
+    assert got == want
