@@ -67,14 +67,15 @@ def land_pages(pages: DataFrame, root: str, complete_snapshots: list[str]) -> No
     without it.
     """
     spark = pages.sparkSession
-    (
-        pages.select(F.col("snapshot_id").alias(SNAPSHOT_COL), one_line(F.col("body")).alias("value"))
-        .hint("rebalance", SNAPSHOT_COL)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COL)
-        .text(root)
-    )
+    with tables.partitioned_write_settings(spark):
+        (
+            pages.select(F.col("snapshot_id").alias(SNAPSHOT_COL), one_line(F.col("body")).alias("value"))
+            .hint("rebalance", SNAPSHOT_COL)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SNAPSHOT_COL)
+            .text(root)
+        )
     for snap in complete_snapshots:
         folder = f"{root}/{SNAPSHOT_COL}={snap}"
         if not tables.exists(spark, folder):

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import contextmanager
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,26 @@ def read_text_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def partitioned_write_settings(spark: SparkSession):
+    """Keep the configured shuffle parallelism for a partitioned write.
+
+    Every output folder costs at least one file per writing task whatever its size, so adaptive
+    coalescing (which merges partitions by bytes) would leave a write of many small partitions to
+    one or two tasks. Skewed partitions are still split: that is a separate adaptive rule.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _commit_versions(spark: SparkSession, table: str) -> list[int]:
     fs, p = _fs(spark, f"{table}/{_COMMITS}")
     if not fs.exists(p):
@@ -136,8 +157,10 @@ def overwrite(
     writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.format(fmt).mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(f"{table}/{rel}")
+        with partitioned_write_settings(spark):
+            writer.partitionBy(*partition_by).save(f"{table}/{rel}")
+    else:
+        writer.save(f"{table}/{rel}")
     body = {"kind": "whole", "format": fmt, "partition_by": list(partition_by), "parts": {"": rel}}
     body["meta"] = meta or {}
     return _commit(spark, table, base, body)
@@ -162,14 +185,15 @@ def replace_buckets(
     version = (base["version"] + 1) if base else 0
     rel = f"{_DATA}/{version:020d}-{uuid.uuid4().hex}"
     touched = sorted({int(b) for b in touched})
-    (
-        df.withColumn(_BUCKET_DIR, F.col(bucket_col))
-        .hint("rebalance", _BUCKET_DIR)
-        .write.format(fmt)
-        .mode("errorifexists")
-        .partitionBy(_BUCKET_DIR)
-        .save(f"{table}/{rel}")
-    )
+    with partitioned_write_settings(spark):
+        (
+            df.withColumn(_BUCKET_DIR, F.col(bucket_col))
+            .hint("rebalance", _BUCKET_DIR)
+            .write.format(fmt)
+            .mode("errorifexists")
+            .partitionBy(_BUCKET_DIR)
+            .save(f"{table}/{rel}")
+        )
     parts = dict(base["parts"]) if base and base.get("kind") == "buckets" else {}
     for b in touched:
         folder = f"{rel}/{_BUCKET_DIR}={b}"
