@@ -10,7 +10,7 @@ landed snapshot is never silently incomplete.
 
 Usage::
 
-    spark.dataSource.register(PagedJsonSource)
+    register(spark)
     pages = (spark.read.format("paged_json")
              .option("url", "https://example.org/v1/listings")
              .option("per_page", 150).option("partitions", 8).option("delay", 0.2)
@@ -29,12 +29,14 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from typing import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -163,10 +165,20 @@ class PagedJsonSource(DataSource):
         return PagedJsonReader(self.options)
 
 
+def register(spark) -> None:
+    """Register the source with the session.
+
+    The module needs only the standard library and PySpark, so it is shipped to the Python workers
+    by value: executors do not need this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(PagedJsonSource)
+
+
 def read_pages(spark, url: str, per_page: int = 50, max_pages: int = 0, partitions: int = 4,
                delay: float = 0.2):
     """Pages of the service at ``url`` as a DataFrame (page, start_offset, end_offset, body)."""
-    spark.dataSource.register(PagedJsonSource)
+    register(spark)
     return (
         spark.read.format("paged_json")
         .option("url", url)
