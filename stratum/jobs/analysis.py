@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stratum.jobs.common import bronze_rows, gold_rows, silver_rows
 from stratum.jobs.checks import NEWEST_RUN_RECORDS_SQL
 from stratum.operators import summarize
-from stratum.operators.cleanse import as_stored_city
 from stratum.operators.sampling import stratified_sample
 from stratum.schemas import (
     ACCEPTED_COUNTRIES,
@@ -63,7 +62,7 @@ def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_for_review(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """About 1% of silver listings per type, each row drawn independently (seeded)."""
-    return stratified_sample(as_stored_city(silver_rows(spark, data_dir)), "brewery_type", fraction, seed)
+    return stratified_sample(silver_rows(spark, data_dir), "brewery_type", fraction, seed)
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -532,3 +532,17 @@ WITH recs AS (SELECT l.* FROM ({LANDED_RECORDS_SQL}) l JOIN extraction_runs r US
     f"count(*) FILTER (WHERE {f} = '')::BIGINT AS empties FROM recs GROUP BY run_id"
     for f in RAW_FIELDS
 )
+
+RECORD_FIELD_DRIFT_SQL = f"""
+WITH ok AS (SELECT body FROM page_responses
+            WHERE status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+objs AS (SELECT e.value AS rec FROM ok, json_each(ok.body) AS e WHERE json_type(e.value) = 'OBJECT'),
+keyed AS (SELECT json_keys(rec) AS k FROM objs),
+raw AS (SELECT unnest([{", ".join(f"'{f}'" for f in RAW_FIELDS)}]) AS field),
+unknown AS (SELECT f AS field, 'unknown' AS kind, count(*)::BIGINT AS records
+            FROM (SELECT DISTINCT row_number() OVER () AS r, unnest(k) AS f FROM keyed)
+            WHERE f NOT IN (SELECT field FROM raw) GROUP BY f),
+missing AS (SELECT raw.field, 'missing' AS kind, count(*)::BIGINT AS records
+            FROM keyed, raw WHERE NOT list_contains(k, raw.field) GROUP BY raw.field)
+SELECT * FROM unknown UNION ALL SELECT * FROM missing
+"""

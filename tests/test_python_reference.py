@@ -74,6 +74,8 @@ def test_silver_matches_python(spark, case):
     d, _, silver, _ = case
     got = [tuple(r) for r in common.silver_rows(spark, d).collect()]
     assert sorted(got, key=key) == sorted(silver, key=key)
+    built = [tuple(r) for r in layers.build_silver(spark, d).collect()]
+    assert sorted(built, key=key) == sorted(silver, key=key)
 
 
 def test_stored_silver_and_gold_match_python(spark, case):
