@@ -163,6 +163,13 @@ def overwrite(
         writer.save(f"{table}/{rel}")
     body = {"kind": "whole", "format": fmt, "partition_by": list(partition_by), "parts": {"": rel}}
     body["meta"] = meta or {}
+    # A whole-table commit does not depend on the previous version, so when another writer took
+    # the version first, the next free version is just as correct (the last commit wins).
+    for _ in range(10):
+        try:
+            return _commit(spark, table, base, body)
+        except CommitConflict:
+            base = latest_commit(spark, table)
     return _commit(spark, table, base, body)
 
 
