@@ -323,3 +323,55 @@ def test_gold_diff_matches_python(spark, case):
                 want.add((run, prev, k[0], k[1], a[k], b[k]))
     got = {tuple(r) for r in extraction.gold_diff(spark, d).collect()}
     assert got == want
+
+
+def test_text_jobs_on_the_feed_match_python(spark, case):
+    d = case[0]
+    rows = inputs.listing_changes(spark, d).collect()
+    want = sorted(((r.change_id, lower_trim(r.name), lower_trim(r.country), lower_trim(r.state),
+                    lower_trim(r.street)) for r in rows), key=key)
+    got = sorted((tuple(r) for r in transforms.normalize_text(spark, d).collect()), key=key)
+    assert got == want
+    want_fold = sorted(((r.change_id, fold(r.brewery_type), fold(r.city)) for r in rows), key=key)
+    assert sorted((tuple(r) for r in transforms.fold_case(spark, d).collect()), key=key) == want_fold
+
+
+def test_duplicate_keys_and_latest_snapshot_match_python(spark, case):
+    d = case[0]
+    per_run = Counter((r.run_id, r.id) for r in extraction.json_scan(spark, d).collect())
+    want = {(run, i, n) for (run, i), n in per_run.items() if n > 1}
+    assert {tuple(r) for r in transforms.duplicate_keys(spark, d).collect()} == want
+    committed = sorted((r.snapshot_id, r.run_id) for r in inputs.runs(spark, d).where("committed").collect())
+    assert [tuple(r) for r in layers.latest_snapshot(spark, d).collect()] == [(committed[-1][1], committed[-1][0])]
+
+
+def test_land_snapshot_rows_and_files(spark, case):
+    import os
+
+    import duckdb
+
+    from stratum.sources import landing
+    from stratum.workspace import job_root
+
+    d = case[0]
+    con = duckdb.connect()
+    for t in ("extraction_runs", "meta_calls", "page_responses"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(d, t + '.parquet')}')")
+    want = set(con.execute(f"""
+        WITH planned AS ({extraction.PLANNED_PAGES_SQL}),
+        chosen AS (SELECT * FROM (SELECT run_id, shard, page, response_id, row_number() OVER (
+                     PARTITION BY run_id, shard, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+                   FROM page_responses WHERE status = 200) WHERE rn = 1)
+        SELECT p.run_id, r.snapshot_id, p.shard, p.page, c.response_id
+        FROM planned p JOIN chosen c USING (run_id, shard, page) JOIN extraction_runs r USING (run_id)
+    """).fetchall())
+    got = {tuple(r) for r in extraction.land_snapshot(spark, d).collect()}
+    assert got == want
+    root = f"{job_root(spark, d, 'land_snapshot')}/landing"
+    complete = set(landing.complete_snapshots(spark, root))
+    report = {r.run_id: r.complete for r in extraction.extract_run(spark, d).collect()}
+    snaps = {r.run_id: r.snapshot_id for r in inputs.runs(spark, d).collect()}
+    assert complete == {snaps[run] for run, ok in report.items() if ok}
+    for snap in {w[1] for w in want}:
+        lines = spark.read.text(f"{root}/snapshot={snap}").count()
+        assert lines == sum(1 for w in want if w[1] == snap)
