@@ -12,16 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.cleanse import to_silver
 from stratum.operators.quality import gate_unique
 from stratum.operators.summarize import count_by
-from stratum.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, RAW_FIELDS, SILVER_SCHEMA
+from stratum.schemas import GOLD_SCHEMA, RAW_FIELDS
 from stratum.sources import tables
 from stratum.sources.landing import require_latest_committed
 from stratum.sources.records import run_records
+from stratum.plans.spec import DIRECTORY, LayerSpec
 
-SILVER_PARTITION = "city"
-GOLD_KEYS = ("city", "brewery_type")
+SILVER_PARTITION = DIRECTORY.partition_by[0]
+GOLD_KEYS = tuple(DIRECTORY.group_by)
 
 
 @dataclass(frozen=True)
@@ -49,31 +49,38 @@ def newest_run_records(runs: DataFrame, responses: DataFrame) -> tuple[int, str,
     return run_id, snapshot_id, run_records(pages, keep=()).select(*RAW_FIELDS)
 
 
-def write_bronze(records: DataFrame, path: str, snapshot_id: str | None = None) -> DataFrame:
-    """Replace the bronze table with ``records`` (16 raw text fields) and return it read back.
+def write_bronze(
+    records: DataFrame, path: str, snapshot_id: str | None = None, spec: LayerSpec = DIRECTORY
+) -> DataFrame:
+    """Replace the bronze table with ``records`` (the raw fields) and return it read back.
 
     The commit records the snapshot it was loaded from, so later stages can tell whether the
     layers built on top of it are current.
     """
-    tables.overwrite(records.select(*RAW_FIELDS), path, meta={"snapshot_id": snapshot_id})
-    return read_bronze(records.sparkSession, path)
+    fields = spec.raw_schema.fieldNames()
+    tables.overwrite(records.select(*fields), path, meta={"snapshot_id": snapshot_id})
+    return read_bronze(records.sparkSession, path, spec)
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read(spark, path, BRONZE_SCHEMA)
+def read_bronze(spark: SparkSession, path: str, spec: LayerSpec = DIRECTORY) -> DataFrame:
+    return tables.read(spark, path, spec.raw_schema)
 
 
-def build_silver(bronze: DataFrame, path: str, bronze_version: int | None = None) -> DataFrame:
-    """Refuse duplicate ids (NULL included), cleanse every row, write partitioned by city.
+def build_silver(
+    bronze: DataFrame, path: str, bronze_version: int | None = None, spec: LayerSpec = DIRECTORY
+) -> DataFrame:
+    """Refuse duplicate keys (NULL included), cleanse every row, write laid out by the partition
+    columns (for the directory: by city).
 
     A city of '' is stored, like NULL, in the default partition and reads back as NULL. The commit
     records the bronze version it was cleansed from.
     """
-    gate_unique(bronze, "id")
+    gate_unique(bronze, spec.key)
     tables.overwrite(
-        to_silver(bronze), path, partition_by=[SILVER_PARTITION], meta={"bronze_version": bronze_version}
+        spec.cleanse(bronze), path, partition_by=list(spec.partition_by),
+        meta={"bronze_version": bronze_version},
     )
-    return read_silver(bronze.sparkSession, path)
+    return read_silver(bronze.sparkSession, path, spec)
 
 
 def current_bronze(spark: SparkSession, runs: DataFrame, responses: DataFrame, path: str,
@@ -91,34 +98,33 @@ def current_bronze(spark: SparkSession, runs: DataFrame, responses: DataFrame, p
 
 
 def current_silver(spark: SparkSession, bronze_path: str, silver_path: str, bronze_version: int,
-                   rebuild: bool = False) -> int:
+                   rebuild: bool = False, spec: LayerSpec = DIRECTORY) -> int:
     """Make sure silver is cleansed from the given bronze version; returns the silver version."""
     commit = tables.latest_commit(spark, silver_path)
     if rebuild or commit is None or commit.get("meta", {}).get("bronze_version") != bronze_version:
-        bronze = tables.read(spark, bronze_path, BRONZE_SCHEMA, version=bronze_version)
-        build_silver(bronze, silver_path, bronze_version)
+        bronze = tables.read(spark, bronze_path, spec.raw_schema, version=bronze_version)
+        build_silver(bronze, silver_path, bronze_version, spec)
         commit = tables.latest_commit(spark, silver_path)
     return commit["version"]
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, spec: LayerSpec = DIRECTORY) -> DataFrame:
     """The stored silver table with its declared types and column order (city stays text)."""
-    return tables.read(spark, path, SILVER_SCHEMA)
+    return tables.read(spark, path, spec.silver_schema)
 
 
-def gold_counts(silver: DataFrame) -> DataFrame:
-    """Listings per (city, brewery_type); NULL is a value of either key."""
-    return count_by(silver, GOLD_KEYS).select(
-        "city", "brewery_type", F.col("count").cast("bigint").alias("count")
-    )
+def gold_counts(silver: DataFrame, spec: LayerSpec = DIRECTORY) -> DataFrame:
+    """Rows per group (for the directory: per city and type); NULL is a value of either key."""
+    keys = list(spec.group_by)
+    return count_by(silver, keys).select(*keys, F.col("count").cast("bigint").alias("count"))
 
 
-def build_gold(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
-    """Refuse duplicate ids in stored silver, count per city and type, replace gold."""
-    silver = read_silver(spark, silver_path)
-    gate_unique(silver, "id")
-    tables.overwrite(gold_counts(silver), gold_path)
-    return read_gold(spark, gold_path)
+def build_gold(spark: SparkSession, silver_path: str, gold_path: str, spec: LayerSpec = DIRECTORY) -> DataFrame:
+    """Refuse duplicate keys in stored silver, count per group, replace gold."""
+    silver = read_silver(spark, silver_path, spec)
+    gate_unique(silver, spec.key)
+    tables.overwrite(gold_counts(silver, spec), gold_path)
+    return tables.read(spark, gold_path)
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:

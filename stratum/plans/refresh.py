@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.operators import quality
-from stratum.operators.cleanse import to_silver
 from stratum.plans import layers
 from stratum.plans.layers import LayerPaths
+from stratum.plans.spec import DIRECTORY, LayerSpec
 from stratum.schemas import RAW_FIELDS
 from stratum.sources import landing, metadata, tables
 from stratum.sources.records import parse_records
@@ -62,6 +62,7 @@ def refresh(
     responses: DataFrame,
     paths: LayerPaths,
     resume: bool = False,
+    spec: LayerSpec = DIRECTORY,
 ) -> DataFrame:
     """Run the whole refresh for the newest committed run; returns every rule evaluated."""
     run_id, snapshot_id = landing.require_latest_committed(runs)
@@ -99,20 +100,20 @@ def refresh(
     def bronze_stage() -> list[dict]:
         bodies = spark.read.text(f"{paths.landing}/{landing.SNAPSHOT_COL}={snapshot_id}")
         records = parse_records(bodies.select(F.col("value").alias("body"))).select(*RAW_FIELDS)
-        bronze = layers.write_bronze(records, paths.bronze)
-        return _rows("bronze", quality.report(bronze, [quality.unique("id", "unique_id")]))
+        bronze = layers.write_bronze(records, paths.bronze, snapshot_id, spec)
+        return _rows("bronze", quality.report(bronze, [quality.unique(spec.key, "unique_id")]))
 
     def silver_stage() -> list[dict]:
-        silver = to_silver(layers.read_bronze(spark, paths.bronze))
-        rows = _rows("silver", quality.report(silver, quality.silver_rules()))
+        silver = spec.cleanse(layers.read_bronze(spark, paths.bronze, spec))
+        rows = _rows("silver", quality.report(silver, spec.silver_rules()))
         if not any(r["severity"] == quality.ERROR and not r["passed"] for r in rows):
-            tables.overwrite(silver, paths.silver, partition_by=[layers.SILVER_PARTITION])
+            tables.overwrite(silver, paths.silver, partition_by=list(spec.partition_by))
         return rows
 
     def gold_stage() -> list[dict]:
-        stored = layers.read_silver(spark, paths.silver)
-        rows = _rows("gold", quality.report(stored, [quality.unique("id", "unique_id")]))
-        gold = layers.gold_counts(stored)
+        stored = layers.read_silver(spark, paths.silver, spec)
+        rows = _rows("gold", quality.report(stored, [quality.unique(spec.key, "unique_id")]))
+        gold = layers.gold_counts(stored, spec)
         rows += _rows("gold", quality.gold_rules(gold))
         if not any(r["severity"] == quality.ERROR and not r["passed"] for r in rows):
             tables.overwrite(gold, paths.gold)

@@ -3,6 +3,7 @@ exact counts, a held-out split or an uninterrupted run."""
 
 from __future__ import annotations
 
+import dataclasses
 import itertools
 import math
 
@@ -13,6 +14,7 @@ from stratum.operators import changes as ch
 from stratum.operators.clusters import clusters
 from stratum.plans.layers import LayerPaths
 from stratum.plans.refresh import refresh
+from stratum.plans.spec import DIRECTORY
 from stratum.sources import inputs, tables
 from stratum.workspace import job_root
 from tests.conftest import data_dir
@@ -112,26 +114,23 @@ def test_approximations_within_bounds(spark):
         assert ranks and min(abs(i - r.q * n) for i in ranks) <= max(1, 0.01 * n)
 
 
-def test_refresh_resumes_to_the_same_result(spark, monkeypatch):
+def test_refresh_resumes_to_the_same_result(spark):
     d = data_dir("sf0.001")
     runs, meta, pages = inputs.runs(spark, d), inputs.meta_calls(spark, d), inputs.page_responses(spark, d)
     once = LayerPaths.under(job_root(spark, d, "test_refresh_once"))
     full = sorted(map(tuple, refresh(spark, runs, meta, pages, once).collect()))
     resumed = LayerPaths.under(job_root(spark, d, "test_refresh_resumed"))
-    import stratum.plans.refresh as refresh_module
-
     def crash(_df):
         raise RuntimeError("stopped during the silver stage")
 
-    monkeypatch.setattr(refresh_module, "to_silver", crash)
+    stopping = dataclasses.replace(DIRECTORY, cleanse=crash)
     try:
-        refresh(spark, runs, meta, pages, resumed, resume=True)
+        refresh(spark, runs, meta, pages, resumed, resume=True, spec=stopping)
         raise AssertionError("the first attempt should have stopped")
     except RuntimeError:
         pass
     assert tables.latest_commit(spark, resumed.bronze) is not None
     assert tables.latest_commit(spark, resumed.silver) is None
-    monkeypatch.undo()
     again = sorted(map(tuple, refresh(spark, runs, meta, pages, resumed, resume=True).collect()))
     assert again == full
     for name in ("bronze", "silver", "gold"):
