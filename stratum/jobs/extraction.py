@@ -166,8 +166,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = inputs.runs(spark, data_dir)
     pairs = inputs.checked_broadcast(_committed_pairs(runs))
     records = committed_records(inputs.page_responses(spark, data_dir), runs, keep=("run_id",))
+    # A record is compared through the SHA-256 of its canonical JSON (NULL fields are left out
+    # and '' is kept, so the text is exact): 32 bytes per record cross the shuffles, not the record.
+    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*RAW_FIELDS)), 256))
     recs = records.where(F.col("id").isNotNull()).select(
-        "run_id", "id", F.to_json(F.struct(*RAW_FIELDS)).alias("rec")
+        "run_id", "id", fingerprint.alias("rec")
     ).distinct()
     later = recs.join(pairs, "run_id").select(
         F.col("run_id").alias("pair"), "id", "rec", F.lit(1).alias("side")
