@@ -193,8 +193,13 @@ def type_model_quality(spark: SparkSession, data_dir: str) -> tuple[float, float
 
 
 def infer_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted accepted type for every current listing whose type is missing or not accepted."""
-    model, rows = type_model(spark, data_dir)
+    """A predicted accepted type for every current listing whose type is missing or not accepted.
+
+    Quality is measured by :func:`type_model_quality` on a 20% hold-out; the model that predicts
+    here is refit on every labelled listing.
+    """
+    rows = _labelled_split(spark, data_dir)
+    model = NaiveBayes.fit(rows.where(F.col("label").isNotNull()), "label")
     unlabelled = rows.where(F.col("label").isNull())
     return model.predict(unlabelled, "id").select("id", F.col("predicted").alias("predicted_type"))
 
