@@ -204,6 +204,30 @@ def infer_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(unlabelled, "id").select("id", F.col("predicted").alias("predicted_type"))
 
 
+def listing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions whose normalised city or state differ from the previous version of the listing.
+
+    Versions (distinct change_ids, deletes left out) are ordered per id by (changed_at, change_id);
+    city and state are compared lower-cased and stripped, NULL equal only to NULL.
+    """
+    versions = ch.dedupe_changes(
+        _feed(spark, data_dir).where(F.col("op") != ch.DELETE).select(
+            "change_id", "id", "changed_at",
+            fx.lower_trim("city").alias("city"), fx.lower_trim("state").alias("state"))
+    )
+    w = Window.partitionBy("id").orderBy("changed_at", "change_id")
+    with_prev = versions.select(
+        "*", F.lag("city").over(w).alias("previous_city"), F.lag("state").over(w).alias("previous_state"),
+        F.lag("change_id").over(w).alias("previous_change_id"),
+    )
+    moved = F.col("previous_change_id").isNotNull() & (
+        ~F.col("city").eqNullSafe(F.col("previous_city")) | ~F.col("state").eqNullSafe(F.col("previous_state"))
+    )
+    return with_prev.where(moved).select(
+        "id", "change_id", "changed_at", "previous_city", "city", "previous_state", "state"
+    )
+
+
 # --- Reference SQL (DuckDB, over the input tables as views) used by the tests ----------------------
 
 DISTINCT_VERSIONS_SQL = "SELECT DISTINCT * FROM listing_changes"

@@ -375,3 +375,26 @@ def test_land_snapshot_rows_and_files(spark, case):
     for snap in {w[1] for w in want}:
         lines = spark.read.text(f"{root}/snapshot={snap}").count()
         assert lines == sum(1 for w in want if w[1] == snap)
+
+
+def test_listing_moves_match_python(spark, case):
+    from stratum.jobs import feed
+
+    d = case[0]
+    versions = {}
+    for r in inputs.listing_changes(spark, d).where("op <> 'delete'").collect():
+        versions[r.change_id] = r
+    by_id = {}
+    for r in versions.values():
+        by_id.setdefault(r.id, []).append(r)
+    want = set()
+    for rows in by_id.values():
+        rows.sort(key=lambda r: (r.changed_at, r.change_id))
+        for prev, cur in zip(rows, rows[1:]):
+            a = (lower_trim(prev.city), lower_trim(prev.state))
+            b = (lower_trim(cur.city), lower_trim(cur.state))
+            if a != b:
+                want.add((cur.id, cur.change_id, a[0], b[0], a[1], b[1]))
+    got = {(r.id, r.change_id, r.previous_city, r.city, r.previous_state, r.state)
+           for r in feed.listing_moves(spark, d).collect()}
+    assert got == want
