@@ -133,8 +133,8 @@ def feed_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     that started while it was valid.
     """
     runs = inputs.runs(spark, data_dir)
-    committed = inputs.checked_broadcast(
-        runs.where("committed").select("run_id", F.col("started_at").alias("at"))
+    committed = inputs.bounded_broadcast(
+        runs.where("committed").select("run_id", F.col("started_at").alias("at")), what="committed runs"
     )
     versions = ch.dedupe_changes(_feed(spark, data_dir).select("change_id", "id", "changed_at", "op"))
     w = Window.partitionBy("id").orderBy("changed_at", "change_id")
