@@ -151,3 +151,19 @@ def test_scd2_intervals(spark):
                              (4, "create", 1, "b", "Y", "bar")])
     got = {r.change_id: (r.valid_to, r.is_current) for r in ch.version_history(rows).collect()}
     assert got == {1: (T0 + timedelta(hours=2), False), 2: (T0 + timedelta(hours=4), False), 4: (None, True)}
+
+
+def test_hot_listing_with_a_third_of_the_rows(spark):
+    """One id carries a third of the feed (made-up rows); merge, history and gold stay exact."""
+    rows = [(i, "update" if i else "create", i, "hot", f"City {i % 3}", "micro") for i in range(300)]
+    rows += [(1000 + i, "create", i, f"id{i:03d}", "Port Alder", "nano") for i in range(600)]
+    feed = feed_rows(spark, rows)
+    store = ch.ListingStore(listings=tempfile.mkdtemp() + "/l", listing_buckets=4)
+    ch.merge_batch(feed, store)
+    got = dict(current(spark, store))
+    assert got["hot"] == 299 and len(got) == 601
+    history = ch.version_history(feed)
+    assert history.where("id = 'hot'").count() == 300
+    assert history.where("id = 'hot' AND is_current").first().change_id == 299
+    counts = {(r.city, r.brewery_type): r["count"] for r in gold_counts(ch.gold_keys(ch.read_current(spark, store))).collect()}
+    assert counts == {("port alder", "nano"): 600, ("city 2", "micro"): 1}
