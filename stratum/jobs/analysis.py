@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.jobs.common import bronze_rows, gold_rows, silver_rows
-from stratum.jobs.checks import NEWEST_RUN_RECORDS_SQL
+from stratum.jobs.checks import NEWEST_RUN_RECORDS_SQL, NUMBER_PATTERN
 from stratum.operators import summarize
 from stratum.operators.sampling import stratified_sample
 from stratum.schemas import (
@@ -135,3 +135,19 @@ SELECT translate(postal_code, '0123456789{_LETTERS}', '{"D" * 10}{"A" * len(_LET
        count(*)::BIGINT AS records
 FROM ({NEWEST_RUN_RECORDS_SQL}) GROUP BY 1
 """
+
+ONE_DEGREE_CELLS_SQL = f"""
+WITH parsed AS (
+  SELECT
+    CASE WHEN regexp_full_match(replace(longitude, ',', '.'), '{NUMBER_PATTERN}')
+         THEN TRY_CAST(trim(replace(longitude, ',', '.')) AS FLOAT) END AS lon,
+    CASE WHEN regexp_full_match(replace(latitude, ',', '.'), '{NUMBER_PATTERN}')
+         THEN TRY_CAST(trim(replace(latitude, ',', '.')) AS FLOAT) END AS lat
+  FROM ({NEWEST_RUN_RECORDS_SQL})),
+reset AS (
+  SELECT CASE WHEN isnan(lon) OR lon < -180 OR lon > 180 THEN 0::FLOAT ELSE lon END AS lon,
+         CASE WHEN isnan(lat) OR lat < -90 OR lat > 90 THEN 0::FLOAT ELSE lat END AS lat
+  FROM parsed WHERE lon IS NOT NULL AND lat IS NOT NULL)
+SELECT floor(lat)::INTEGER AS lat_cell, floor(lon)::INTEGER AS lon_cell, count(*)::BIGINT AS listings
+FROM reset GROUP BY 1, 2
+"""

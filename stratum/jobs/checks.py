@@ -180,3 +180,21 @@ BAD_URL_PREFIXES_SQL = f"""
 SELECT id, website_url FROM ({NEWEST_RUN_RECORDS_SQL})
 WHERE website_url IS NOT NULL AND website_url <> '' AND NOT starts_with(website_url, 'http')
 """
+
+# Decimal text accepted as one number (the SQL form of the coordinate parser's pattern).
+NUMBER_PATTERN = "\\s*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\\s*"
+
+COORDINATES_BEYOND_RANGE_SQL = f"""
+WITH parsed AS (
+  SELECT id,
+    CASE WHEN regexp_full_match(replace(longitude, ',', '.'), '{NUMBER_PATTERN}')
+         THEN TRY_CAST(trim(replace(longitude, ',', '.')) AS FLOAT) END AS longitude,
+    CASE WHEN regexp_full_match(replace(latitude, ',', '.'), '{NUMBER_PATTERN}')
+         THEN TRY_CAST(trim(replace(latitude, ',', '.')) AS FLOAT) END AS latitude
+  FROM ({NEWEST_RUN_RECORDS_SQL}))
+SELECT id, 'longitude' AS coordinate, longitude AS value FROM parsed
+WHERE isnan(longitude) OR longitude < -180 OR longitude > 180
+UNION ALL
+SELECT id, 'latitude' AS coordinate, latitude AS value FROM parsed
+WHERE isnan(latitude) OR latitude < -90 OR latitude > 90
+"""

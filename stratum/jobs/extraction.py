@@ -549,3 +549,62 @@ missing AS (SELECT raw.field, 'missing' AS kind, count(*)::BIGINT AS records
             FROM keyed, raw WHERE NOT list_contains(k, raw.field) GROUP BY raw.field)
 SELECT * FROM unknown UNION ALL SELECT * FROM missing
 """
+
+NEWEST_COMMITTED_RUN_SQL = """
+SELECT run_id, snapshot_id FROM extraction_runs WHERE committed ORDER BY snapshot_id DESC LIMIT 1
+"""
+
+# Every record of every status-200 response (no choice among repeated fetches), as a stream of the
+# responses appends them.
+ALL_OK_RESPONSE_RECORDS_SQL = """
+WITH checked AS (
+  SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END AS ok
+  FROM page_responses WHERE status = 200),
+records AS (
+  SELECT response_id, run_id, shard, page, e.value AS rec
+  FROM checked, json_each(CASE WHEN ok THEN checked.body ELSE '[]' END) AS e
+  UNION ALL
+  SELECT response_id, run_id, shard, page, NULL::JSON AS rec FROM checked WHERE NOT ok)
+SELECT response_id, run_id, shard, page,
+  json_extract_string(rec, '$.id') AS id, json_extract_string(rec, '$.name') AS name,
+  json_extract_string(rec, '$.brewery_type') AS brewery_type,
+  json_extract_string(rec, '$.address_1') AS address_1, json_extract_string(rec, '$.address_2') AS address_2,
+  json_extract_string(rec, '$.address_3') AS address_3, json_extract_string(rec, '$.city') AS city,
+  json_extract_string(rec, '$.state_province') AS state_province,
+  json_extract_string(rec, '$.postal_code') AS postal_code, json_extract_string(rec, '$.country') AS country,
+  json_extract_string(rec, '$.longitude') AS longitude, json_extract_string(rec, '$.latitude') AS latitude,
+  json_extract_string(rec, '$.phone') AS phone, json_extract_string(rec, '$.website_url') AS website_url,
+  json_extract_string(rec, '$.state') AS state, json_extract_string(rec, '$.street') AS street
+FROM records
+"""
+
+LANDED_PLANNED_PAGES_SQL = f"""
+WITH planned AS ({PLANNED_PAGES_SQL}),
+chosen AS (SELECT * FROM (SELECT run_id, shard, page, response_id, row_number() OVER (
+             PARTITION BY run_id, shard, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+           FROM page_responses WHERE status = 200) WHERE rn = 1)
+SELECT p.run_id, r.snapshot_id, p.shard, p.page, c.response_id
+FROM planned p JOIN chosen c USING (run_id, shard, page) JOIN extraction_runs r USING (run_id)
+"""
+
+EXTRACTION_REPORT_SQL = f"""
+WITH calls AS ({META_OUTCOMES_SQL}),
+timed AS (SELECT c.*, m.called_at FROM calls c JOIN meta_calls m USING (call_id)),
+deciding AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, shard
+                                              ORDER BY called_at DESC, call_id DESC) AS rn
+                 FROM timed) WHERE rn = 1),
+validity AS (SELECT run_id, bool_and(outcome = 'ok') AS ok FROM deciding GROUP BY run_id),
+planned AS (SELECT run_id, count(*) AS n FROM ({PLANNED_PAGES_SQL}) GROUP BY run_id),
+landed AS (SELECT run_id, count(*) AS n FROM ({LANDED_PLANNED_PAGES_SQL}) GROUP BY run_id)
+SELECT r.run_id, coalesce(p.n, 0)::BIGINT AS planned_pages, coalesce(l.n, 0)::BIGINT AS landed_pages,
+       coalesce(p.n, 0) > 0 AND coalesce(l.n, 0) = coalesce(p.n, 0) AND coalesce(v.ok, true) AS complete,
+       NOT coalesce(v.ok, true) AS failed
+FROM extraction_runs r LEFT JOIN validity v USING (run_id) LEFT JOIN planned p USING (run_id)
+     LEFT JOIN landed l USING (run_id)
+"""
+
+DUPLICATE_IDS_PER_RUN_SQL = f"""
+SELECT run_id, id, count(*)::BIGINT AS count FROM ({LANDED_RECORDS_SQL})
+GROUP BY run_id, id HAVING count(*) > 1
+"""
