@@ -21,8 +21,9 @@ Columns: page, start_offset, end_offset (exclusive), body (the page's JSON text)
 Transports: ``http://`` / ``https://`` for a live service, and ``file://`` for a recorded copy of
 one (for tests and replays): a folder with ``meta/`` and ``page=<P>/`` sub-folders, each holding
 the response text as written by Spark's text writer.
-The global request rate is about ``partitions / delay`` requests per second, so the pause is the
-knob that keeps parallel readers polite.
+The global request rate is about ``partitions / delay`` requests per second; the
+``requests_per_second`` option sets the pause from the partition count instead, so adding
+partitions does not raise the load on the service.
 """
 
 from __future__ import annotations
@@ -122,6 +123,7 @@ def plan(total: int, per_page: int, max_pages: int = 0) -> list[tuple[int, int,
 class PageRange(InputPartition):
     first: int
     last: int
+    pause: float = 0.0
 
 
 class PagedJsonReader(DataSourceReader):
@@ -131,6 +133,10 @@ class PagedJsonReader(DataSourceReader):
         self.max_pages = int(options.get("max_pages", 0))
         self.partitions_wanted = max(1, int(options.get("partitions", 4)))
         self.delay = float(options.get("delay", 0.2))
+        # A global rate limit overrides the pause: each of the k partitions waits k / rate seconds
+        # between its requests, so together they stay at about ``requests_per_second``.
+        rate = options.get("requests_per_second")
+        self.rate = float(rate) if rate else None
         self.timeout = float(options.get("timeout", 30))
         self.retries = int(options.get("retries", 3))
 
@@ -138,19 +144,23 @@ class PagedJsonReader(DataSourceReader):
         total = parse_total(fetch(_meta_url(self.url), self.timeout, self.retries, self.delay))
         pages = plan(total, self.per_page, self.max_pages)
         if not pages:
-            return [PageRange(1, 0)]
+            return [PageRange(1, 0, 0.0)]
         k = min(self.partitions_wanted, len(pages))
         size = -(-len(pages) // k)
-        return [
-            PageRange(pages[i][0], pages[min(i + size, len(pages)) - 1][0])
+        ranges = [
+            PageRange(pages[i][0], pages[min(i + size, len(pages)) - 1][0], self._pause(k))
             for i in range(0, len(pages), size)
         ]
+        return ranges
+
+    def _pause(self, partitions: int) -> float:
+        return partitions / self.rate if self.rate else self.delay
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
             body = fetch(_page_url(self.url, self.per_page, page), self.timeout, self.retries, self.delay)
             yield (page, (page - 1) * self.per_page, page * self.per_page, body)
-            time.sleep(self.delay)
+            time.sleep(partition.pause)
 
 
 class PagedJsonSource(DataSource):
@@ -176,15 +186,17 @@ def register(spark) -> None:
 
 
 def read_pages(spark, url: str, per_page: int = 50, max_pages: int = 0, partitions: int = 4,
-               delay: float = 0.2):
+               delay: float = 0.2, requests_per_second: float | None = None):
     """Pages of the service at ``url`` as a DataFrame (page, start_offset, end_offset, body)."""
     register(spark)
-    return (
+    reader = (
         spark.read.format("paged_json")
         .option("url", url)
         .option("per_page", per_page)
         .option("max_pages", max_pages)
         .option("partitions", partitions)
         .option("delay", delay)
-        .load()
     )
+    if requests_per_second:
+        reader = reader.option("requests_per_second", requests_per_second)
+    return reader.load()

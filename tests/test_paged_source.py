@@ -58,3 +58,16 @@ def test_bad_metadata_fails_before_reading(spark):
     url = record(folder, '{"message": "no total here"}', {})
     with pytest.raises(Exception):
         read_pages(spark, url, per_page=3, delay=0.0).collect()
+
+
+def test_rate_limit_sets_the_pause_per_partition(spark):
+    from stratum.sources.paged import PagedJsonReader
+
+    folder = tempfile.mkdtemp()
+    url = record(folder, '{"total": 12}', {p: "[]" for p in range(1, 5)})
+    parts = PagedJsonReader({"url": url, "per_page": "3", "partitions": "2",
+                             "requests_per_second": "4"}).partitions()
+    assert [(p.first, p.last) for p in parts] == [(1, 2), (3, 4)]
+    assert all(p.pause == 0.5 for p in parts)  # two partitions at 4 requests/s in total
+    rows = read_pages(spark, url, per_page=3, partitions=2, requests_per_second=100).collect()
+    assert sorted(r.page for r in rows) == [1, 2, 3, 4]
