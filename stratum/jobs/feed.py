@@ -51,10 +51,11 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity history of every listing version, written as the history table and read back."""
+    """Validity history of every listing version, merged into the stored history table (only the
+    id buckets the feed touches are rewritten) and read back."""
     path = f"{job_root(spark, data_dir, 'listing_scd2')}/history"
-    tables.overwrite(ch.version_history(_feed(spark, data_dir)), path)
-    return tables.read(spark, path)
+    ch.merge_history(_feed(spark, data_dir), path)
+    return ch.read_history(spark, path)
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:

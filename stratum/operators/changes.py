@@ -94,6 +94,53 @@ def version_history(changes: DataFrame) -> DataFrame:
     )
 
 
+HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("change_id", T.LongType()),
+        T.StructField("changed_at", T.TimestampType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
+
+def merge_history(batch: DataFrame, table: str, buckets: int = 16) -> None:
+    """Fold feed rows into the stored version history, rewriting only the touched id buckets.
+
+    The table keeps every distinct version (deletes included, as markers) with the changed_at of
+    the next version of its id; a new version closes the interval before it and opens its own, and
+    a rerun over rows already stored leaves the same rows (versions are distinct by change_id).
+    """
+    spark = batch.sparkSession
+    new = _bucketed(
+        batch.select("id", "change_id", "changed_at", "op").dropDuplicates(["change_id"]), buckets
+    ).persist()
+    try:
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        old = tables.read_or_empty(spark, table, HISTORY_SCHEMA, touched).drop("valid_to")
+        versions = old.unionByName(new.select(*old.columns)).dropDuplicates(["change_id"])
+        w = Window.partitionBy("id").orderBy("changed_at", "change_id")
+        history = versions.withColumn("valid_to", F.lead("changed_at").over(w)).select(
+            *HISTORY_SCHEMA.fieldNames()
+        )
+        tables.replace_buckets(history, table, "bucket", touched)
+    finally:
+        new.unpersist()
+
+
+def read_history(spark: SparkSession, table: str) -> DataFrame:
+    """Validity intervals of the stored non-delete versions (see :func:`version_history`)."""
+    rows = tables.read_or_empty(spark, table, HISTORY_SCHEMA)
+    return rows.where(F.col("op") != DELETE).select(
+        "id", "change_id", F.col("changed_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
 def gold_keys(df: DataFrame) -> DataFrame:
     """city and brewery_type as gold groups them: lower-cased, spaces kept, '' city as NULL."""
     city = fold_case("city")

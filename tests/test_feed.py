@@ -167,3 +167,16 @@ def test_hot_listing_with_a_third_of_the_rows(spark):
     assert history.where("id = 'hot' AND is_current").first().change_id == 299
     counts = {(r.city, r.brewery_type): r["count"] for r in gold_counts(ch.gold_keys(ch.read_current(spark, store))).collect()}
     assert counts == {("port alder", "nano"): 600, ("city 2", "micro"): 1}
+
+
+def test_history_merged_in_batches_equals_one_pass(spark):
+    feed = inputs.listing_changes(spark, data_dir("odd"))
+    cut = feed.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    table = tempfile.mkdtemp() + "/h"
+    first = feed.where(F.unix_micros("received_at") < cut)
+    ch.merge_history(first, table, buckets=4)
+    ch.merge_history(feed, table, buckets=4)  # the second run re-reads old rows: no duplicates
+    ch.merge_history(feed.where(F.unix_micros("received_at") >= cut), table, buckets=4)
+    got = sorted(map(tuple, ch.read_history(spark, table).collect()), key=str)
+    want = sorted(map(tuple, ch.version_history(feed).collect()), key=str)
+    assert got == want
