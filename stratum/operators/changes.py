@@ -257,5 +257,6 @@ def read_current(spark: SparkSession, store: ListingStore) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, store: ListingStore) -> DataFrame:
+    """The stored gold counts (city, brewery_type, count) kept by :func:`merge_batch`."""
     rows = tables.read_or_empty(spark, store.gold, GOLD_STATE_SCHEMA)
     return rows.select("city", "brewery_type", "count")

@@ -39,6 +39,7 @@ def merge_columns(df: DataFrame, cols: Iterable[str], into: str, sep: str = "|")
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Remove merged and redundant columns."""
     return df.drop(*cols)
 
 
@@ -58,6 +59,7 @@ def reset_coordinates(df: DataFrame) -> DataFrame:
 
 
 def sanitize_urls(df: DataFrame, col: str = "website_url") -> DataFrame:
+    """Keep URLs that start with 'http' and blank out the rest (NULL included)."""
     return df.withColumn(col, sanitize_url(col, URL_PREFIX, ""))
 
 

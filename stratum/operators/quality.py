@@ -36,6 +36,8 @@ WARN = "warn"
 
 @dataclass(frozen=True)
 class Rule:
+    """One data-quality rule: a name, a severity, how violations are measured and the test."""
+
     name: str
     severity: str
     kind: str  # "rows", "values" or "duplicates"
@@ -60,10 +62,12 @@ class QualityError(RuntimeError):
 
 
 def unique(col: str, name: str | None = None, severity: str = ERROR) -> Rule:
+    """Values of ``col`` (NULL as one value) found in more than one row."""
     return Rule(name or f"unique_{col}", severity, "duplicates", col)
 
 
 def not_null(col: str, name: str | None = None, severity: str = ERROR) -> Rule:
+    """Rows whose ``col`` is NULL ('' passes)."""
     return Rule(name or f"not_null_{col}", severity, "rows", col, lambda: F.col(col).isNull())
 
 

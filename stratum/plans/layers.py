@@ -63,6 +63,7 @@ def write_bronze(
 
 
 def read_bronze(spark: SparkSession, path: str, spec: LayerSpec = DIRECTORY) -> DataFrame:
+    """The stored bronze table with the raw schema."""
     return tables.read(spark, path, spec.raw_schema)
 
 
@@ -128,4 +129,5 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str, spec: Laye
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The stored gold table with its declared types."""
     return tables.read(spark, path, GOLD_SCHEMA)

@@ -22,32 +22,38 @@ MAX_RUNS = 100_000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one input table in a folder of Parquet files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table, all columns (lazy; pruning and filters reach the scan)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extraction runs: one row per run."""
     return read_input(spark, data_dir, RUNS).select(
         "run_id", "snapshot_id", "started_at", "finished_at", "committed", "per_page", "page_limit"
     )
 
 
 def meta_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata responses, one row per request to one shard."""
     return read_input(spark, data_dir, META).select(
         "call_id", "run_id", "shard", "called_at", "status", "body"
     )
 
 
 def page_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page responses, one row per page request, with the JSON body."""
     return read_input(spark, data_dir, PAGES).select(
         "response_id", "run_id", "shard", "page", "per_page", "status", "fetched_at", "body"
     )
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed, one row per delivered listing version."""
     return read_input(spark, data_dir, CHANGES).select(
         "change_id", "op", "changed_at", "received_at", *RAW_FIELDS
     )

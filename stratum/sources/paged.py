@@ -121,12 +121,16 @@ def plan(total: int, per_page: int, max_pages: int = 0) -> list[tuple[int, int,
 
 @dataclass
 class PageRange(InputPartition):
+    """A partition: pages ``first`` to ``last`` and the pause after each request."""
+
     first: int
     last: int
     pause: float = 0.0
 
 
 class PagedJsonReader(DataSourceReader):
+    """Plans page ranges on the driver and fetches them on executors."""
+
     def __init__(self, options: dict):
         self.url = options["url"]
         self.per_page = int(options.get("per_page", 50))
@@ -164,6 +168,9 @@ class PagedJsonReader(DataSourceReader):
 
 
 class PagedJsonSource(DataSource):
+    """The ``paged_json`` data source (options: url, per_page, max_pages, partitions, delay,
+    requests_per_second, timeout, retries)."""
+
     @classmethod
     def name(cls) -> str:
         return "paged_json"

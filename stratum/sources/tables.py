@@ -50,6 +50,7 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -65,6 +66,7 @@ def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool =
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file (a marker or a commit)."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
