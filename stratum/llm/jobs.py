@@ -8,8 +8,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratum.llm import packing, token_counts, token_files
+from stratum.llm import language, packing, simhash, token_counts, token_files
 from stratum.llm.store import documents, new_folder
 
 
@@ -36,3 +37,18 @@ def store_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return token_counts.count_tokens(documents(spark, data_dir), vocabulary("piece_bpe_32k.model"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from labelled documents outside the held-out fifth."""
+    docs = documents(spark, data_dir)
+    model = language.train(docs.where(~language.held_out(F.col("doc_id"), 5)))
+    found = language.predict(docs, model)
+    return found.select("doc_id", language.held_out(F.col("doc_id"), 5).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints that differ in two bits at most."""
+    found = simhash.near_duplicates(documents(spark, data_dir))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")

@@ -46,10 +46,11 @@ class PrefixCounts:
         """Counts after 0, 1, ... characters of the space before ``word`` and the word itself."""
         word = SPACE + word.replace(" ", SPACE)
         counts, last = [0], [""]
+        pieces, whole, longest = self.pieces, self.whole, self.longest
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - longest if end > longest else 0, end):
                 piece = word[start:end]
-                if piece in self.pieces and self.whole[last[start], piece]:
+                if piece in pieces and whole[last[start], piece]:
                     counts.append(counts[start] + 1)
                     last.append(piece)
                     break
