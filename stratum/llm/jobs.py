@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import language, packing, simhash, token_counts, token_files
+from stratum.llm import decontaminate, language, packing, repeats, scoring, simhash, token_counts, token_files
 from stratum.llm.store import documents, new_folder
 
 
@@ -52,3 +52,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(documents(spark, data_dir))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with each item and how many characters differ."""
+    items = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return decontaminate.leaks(documents(spark, data_dir), items)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(documents(spark, data_dir)).drop("kept")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability, learned from the documents outside the held-out tenth."""
+    docs = documents(spark, data_dir)
+    held_out = language.held_out(F.col("doc_id"), 10)
+    found = scoring.score(docs, ~held_out, vocabulary("byte_bpe_50k.json"))
+    return found.select("doc_id", held_out.alias("held_out"), *scoring.NAMES[1:])
