@@ -13,7 +13,9 @@ from __future__ import annotations
 import numpy as np
 
 WINDOW, HALF = 16, 8
-KINDS, CLASSES, WIDTH = 1024, 32, 8
+KINDS, CLASSES, WIDTH = 1024, 16, 8
+#: Bounds of the trained tables, which keep every exponential within single precision.
+BOUNDS = {"query": 2.5, "key": 2.5, "value": 2, "votes": 30, "out": 3, "near": 10}
 #: Windows handled at once, and passes over the training windows.
 BATCH = 1024
 PASSES = 4
@@ -58,12 +60,11 @@ class AttentionModel:
         q, k, v = self.query[last], self.key[x], self.value[x]
         weights = q @ k.transpose(0, 2, 1)
         weights += self.near[self.back] + self.hidden
-        np.exp(np.minimum(weights, 60, out=weights), out=weights)
+        np.exp(weights, out=weights)
         weights /= weights.sum(2, keepdims=True)
         found = weights @ v
         chances = self.votes[last.ravel()]
         chances += found.reshape(-1, WIDTH) @ self.out
-        np.clip(chances, -60, 60, out=chances)
         return last, q, k, v, weights, found, chances
 
     def _train(self, sample: np.ndarray, rng: np.random.Generator) -> None:
@@ -73,7 +74,7 @@ class AttentionModel:
         if not rows:
             return
         x, goals = _windows(kinds, self.start)[:rows], goals[: rows * HALF].reshape(-1, HALF)
-        names = ("query", "key", "value", "votes", "out", "near")
+        names = list(BOUNDS)
         speed = {n: [np.zeros_like(getattr(self, n)) for _ in range(2)] for n in names}
         step = 0
         for turn in range(PASSES):
@@ -85,7 +86,9 @@ class AttentionModel:
                     mean += 0.1 * (slope - mean)
                     square += 0.01 * (slope * slope - square)
                     rate = 0.03 / (1 + turn) / (1 - 0.9**step)
-                    getattr(self, name)[...] -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                    table = getattr(self, name)
+                    table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                    np.clip(table, -BOUNDS[name], BOUNDS[name], out=table)
 
     def _slopes(self, x: np.ndarray, goals: np.ndarray) -> tuple:
         last, q, k, v, weights, found, z = self._forward(x)

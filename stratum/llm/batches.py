@@ -38,3 +38,14 @@ def map_texts(
             )
 
     return docs.select(key, text).mapInArrow(run, schema)
+
+
+def keep_texts(docs: DataFrame, decide: Callable[[list], list], text: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, for whose texts ``decide`` gives true."""
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(decide(batch.column(place).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -14,7 +14,7 @@ from functools import reduce
 import ahocorasick
 from pyspark.sql import DataFrame
 
-from stratum.llm.batches import map_texts
+from stratum.llm.batches import keep_texts, map_texts
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.05
@@ -119,3 +119,17 @@ def leaks(
         return found.selectExpr("doc_id", f"inline(arrays_zip(items, edits)) AS (`{item_key}`, edits)")
 
     return reduce(DataFrame.union, map(search, _passes(items, item_key, item_text)))
+
+
+def without_leaks(docs: DataFrame, items: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text holds no item."""
+    for block in _passes(items, "item_id", "text"):
+        shared, made = docs.sparkSession.sparkContext.broadcast(block), []
+
+        def decide(texts, shared=shared, made=made):
+            if not made:
+                made.append(ItemSearch(shared.value, rate))
+            return [not made[0].matches(t) for t in texts]
+
+        docs = keep_texts(docs, decide)
+    return docs

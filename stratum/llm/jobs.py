@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontaminate, language, packing, repeats, scoring, simhash, token_counts, token_files
+from stratum.llm import (
+    decontaminate,
+    language,
+    line_quality,
+    packing,
+    private_data,
+    repeats,
+    scoring,
+    simhash,
+    token_counts,
+    token_files,
+)
 from stratum.llm.store import documents, new_folder
 
 
@@ -71,3 +82,34 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = language.held_out(F.col("doc_id"), 10)
     found = scoring.score(docs, ~held_out, vocabulary("byte_bpe_50k.json"))
     return found.select("doc_id", held_out.alias("held_out"), *scoring.NAMES[1:])
+
+
+def judge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line measures of every document, and whether it keeps enough text of its own."""
+    found = line_quality.judge(documents(spark, data_dir))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "removed_words",
+    )
+
+
+def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, and all places found."""
+    found = private_data.find_spans(documents(spark, data_dir))
+    listed = private_data.span_list
+    return found.select(
+        "doc_id",
+        *(
+            F.size(F.filter("sure", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
+            for k, name in enumerate(private_data.KINDS)
+        ),
+        F.sha2(listed("sure"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

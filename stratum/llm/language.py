@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.batches import map_texts
+from stratum.llm.batches import keep_texts, map_texts
 
 BUCKETS = 1 << 16
 #: Labelled texts that training reads at most, about; they are chosen by a hash of the text.
@@ -79,6 +79,34 @@ def train(labelled: DataFrame, language: str = "lang", text: str = "text") -> tu
     return languages, table.astype("f4")
 
 
+def _guess(model: tuple[list[str], np.ndarray], texts: list) -> tuple[list[str], np.ndarray]:
+    """Language and its probability for each text."""
+    languages, table = model
+    if not languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    sums = np.tile(table[BUCKETS].astype("f8"), (len(texts), 1))
+    known = [bool(t and _LETTER.search(t)) for t in texts]
+    waiting, owners, size = [], [], 0
+
+    def score():
+        starts = np.cumsum([0, *map(len, waiting[:-1])])
+        np.add.at(sums, owners, np.add.reduceat(table[np.concatenate(waiting)], starts, axis=0))
+
+    for k, one in enumerate(texts):
+        for block in _blocks(one) if known[k] else ():
+            waiting.append(grams(block))
+            owners.append(k)
+            size += len(block)
+            if size >= BLOCK:
+                score()
+                waiting, owners, size = [], [], 0
+    if waiting:
+        score()
+    best = sums.argmax(1)
+    chance = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
+    return [languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)], chance * known
+
+
 def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "text") -> DataFrame:
     """doc_id, lang_pred and score, the probability of that language, for every row.
 
@@ -88,37 +116,24 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def each(_, texts):
-        languages, table = shared.value
-        sums = np.tile(table[BUCKETS].astype("f8"), (len(texts), 1))
-        known = [bool(t and languages and _LETTER.search(t)) for t in texts]
-        waiting, owners, size = [], [], 0
-
-        def score():
-            starts = np.cumsum([0, *map(len, waiting[:-1])])
-            np.add.at(sums, owners, np.add.reduceat(table[np.concatenate(waiting)], starts, axis=0))
-
-        for k, one in enumerate(texts):
-            for block in _blocks(one) if known[k] else ():
-                waiting.append(grams(block))
-                owners.append(k)
-                size += len(block)
-                if size >= BLOCK:
-                    score()
-                    waiting, owners, size = [], [], 0
-        if waiting:
-            score()
-        if not languages:
-            return {"lang_pred": [UNKNOWN] * len(texts), "score": [0.0] * len(texts)}
-        best = sums.argmax(1)
-        chance = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
-        return {
-            "lang_pred": [languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)],
-            "score": np.where(known, chance, 0.0),
-        }
+        return dict(zip(("lang_pred", "score"), _guess(shared.value, texts), strict=True))
 
     return map_texts(docs, each, "lang_pred string, score double", text=text)
 
 
+def in_known_language(
+    docs: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5, text: str = "text"
+) -> DataFrame:
+    """The rows, all columns, whose text is in a learned language with at least this probability."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def decide(texts):
+        found, chance = _guess(shared.value, texts)
+        return [name != UNKNOWN and c >= least for name, c in zip(found, chance, strict=True)]
+
+    return keep_texts(docs, decide, text)
+
+
 def held_out(key: Column, folds: int) -> Column:
     """True for about one row in ``folds``, by the checksum of its id as text; null for a null id."""
     return F.crc32(key.cast("string").cast("binary")) % folds == 0

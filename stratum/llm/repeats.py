@@ -25,7 +25,7 @@ from stratum.llm.batches import map_texts
 from stratum.llm.store import stored
 
 #: Bytes of a trigger, and starts of strings examined at once (which bounds memory for long texts).
-TRIGGER = 20
+TRIGGER = 44
 BLOCK = 1 << 19
 #: A span of starts is one number: its first place times this, plus one less than its length.
 SPAN = 128
@@ -103,6 +103,25 @@ def _strings(text: bytes, spans: np.ndarray, length: int) -> tuple[np.ndarray, n
 
 
 REPEATS, VARIES = 1, 2
+#: The phrase name of rows that are known to repeat before they are sorted.
+KNOWN = 0
+
+
+def _settled(keys: list, rows: np.ndarray) -> np.ndarray:
+    """Marks the phrases of a batch that repeat within it, so that many copies don't meet in one task.
+
+    ``rows`` has trigger, phrase name and span, and ``keys`` the document of each row.
+    """
+    trigger, name, span = rows
+    ranks = {k: n for n, k in enumerate(sorted(set(keys), key=lambda k: () if k is None else (k,)))}
+    owner = np.array([ranks[k] for k in keys], "i8")
+    order = np.lexsort((span, owner, name, trigger))
+    equal = np.append(False, (np.diff(trigger[order]) == 0) & (np.diff(name[order]) == 0))
+    first = order[np.maximum.accumulate(np.where(equal, -1, np.arange(len(order))))]
+    later = order[equal & ((owner[first] != owner[order]) | (span[first] != span[order]))]
+    name[later] = KNOWN
+    trigger[later] = _mixed(((owner[later] << 32) ^ span[later]).astype("u8")).view("i8")
+    return rows
 
 
 def _judged(batches):
@@ -125,6 +144,7 @@ def _judged(batches):
         place = [(ids[k], span[k]) for k in new]
         where = dict(zip(new.tolist(), place, strict=True)) | {-1: last and last[2]}
         repeats = np.array([e and where[f] != (d, s) for e, f, d, s in zip(equal, first.tolist(), ids, span, strict=True)])
+        repeats |= name == KNOWN
         varies = np.zeros(len(equal), bool)
         if len(new):
             others = near[new]
@@ -154,11 +174,6 @@ def _compared(rows: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_judged, f"doc_id {kind}, span long, verdict int")
 
 
-def _lists(keys: list, found: list[np.ndarray]) -> dict:
-    """Columns of one row per number, from arrays of one document each."""
-    return {"doc_id": [k for k, f in zip(keys, found, strict=True) for _ in range(f.shape[-1])]}
-
-
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """(doc_id, span) of all strings of ``length`` bytes that also start at an earlier place.
 
@@ -168,7 +183,9 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     def parse(keys, texts):
         found = [phrases((t or "").encode("utf-8", "surrogatepass"), length) for t in texts]
         rows = np.concatenate([np.zeros((3, 0), "i8"), *found], axis=1)
-        return _lists(keys, found) | dict(zip(("trigger", "name", "span"), rows, strict=True))
+        own = [k for k, f in zip(keys, found, strict=True) for _ in range(f.shape[1])]
+        rows = _settled(own, rows) if own else rows
+        return {"doc_id": own} | dict(zip(("trigger", "name", "span"), rows, strict=True))
 
     parsed = map_texts(docs, parse, "trigger long, name long, span long")
     first = stored(_compared(parsed.select("trigger", "name", "doc_id", "span")), "phrases")

@@ -119,3 +119,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     smallest = first.groupBy("component").agg(F.min("first").alias("component_id"))
     named = first.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs``, all columns, without near-duplicates of a document with a smaller doc_id.
+
+    Rows with the same doc_id count as one document; rows without one stay.
+    """
+    found = near_duplicates(docs, shingle, max_bits).where("doc_id > component_id")
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
