@@ -2,9 +2,9 @@
 
 ``from_json`` with a fixed schema of 16 text fields does the work on the JVM. Unknown fields are
 ignored, missing or JSON-null fields give NULL, and a number or nested value gives its JSON text.
-``from_json`` is lenient in two ways the raw-table rules are not: it accepts a bare object as a
-one-element array and it ignores text after a complete array. A body therefore counts as a valid
-array only when it also starts with '[' and ends with ']' (outer JSON white space aside).
+The parser itself stops after the first complete value, so a body is put into one more pair of
+brackets: it is valid only if exactly one array stands inside them. Numbers in the 16 fields are put
+into quotes first, which keeps their text as it is (41.50 stays 41.50).
 """
 
 from pyspark.sql import Column
@@ -20,20 +20,37 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER_FIELDS = rf'("(?:{"|".join(RAW_FIELDS)})"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+
+
+def _only_array(body: Column, element: T.DataType) -> Column:
+    """The one array that the body consists of, with elements of that type, or NULL."""
+    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    arrays = F.from_json(wrapped, T.ArrayType(T.ArrayType(element)), _STRICT)
+    return F.when(F.size(arrays) == 1, F.get(arrays, F.lit(0)))
+
+
+def _objects(body: Column, kind: T.DataType) -> Column:
+    """Elements read one by one: those that are no objects give NULL."""
+    return F.transform(
+        _only_array(body, T.StringType()),
+        lambda e: F.when(e.startswith("{"), F.from_json(e, kind, _STRICT)),
+    )
+
+
 def listing_array(body) -> Column:
-    """``array<struct<16 strings>>`` of a body, or NULL when the body is not a valid JSON array."""
-    b = _c(body)
-    parsed = F.from_json(b, T.ArrayType(RAW_RECORD))
-    return F.when(is_json_array(b, parsed), parsed)
+    """``array<struct<16 strings>>`` of a body, or NULL when the body is not a valid JSON array.
+
+    An element that is not an object gives a NULL record and leaves the others as they are.
+    """
+    quoted = F.regexp_replace(_c(body), _NUMBER_FIELDS, '$1"$2"')
+    return F.coalesce(_only_array(quoted, RAW_RECORD), _objects(quoted, RAW_RECORD))
 
 
-def is_json_array(body, parsed: Column = None) -> Column:
+def is_json_array(body) -> Column:
     """True when the body is a valid JSON array (NULL and truncated bodies are not)."""
-    b = _c(body)
-    if parsed is None:
-        parsed = F.from_json(b, T.ArrayType(RAW_RECORD))
-    t = F.trim(b, F.lit(_JSON_SPACE))
-    return F.coalesce(parsed.isNotNull() & t.startswith("[") & t.endswith("]"), F.lit(False))
+    return _only_array(_c(body), T.StringType()).isNotNull()
 
 
 def parse_listing_body(body) -> Column:
@@ -53,6 +70,4 @@ def record_all_null(prefix: str = "") -> Column:
 
 def json_object_keys_array(body) -> Column:
     """``array<map<string,string>>`` of a valid array body, for key-level inspection."""
-    b = _c(body)
-    parsed = F.from_json(b, T.ArrayType(T.MapType(T.StringType(), T.StringType())))
-    return F.when(is_json_array(b), parsed)
+    return _objects(_c(body), T.MapType(T.StringType(), T.StringType()))

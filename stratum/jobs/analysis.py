@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stratum.jobs.common import bronze_rows, gold_rows, silver_rows
 from stratum.jobs.checks import NEWEST_RUN_RECORDS_SQL, NUMBER_PATTERN
 from stratum.operators import summarize
-from stratum.operators.sampling import stratified_sample
+from stratum.operators.cleanse import to_silver
+from stratum.operators.sampling import repeatable_sample
 from stratum.schemas import (
     ACCEPTED_COUNTRIES,
     ACCEPTED_TYPES,
@@ -17,7 +18,9 @@ from stratum.schemas import (
     RAW_FIELDS,
 )
 from stratum.functions import fold_case, lower_trim, mask_digits, parse_decimal_comma, in_range
-from stratum.sources import tables
+from stratum.sources import inputs, tables
+from stratum.sources.landing import PAGE_KEY, require_latest_committed
+from stratum.sources.records import placed_records
 from stratum.workspace import job_root
 
 
@@ -62,17 +65,20 @@ def geo_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_for_review(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """About 1% of silver listings per type, each row drawn independently (seeded)."""
-    return stratified_sample(silver_rows(spark, data_dir), "brewery_type", fraction, seed)
+    run_id, _ = require_latest_committed(inputs.runs(spark, data_dir))
+    pages = inputs.page_responses(spark, data_dir).where(F.col("run_id") == run_id)
+    place = [*PAGE_KEY, "position"]
+    return to_silver(repeatable_sample(placed_records(pages), place, fraction, seed).drop(*place))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows tagged with every rule they break; written as a quarantine table and a clean table.
 
-    Duplicate ids are found with a grouped count (partial aggregation) and attached with a join on
-    non-NULL ids only; whether the NULL id repeats is one scalar, so the many NULL-id rows never
-    meet in one join partition.
+    The page bodies are parsed once. Duplicate ids are found with a grouped count (partial aggregation)
+    and attached with a join on non-NULL ids only; whether the NULL id repeats is one scalar, so the
+    many NULL-id rows never meet in one join partition.
     """
-    rows = bronze_rows(spark, data_dir)
+    rows = bronze_rows(spark, data_dir).checkpoint()
     null_repeats = rows.agg(F.count_if(F.col("id").isNull()) > 1).scalar()
     dup_ids = (
         rows.where(F.col("id").isNotNull())
@@ -80,9 +86,9 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n") > 1)
         .select("id", F.lit(True).alias("dup"))
     )
-    tagged = rows.join(dup_ids, "id", "left").withColumn(
-        "dup", F.when(F.col("id").isNull(), null_repeats).otherwise(F.coalesce("dup", F.lit(False)))
-    )
+    named = rows.where(F.col("id").isNotNull()).join(dup_ids, "id", "left")
+    nameless = rows.where(F.col("id").isNull()).withColumn("dup", F.lit(null_repeats))
+    tagged = named.withColumn("dup", F.coalesce("dup", F.lit(False))).unionByName(nameless)
     lon = parse_decimal_comma("longitude")
     lat = parse_decimal_comma("latitude")
     t = fold_case("brewery_type")

@@ -63,11 +63,12 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     keys = objs.select(F.map_keys("o").alias("k"))
     raw = F.array(*[F.lit(f) for f in RAW_FIELDS])
-    unknown = keys.select(F.explode(F.array_distinct(F.array_except("k", raw))).alias("field"), F.lit("unknown").alias("kind"))
-    missing = keys.select(F.explode(F.array_except(raw, "k")).alias("field"), F.lit("missing").alias("kind"))
-    return unknown.unionByName(missing).groupBy("field", "kind").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+
+    def tagged(fields, kind: str):
+        return F.transform(fields, lambda f: F.struct(f.alias("field"), F.lit(kind).alias("kind")))
+
+    found = F.concat(tagged(F.array_except("k", raw), "unknown"), tagged(F.array_except(raw, "k"), "missing"))
+    return keys.select(F.inline(found)).groupBy("field", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def snapshot_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,12 +250,15 @@ def _land(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, Data
     responses = inputs.page_responses(spark, data_dir)
     planned = metadata.plan_pages(meta, runs)
     chosen = landed_responses(responses)
-    landed = planned.join(chosen.select(*PAGE_KEY, "response_id", "body"), PAGE_KEY)
+    narrow = chosen.select(*PAGE_KEY, "response_id")
+    landed = planned.join(narrow, PAGE_KEY)
+    unplanned = narrow.join(planned, PAGE_KEY, "left_anti").select("response_id")
+    bodies_of_plan = chosen.join(inputs.checked_broadcast(unplanned), "response_id", "left_anti")
     snaps = runs.select("run_id", "snapshot_id")
     report = run_report(runs, meta, planned, landed)
     complete = [r["snapshot_id"] for r in report.where("complete").join(snaps, "run_id").select("snapshot_id").collect()]
     root = f"{job_root(spark, data_dir, job)}/landing"
-    landing.land_pages(landed.join(snaps, "run_id").select("snapshot_id", "body"), root, complete)
+    landing.land_pages(bodies_of_plan.join(snaps, "run_id").select("snapshot_id", "body"), root, complete)
     pages = landed.join(snaps, "run_id").select("run_id", "snapshot_id", "shard", "page", "response_id")
     return pages, report
 

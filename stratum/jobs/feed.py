@@ -30,9 +30,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_feed_window(changes: DataFrame) -> DataFrame:
-    """Distinct versions that changed at or after the feed's start (its earliest arrival)."""
+    """Rows that changed at or after the feed's start (its earliest arrival), redeliveries included."""
     start = changes.agg(F.min("received_at")).scalar()
-    return ch.dedupe_changes(changes).where(F.col("changed_at") >= start)
+    return changes.where(F.col("changed_at") >= start)
 
 
 def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,16 +62,14 @@ def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that arrived more than a day after they happened at the source."""
     v = _in_feed_window(_feed(spark, data_dir))
     delay = (F.unix_micros("received_at") - F.unix_micros("changed_at")) / F.lit(1_000_000.0)
-    return (
-        v.select("change_id", "id", "changed_at", "received_at", delay.alias("delay_seconds"))
-        .where(F.col("delay_seconds") > 86_400)
-    )
+    late = v.select("change_id", "id", "changed_at", "received_at", delay.alias("delay_seconds"))
+    return ch.dedupe_changes(late.where(F.col("delay_seconds") > 86_400))
 
 
 def change_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions and distinct listings per UTC day of change and kind of change."""
-    v = _in_feed_window(_feed(spark, data_dir))
-    return v.groupBy(utc_date("changed_at").alias("day"), "op").agg(
+    v = _in_feed_window(_feed(spark, data_dir)).select("change_id", "id", "op", "changed_at")
+    return ch.dedupe_changes(v).groupBy(utc_date("changed_at").alias("day"), "op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("id").alias("listings")
     )
 
@@ -90,6 +88,7 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.where(utc_date("received_at") < F.lit(split)),
         feed.where(utc_date("received_at") >= F.lit(split)),
     ]
+    ch.finish_gold(spark, store)
     start = tables.latest_commit(spark, store.listings)
     base = (start.get("meta", {}).get("epoch") or 0) + 1 if start else 0
     for i, batch in enumerate(batches):
@@ -111,16 +110,12 @@ def approx_top_cities(spark: SparkSession, data_dir: str, share: float = 0.05) -
     The per-city counts are exact and cheap: they aggregate partially before the shuffle, so even
     a city holding a third of all listings costs one row per map task.
     """
-    current = ch.current_listings(_feed(spark, data_dir))
-    city = fx.lower_trim("city")
-    counted = (
-        current.select(city.alias("city"))
-        .where(F.col("city").isNotNull() & (F.col("city") != ""))
-        .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("listings"))
-    )
-    total = current.agg(F.count(F.lit(1))).scalar()
-    return counted.where(F.col("listings") >= total * F.lit(share)).select(
+    current = ch.current_listings(_feed(spark, data_dir), ["city"])
+    counted = current.groupBy(fx.lower_trim("city").alias("city")).agg(F.count(F.lit(1)).alias("listings"))
+    counted = counted.checkpoint()  # one row per city, read for the total and for the result
+    total = counted.agg(F.sum("listings")).scalar()
+    named = counted.where(F.col("city").isNotNull() & (F.col("city") != ""))
+    return named.where(F.col("listings") >= total * F.lit(share)).select(
         "city", F.col("listings").cast("bigint")
     )
 
@@ -129,21 +124,20 @@ def feed_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per committed run: ids only the feed (as of the run's start) or only the snapshot has.
 
     The feed state at a run's start comes from the validity intervals of all versions (deletes
-    included): the version valid at that instant decides. Intervals are matched to the few runs
-    with a range condition against the broadcast run table, so each version meets only the runs
-    that started while it was valid.
+    included): the version valid at that instant decides. The starts of all runs form one array, from
+    which each version takes those that fall into its interval.
     """
     runs = inputs.runs(spark, data_dir)
-    committed = inputs.bounded_broadcast(
-        runs.where("committed").select("run_id", F.col("started_at").alias("at")), what="committed runs"
+    starts = runs.where("committed").agg(
+        F.collect_list(F.struct("run_id", F.col("started_at").alias("at"))).alias("starts")
     )
     versions = ch.dedupe_changes(_feed(spark, data_dir).select("change_id", "id", "changed_at", "op"))
     w = Window.partitionBy("id").orderBy("changed_at", "change_id")
     spans = versions.withColumn("until", F.lead("changed_at").over(w))
-    at_start = spans.join(
-        committed,
-        (F.col("changed_at") <= F.col("at")) & (F.col("until").isNull() | (F.col("until") > F.col("at"))),
+    valid = F.filter(
+        "starts", lambda r: (F.col("changed_at") <= r.at) & (F.col("until").isNull() | (F.col("until") > r.at))
     )
+    at_start = spans.join(F.broadcast(starts)).select("id", "op", F.inline(valid))  # one row of starts
     feed_side = at_start.where(F.col("op") != ch.DELETE).select("run_id", "id", F.lit(1).alias("f"))
     records = committed_records(inputs.page_responses(spark, data_dir), runs, keep=("run_id",))
     snap_side = records.where(F.col("id").isNotNull()).select("run_id", "id", F.lit(2).alias("f"))
@@ -160,7 +154,7 @@ def feed_snapshot_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings sharing a phone number or web host, grouped into connected clusters."""
-    current = ch.current_listings(_feed(spark, data_dir))
+    current = ch.current_listings(_feed(spark, data_dir), ["phone", "website_url"])
     keys = {"phone": fx.phone_key("phone"), "host": fx.url_host("website_url")}
     return clusters(current, "id", keys)
 

@@ -15,7 +15,8 @@ current from the same batch by adding +1/-1 deltas to the touched groups only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,9 +57,12 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def newest_versions(changes: DataFrame) -> DataFrame:
-    """The deciding version per id (deletes included): id, change_id, changed_at, op, raw fields."""
-    payload = F.struct("change_id", "changed_at", "op", *[f for f in RAW_FIELDS if f != "id"])
+def newest_versions(changes: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
+    """The deciding version per id (deletes included): id, change_id, changed_at, op, ``fields``.
+
+    Only the fields asked for go through the shuffle.
+    """
+    payload = F.struct("change_id", "changed_at", "op", *[f for f in fields if f != "id"])
     order = F.struct("changed_at", "change_id")
     return (
         changes.groupBy("id")
@@ -67,9 +71,10 @@ def newest_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_listings(changes: DataFrame) -> DataFrame:
+def current_listings(changes: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """Listings as the feed leaves them: the deciding version of each id unless it is a delete."""
-    return newest_versions(changes).where(F.col("op") != DELETE).select(*CURRENT_FIELDS)
+    kept = [f for f in CURRENT_FIELDS if f not in RAW_FIELDS or f == "id" or f in fields]
+    return newest_versions(changes, fields).where(F.col("op") != DELETE).select(*kept)
 
 
 def version_history(changes: DataFrame) -> DataFrame:
@@ -114,6 +119,7 @@ def merge_history(batch: DataFrame, table: str, buckets: int = 16) -> None:
     a rerun over rows already stored leaves the same rows (versions are distinct by change_id).
     """
     spark = batch.sparkSession
+    buckets = tables.bucket_count(spark, table, buckets)
     new = _bucketed(
         batch.select("id", "change_id", "changed_at", "op").dropDuplicates(["change_id"]), buckets
     ).persist()
@@ -127,7 +133,7 @@ def merge_history(batch: DataFrame, table: str, buckets: int = 16) -> None:
         history = versions.withColumn("valid_to", F.lead("changed_at").over(w)).select(
             *HISTORY_SCHEMA.fieldNames()
         )
-        tables.replace_buckets(history, table, "bucket", touched)
+        tables.replace_buckets(history, table, "bucket", touched, buckets=buckets)
     finally:
         new.unpersist()
 
@@ -154,11 +160,19 @@ class ListingStore:
     listings: str
     gold: str | None = None
     # Size these so a bucket holds roughly one to a few hundred MB; a batch rewrites only the
-    # buckets it touches, so more buckets make small batches cheaper.
+    # buckets it touches, so more buckets make small batches cheaper. They count for a new table; an
+    # existing one keeps the number it was written with.
     listing_buckets: int = 16
     gold_buckets: int = 4
 
 
+def stored_layout(spark: SparkSession, store: ListingStore) -> ListingStore:
+    """``store`` with the bucket counts that its tables were written with."""
+    listings = tables.bucket_count(spark, store.listings, store.listing_buckets)
+    gold = tables.bucket_count(spark, store.gold, store.gold_buckets) if store.gold else store.gold_buckets
+    return replace(store, listing_buckets=listings, gold_buckets=gold)
+
+
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", tables.bucket_of("id", buckets))
 
@@ -183,6 +197,7 @@ def merge_batch(batch: DataFrame, store: ListingStore, epoch: int | None = None)
     each batch is applied exactly once.
     """
     spark = batch.sparkSession
+    store = stored_layout(spark, store)
     # The batch's winners feed the bucket list, the merge and the gold deltas: keep them cached
     # for this call (a lost block is recomputed from the batch).
     winners = _bucketed(newest_versions(batch), store.listing_buckets).persist()
@@ -207,7 +222,12 @@ def _merge(spark: SparkSession, winners: DataFrame, store: ListingStore, epoch:
         merged = newest_versions(old.drop("bucket").unionByName(winners.drop("bucket")))
         merged = _bucketed(merged, store.listing_buckets).select(*LISTINGS_SCHEMA.fieldNames())
         after = tables.replace_buckets(
-            merged, store.listings, "bucket", touched, meta={"epoch": epoch}
+            merged,
+            store.listings,
+            "bucket",
+            touched,
+            meta={"epoch": epoch},
+            buckets=store.listing_buckets,
         )
 
     if store.gold is None:
@@ -243,13 +263,34 @@ def _merge(spark: SparkSession, winners: DataFrame, store: ListingStore, epoch:
             .where(F.col("count") > 0)
             .select(*GOLD_STATE_SCHEMA.fieldNames())
         )
-        tables.replace_buckets(updated, store.gold, "bucket", gold_touched, meta={"epoch": epoch})
+        _replace_gold(updated, store, gold_touched, epoch)
     else:
-        empty = spark.createDataFrame([], GOLD_STATE_SCHEMA)
-        tables.replace_buckets(empty, store.gold, "bucket", [], meta={"epoch": epoch})
+        _replace_gold(spark.createDataFrame([], GOLD_STATE_SCHEMA), store, [], epoch)
     delta.unpersist()
 
 
+def _replace_gold(rows: DataFrame, store: ListingStore, touched: list[int], epoch: int | None) -> None:
+    tables.replace_buckets(
+        rows, store.gold, "bucket", touched, meta={"epoch": epoch}, buckets=store.gold_buckets
+    )
+
+
+def finish_gold(spark: SparkSession, store: ListingStore) -> None:
+    """Recount gold if the last merge stopped after the listings and before the counts.
+
+    The two tables then carry different epochs. Afterwards both hold the same batches.
+    """
+    store = stored_layout(spark, store)
+    listings_epoch, listings = _epoch_of(spark, store.listings)
+    gold_epoch, _ = _epoch_of(spark, store.gold)
+    if listings is None or listings_epoch == gold_epoch:
+        return
+    counts = gold_keys(read_current(spark, store).select("city", "brewery_type"))
+    counts = counts.groupBy("city", "brewery_type").agg(F.count(F.lit(1)).alias("count"))
+    rows = counts.withColumn("bucket", _gold_bucket(store.gold_buckets))
+    _replace_gold(rows.select(*GOLD_STATE_SCHEMA.fieldNames()), store, list(range(store.gold_buckets)), listings_epoch)
+
+
 def read_current(spark: SparkSession, store: ListingStore) -> DataFrame:
     """Current listings (tombstones left out) from the stored table."""
     rows = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA)

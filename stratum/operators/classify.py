@@ -87,5 +87,5 @@ class NaiveBayes:
             for c in self.classes
         ]
         return scored.select(
-            F.col("_k").alias(key), F.greatest(*options).getField("label").alias("predicted")
+            F.col("_k").alias(key), F.array_max(F.array(*options)).getField("label").alias("predicted")
         )

@@ -1,13 +1,11 @@
 """Cleansing of raw listing rows into silver rows.
 
 Every step is a column expression, so the whole cleansing is one projection inside one generated
-code stage: no shuffle, no Python. The functions take and return DataFrames for ``df.transform``.
+code stage: no shuffle, no Python.
 """
 
 from __future__ import annotations
 
-from typing import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,47 +20,6 @@ from stratum.functions import (
 from stratum.schemas import LATITUDE_RANGE, LONGITUDE_RANGE, SILVER_FIELDS, URL_PREFIX
 
 
-def normalize_text(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Lower-case and strip outer spaces in ``cols``."""
-    return df.withColumns({c: lower_trim(c) for c in cols})
-
-
-def fold_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Lower-case ``cols`` and keep their spaces."""
-    return df.withColumns({c: fold_case(c) for c in cols})
-
-
-def merge_columns(df: DataFrame, cols: Iterable[str], into: str, sep: str = "|") -> DataFrame:
-    """Merge three address-like columns into ``into`` (see :func:`merge_address`)."""
-    a, b, c = list(cols)
-    return df.withColumn(into, merge_address(a, b, c, sep))
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove merged and redundant columns."""
-    return df.drop(*cols)
-
-
-def parse_coordinates(df: DataFrame, cols: Iterable[str] = ("longitude", "latitude")) -> DataFrame:
-    """Parse coordinate text (decimal comma allowed) into 32-bit floats."""
-    return df.withColumns({c: parse_decimal_comma(c) for c in cols})
-
-
-def reset_coordinates(df: DataFrame) -> DataFrame:
-    """Set parsed coordinates beyond their valid range (NaN included) to 0."""
-    return df.withColumns(
-        {
-            "longitude": reset_out_of_range("longitude", *LONGITUDE_RANGE),
-            "latitude": reset_out_of_range("latitude", *LATITUDE_RANGE),
-        }
-    )
-
-
-def sanitize_urls(df: DataFrame, col: str = "website_url") -> DataFrame:
-    """Keep URLs that start with 'http' and blank out the rest (NULL included)."""
-    return df.withColumn(col, sanitize_url(col, URL_PREFIX, ""))
-
-
 def to_silver(raw: DataFrame) -> DataFrame:
     """Cleanse raw listing rows into the 13 silver columns, one row per raw row.
 

@@ -183,13 +183,6 @@ def report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def enforce(report_rows: list[dict]) -> None:
-    """Raise :class:`QualityError` when an error rule in collected report rows has violations."""
-    failed = [r for r in report_rows if r["severity"] == ERROR and not r["passed"]]
-    if failed:
-        raise QualityError(failed)
-
-
 def gate_unique(df: DataFrame, col: str) -> None:
     """Fail (before anything is written) when ``col`` has a value, NULL included, seen twice."""
     n = violations(df, unique(col)).limit(1).count()

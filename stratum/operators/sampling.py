@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_STEPS = 1 << 40
+
 
-def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+def repeatable_sample(df: DataFrame, place: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Take each row independently with probability ``fraction``.
 
-    Independent draws are stratified by construction: every stratum (``stratum`` value, NULL
-    included) gets about ``fraction`` of its rows, a small stratum no less fairly than a hot one,
-    and no stratum list has to be collected first. The draw is per row inside each task, so the
-    sample needs no shuffle and the same seed over the same input gives the same rows.
+    The draw is a hash of the seed and of the columns in ``place``, which must tell the rows apart. So
+    the same seed gives the same rows however the input is split, every stratum gets about its share,
+    and nothing is shuffled.
     """
-    del stratum  # every row is drawn on its own, whatever its stratum
-    return df.where(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(_STEPS))
+    return df.where(draw < int(fraction * _STEPS))

@@ -49,8 +49,23 @@ def newest_run_records(runs: DataFrame, responses: DataFrame) -> tuple[int, str,
     return run_id, snapshot_id, run_records(pages, keep=()).select(*RAW_FIELDS)
 
 
+def landed_fingerprint(responses: DataFrame, run_id: int) -> str:
+    """Names the set of responses landed for a run; it changes when a page is fetched again."""
+    pages = responses.where((F.col("run_id") == run_id) & (F.col("status") == 200))
+    page = F.struct("run_id", "shard", "page")
+    newest = pages.groupBy(page.alias("p")).agg(
+        F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("id")
+    )
+    row = newest.agg(F.count(F.lit(1)), F.sum(F.xxhash64("id").cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 def write_bronze(
-    records: DataFrame, path: str, snapshot_id: str | None = None, spec: LayerSpec = DIRECTORY
+    records: DataFrame,
+    path: str,
+    snapshot_id: str | None = None,
+    spec: LayerSpec = DIRECTORY,
+    landed: str | None = None,
 ) -> DataFrame:
     """Replace the bronze table with ``records`` (the raw fields) and return it read back.
 
@@ -58,7 +73,7 @@ def write_bronze(
     layers built on top of it are current.
     """
     fields = spec.raw_schema.fieldNames()
-    tables.overwrite(records.select(*fields), path, meta={"snapshot_id": snapshot_id})
+    tables.overwrite(records.select(*fields), path, meta={"snapshot_id": snapshot_id, "landed": landed})
     return read_bronze(records.sparkSession, path, spec)
 
 
@@ -88,12 +103,13 @@ def current_bronze(spark: SparkSession, runs: DataFrame, responses: DataFrame, p
                    rebuild: bool = False) -> int:
     """Make sure bronze holds the newest committed snapshot; returns the bronze version.
 
-    Bronze is loaded only when its last commit came from an older snapshot (or ``rebuild``).
+    Bronze is loaded unless its last commit came from the very responses that are landed now.
     """
     run_id, snapshot_id, records = newest_run_records(runs, responses)
-    commit = tables.latest_commit(spark, path)
-    if rebuild or commit is None or commit.get("meta", {}).get("snapshot_id") != snapshot_id:
-        write_bronze(records, path, snapshot_id)
+    commit, landed = tables.latest_commit(spark, path), landed_fingerprint(responses, run_id)
+    held = commit["meta"] if commit else {}
+    if rebuild or (held.get("snapshot_id"), held.get("landed")) != (snapshot_id, landed):
+        write_bronze(records, path, snapshot_id, landed=landed)
         commit = tables.latest_commit(spark, path)
     return commit["version"]
 

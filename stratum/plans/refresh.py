@@ -88,18 +88,18 @@ def refresh(
         bad = 0 if (total is not None and total > 0) else 1
         planned = metadata.plan_pages(run_meta, runs.where(F.col("run_id") == run_id))
         chosen = landing.landed_responses(run_pages)
-        landed = planned.join(chosen.select(*landing.PAGE_KEY, "body"), landing.PAGE_KEY)
+        landed = planned.join(chosen.select(*landing.PAGE_KEY), landing.PAGE_KEY)
         counts = planned.agg(F.count(F.lit(1)).alias("p")).first()["p"], landed.count()
         complete = [snapshot_id] if counts[0] > 0 and counts[0] == counts[1] else []
         landing.land_pages(
-            landed.select(F.lit(snapshot_id).alias("snapshot_id"), "body"), paths.landing, complete
+            chosen.select(F.lit(snapshot_id).alias("snapshot_id"), "body"), paths.landing, complete
         )
         return [{"stage": "source", "rule": "source_not_empty", "severity": quality.ERROR,
                  "violations": bad, "passed": bad == 0}]
 
     def bronze_stage() -> list[dict]:
-        bodies = spark.read.text(f"{paths.landing}/{landing.SNAPSHOT_COL}={snapshot_id}")
-        records = parse_records(bodies.select(F.col("value").alias("body"))).select(*RAW_FIELDS)
+        bodies = landing.landed_bodies(spark, paths.landing, snapshot_id)
+        records = parse_records(bodies).select(*RAW_FIELDS)
         bronze = layers.write_bronze(records, paths.bronze, snapshot_id, spec)
         return _rows("bronze", quality.report(bronze, [quality.unique(spec.key, "unique_id")]))
 

@@ -66,14 +66,3 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_RUNS) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_RUNS, what: str = "dimension") -> DataFrame:
-    """Broadcast a dimension that a range (non-equi) join needs small; fail beyond ``max_rows``.
-
-    Without the broadcast such a join would become a Cartesian product, so there is no fallback.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; filter it before this job")
-    return F.broadcast(df)

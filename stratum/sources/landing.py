@@ -26,6 +26,9 @@ MAX_BROADCAST_LOSERS = 2_000_000
 SUCCESS_MARKER = "_SUCCESS"
 SNAPSHOT_COL = "snapshot"
 
+# What stands for CR and LF in a landed line.
+_BREAKS = "\x1e\x1f"
+
 
 def superseded_responses(responses: DataFrame) -> DataFrame:
     """response_id of every status-200 response that is not the landed one for its page."""
@@ -53,9 +56,17 @@ def landed_responses(responses: DataFrame, max_broadcast: int = MAX_BROADCAST_LO
 
 
 def one_line(body) -> "F.Column":
-    """A body on one line. JSON strings cannot hold raw line breaks, so every CR/LF in a body is
-    white space between tokens and can become a space without changing the document."""
-    return F.regexp_replace(F.coalesce(body, F.lit("")), r"[\r\n]+", " ")
+    """A body on one line: line breaks become control characters that no valid JSON text holds.
+
+    :func:`landed_bodies` turns them back, so a body is read exactly as it was delivered.
+    """
+    return F.translate(F.coalesce(body, F.lit("")), "\r\n", _BREAKS)
+
+
+def landed_bodies(spark: SparkSession, root: str, snapshot_id: str) -> DataFrame:
+    """The bodies (column ``body``) landed for one snapshot."""
+    lines = spark.read.text(f"{root}/{SNAPSHOT_COL}={snapshot_id}")
+    return lines.select(F.translate("value", _BREAKS, "\r\n").alias("body"))
 
 
 def land_pages(pages: DataFrame, root: str, complete_snapshots: list[str]) -> None:
@@ -104,7 +115,7 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> tuple[str, DataFrame
     if not snaps:
         raise FileNotFoundError(f"no complete snapshot under {root}")
     latest = snaps[-1]
-    return latest, spark.read.text(f"{root}/{SNAPSHOT_COL}={latest}").select(F.col("value").alias("body"))
+    return latest, landed_bodies(spark, root, latest)
 
 
 def latest_committed_run(runs: DataFrame) -> DataFrame:

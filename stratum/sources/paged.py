@@ -3,7 +3,7 @@
 The service answers ``{base}/meta`` with a JSON object whose ``total`` is the record count (an
 integer or numeric text), and ``{base}?per_page=N&page=P`` with a JSON array of records. Planning
 happens once, on the driver: the total is fetched and turned into pages ``1..ceil(total/N)`` (or
-exactly ``max_pages`` when positive, capped at that count), which are split into contiguous page
+exactly ``page_limit`` when positive), which are split into contiguous page
 ranges, one per partition. Executors fetch their ranges, pausing between requests, with a timeout
 and bounded retries per page; a page that still fails fails the task (and so the job), so a
 landed snapshot is never silently incomplete.
@@ -111,12 +111,9 @@ def parse_total(text: str) -> int:
     return int(total)
 
 
-def plan(total: int, per_page: int, max_pages: int = 0) -> list[tuple[int, int, int]]:
-    """(page, start, end) for every page to request; a positive ``max_pages`` caps the count."""
-    n = -(-total // per_page) if total > 0 else 0
-    if max_pages > 0:
-        n = min(n, max_pages)
-    return [(p, (p - 1) * per_page, p * per_page) for p in range(1, n + 1)]
+def page_count(total: int, per_page: int, page_limit: int = 0) -> int:
+    """Pages to request, numbered from 1: exactly ``page_limit`` if positive, else enough for ``total``."""
+    return page_limit if page_limit > 0 else max(0, -(-total // per_page))
 
 
 @dataclass
@@ -134,7 +131,7 @@ class PagedJsonReader(DataSourceReader):
     def __init__(self, options: dict):
         self.url = options["url"]
         self.per_page = int(options.get("per_page", 50))
-        self.max_pages = int(options.get("max_pages", 0))
+        self.page_limit = int(options.get("page_limit", 0))
         self.partitions_wanted = max(1, int(options.get("partitions", 4)))
         self.delay = float(options.get("delay", 0.2))
         # A global rate limit overrides the pause: each of the k partitions waits k / rate seconds
@@ -146,16 +143,15 @@ class PagedJsonReader(DataSourceReader):
 
     def partitions(self):
         total = parse_total(fetch(_meta_url(self.url), self.timeout, self.retries, self.delay))
-        pages = plan(total, self.per_page, self.max_pages)
+        pages = page_count(total, self.per_page, self.page_limit)
         if not pages:
             return [PageRange(1, 0, 0.0)]
-        k = min(self.partitions_wanted, len(pages))
-        size = -(-len(pages) // k)
-        ranges = [
-            PageRange(pages[i][0], pages[min(i + size, len(pages)) - 1][0], self._pause(k))
-            for i in range(0, len(pages), size)
+        k = min(self.partitions_wanted, pages)
+        size = -(-pages // k)
+        return [
+            PageRange(first, min(first + size - 1, pages), self._pause(k))
+            for first in range(1, pages + 1, size)
         ]
-        return ranges
 
     def _pause(self, partitions: int) -> float:
         return partitions / self.rate if self.rate else self.delay
@@ -168,7 +164,7 @@ class PagedJsonReader(DataSourceReader):
 
 
 class PagedJsonSource(DataSource):
-    """The ``paged_json`` data source (options: url, per_page, max_pages, partitions, delay,
+    """The ``paged_json`` data source (options: url, per_page, page_limit, partitions, delay,
     requests_per_second, timeout, retries)."""
 
     @classmethod
@@ -192,7 +188,7 @@ def register(spark) -> None:
     spark.dataSource.register(PagedJsonSource)
 
 
-def read_pages(spark, url: str, per_page: int = 50, max_pages: int = 0, partitions: int = 4,
+def read_pages(spark, url: str, per_page: int = 50, page_limit: int = 0, partitions: int = 4,
                delay: float = 0.2, requests_per_second: float | None = None):
     """Pages of the service at ``url`` as a DataFrame (page, start_offset, end_offset, body)."""
     register(spark)
@@ -200,7 +196,7 @@ def read_pages(spark, url: str, per_page: int = 50, max_pages: int = 0, partitio
         spark.read.format("paged_json")
         .option("url", url)
         .option("per_page", per_page)
-        .option("max_pages", max_pages)
+        .option("page_limit", page_limit)
         .option("partitions", partitions)
         .option("delay", delay)
     )

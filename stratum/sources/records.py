@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.bodies import parse_listing_body
 from stratum.schemas import RAW_FIELDS
-from stratum.sources.inputs import MAX_RUNS
-from stratum.sources.landing import landed_responses
+from stratum.sources.landing import PAGE_KEY, landed_responses
 
 
 def parse_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -32,16 +31,16 @@ def committed_records(
 ) -> DataFrame:
     """Records of the landed pages of committed runs only (complete snapshots).
 
-    The committed run ids (one per run, size-checked) become an ``IN`` filter that reaches the
-    Parquet scan, so pages of other runs are skipped by row-group statistics.
+    A semi-join keeps the pages of committed runs, so the bodies are not shuffled while the run ids fit
+    into a broadcast, and any number of runs works.
     """
-    ids = committed_run_ids(runs)
-    return run_records(responses.where(F.col("run_id").isin(ids)), keep)
+    committed = runs.where(F.col("committed")).select("run_id")
+    return run_records(responses.join(committed, "run_id", "left_semi"), keep)
 
 
-def committed_run_ids(runs: DataFrame) -> list[int]:
-    """Ids of committed runs; the run table is a small dimension, bounded by ``MAX_RUNS``."""
-    rows = runs.where(F.col("committed")).select("run_id").limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} committed runs; filter the run table first")
-    return sorted(int(r["run_id"]) for r in rows)
+def placed_records(responses: DataFrame) -> DataFrame:
+    """Records of the landed pages with their place: run_id, shard, page and position in the page."""
+    pages = landed_responses(responses).select(
+        *PAGE_KEY, F.posexplode(parse_listing_body(F.col("body"))).alias("position", "record")
+    )
+    return pages.select(*PAGE_KEY, "position", "record.*")

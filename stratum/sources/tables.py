@@ -56,13 +56,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small file (a marker or a commit) through the Hadoop file system."""
-    fs, p = _fs(spark, path)
-    out = fs.create(p, overwrite)
+    """Create a small file (a marker or a commit) that is there completely or not at all.
+
+    The text is written beside the target and renamed. Without ``overwrite`` an existing target is an
+    error and stays as it is.
+    """
+    target = _path(spark, path)
+    hidden = _path(spark, f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}")
+    fs, _ = _fs(spark, path)
+    out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    gateway, hadoop = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE if overwrite else rename.NONE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(hidden, target, how)
+    except Exception:
+        fs.delete(hidden, False)
+        raise
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
@@ -116,18 +132,17 @@ def _commit_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def latest_commit(spark: SparkSession, table: str, version: int | None = None) -> dict | None:
-    """The newest readable commit of a table (or the given version), or None if there is none."""
+    """The newest commit of a table (or the given version), or None if there is none.
+
+    A commit that cannot be read is an error: an older version in its place would be stale data.
+    """
     versions = _commit_versions(spark, table)
     if version is not None:
         versions = [v for v in versions if v <= version]
-    for v in reversed(versions):
-        try:
-            commit = json.loads(read_text_file(spark, f"{table}/{_COMMITS}/{v:020d}.json"))
-        except Exception:
-            continue
-        commit["version"] = v
-        return commit
-    return None
+    if not versions:
+        return None
+    commit = json.loads(read_text_file(spark, f"{table}/{_COMMITS}/{versions[-1]:020d}.json"))
+    return commit | {"version": versions[-1]}
 
 
 def _commit(spark: SparkSession, table: str, base: dict | None, body: dict) -> int:
@@ -136,6 +151,8 @@ def _commit(spark: SparkSession, table: str, base: dict | None, body: dict) -> i
     try:
         write_text_file(spark, target, json.dumps(body, sort_keys=True), overwrite=False)
     except Exception as exc:
+        if not exists(spark, target):
+            raise
         raise CommitConflict(f"version {version} of {table} was committed by another writer") from exc
     return version
 
@@ -182,12 +199,14 @@ def replace_buckets(
     touched: Iterable[int],
     fmt: str = "parquet",
     meta: dict | None = None,
+    buckets: int | None = None,
 ) -> int:
     """Replace the buckets listed in ``touched`` with the rows of ``df`` and keep all others.
 
     ``df`` must hold the complete new content of every touched bucket; a touched bucket with no row
     in ``df`` disappears. The bucket column is stored inside the files, so each bucket folder is a
-    self-contained data set and untouched buckets are shared with the previous version.
+    self-contained data set and untouched buckets are shared with the previous version. ``buckets``, the
+    number of buckets that keys are spread over, is stored with the table (see :func:`bucket_count`).
     """
     spark = df.sparkSession
     base = latest_commit(spark, table)
@@ -210,7 +229,7 @@ def replace_buckets(
             parts[str(b)] = folder
         else:
             parts.pop(str(b), None)
-    body = {"kind": "buckets", "format": fmt, "bucket_col": bucket_col, "parts": parts}
+    body = {"kind": "buckets", "format": fmt, "bucket_col": bucket_col, "parts": parts, "buckets": buckets}
     body["meta"] = meta or {}
     return _commit(spark, table, base, body)
 
@@ -265,6 +284,12 @@ def read_or_empty(
     return read(spark, table, schema, buckets, version)
 
 
+def bucket_count(spark: SparkSession, table: str, wanted: int) -> int:
+    """The number of buckets of a stored table; ``wanted`` for a table that is yet to be written."""
+    commit = latest_commit(spark, table)
+    return (commit and commit.get("buckets")) or wanted
+
+
 def bucket_of(col: str, buckets: int):
     """Hash bucket of a key column: a stable, non-negative integer below ``buckets``."""
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")

@@ -17,15 +17,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only on a local master."""
+    """The configured checkpoint folder, the same in every session, so stored tables outlive one.
+
+    Only on a local master without such a setting is it a fresh local folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if current:
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a folder shared by all executors"

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
+import urllib.request
 
 import pytest
 
-from stratum.sources.paged import parse_total, plan, read_pages
+from stratum.sources import paged
+from stratum.sources.paged import page_count, parse_total, read_pages
 
 
 def record(folder: str, meta: str, pages: dict[int, str]) -> str:
@@ -20,10 +23,29 @@ def record(folder: str, meta: str, pages: dict[int, str]) -> str:
     return "file://" + folder
 
 
-def test_plan_counts_and_caps():
-    assert plan(301, 150) == [(1, 0, 150), (2, 150, 300), (3, 300, 450)]
-    assert [len(plan(301, 150, limit)) for limit in (2, 0, 9)] == [2, 3, 3]
-    assert plan(0, 150) == []
+def test_page_count():
+    assert [page_count(301, 150, limit) for limit in (2, 0, 9, -1)] == [2, 3, 9, 3]
+    assert page_count(0, 150) == 0
+
+
+def test_pages_come_over_http(monkeypatch):
+    """The service answers through a stand-in for urlopen; one request fails before it succeeds."""
+    asked = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+    def answer(url, timeout):
+        asked.append(url)
+        if url.endswith("page=2") and asked.count(url) == 1:
+            raise OSError("connection reset")
+        return Answer(b'{"total": "5"}' if url.endswith("/meta") else b'[{"id":"a"}]')
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    reader = paged.PagedJsonReader({"url": "http://listings.example/v1/", "per_page": "2", "delay": "0"})
+    rows = [r for part in reader.partitions() for r in reader.read(part)]
+    assert rows == [(p, 2 * p - 2, 2 * p, '[{"id":"a"}]') for p in (1, 2, 3)]
+    assert asked.count("http://listings.example/v1?per_page=2&page=2") == 2
 
 
 def test_metadata_errors():
@@ -42,7 +64,7 @@ def test_partitions_read_every_page_once(spark):
     assert df.rdd.getNumPartitions() == 3
     rows = sorted((r.page, r.start_offset, r.end_offset, r.body) for r in df.collect())
     assert rows == [(p, (p - 1) * 3, p * 3, pages[p]) for p in range(1, 8)]
-    limited = read_pages(spark, url, per_page=3, max_pages=2, partitions=4, delay=0.0)
+    limited = read_pages(spark, url, per_page=3, page_limit=2, partitions=4, delay=0.0)
     assert sorted(r.page for r in limited.collect()) == [1, 2]
 
 

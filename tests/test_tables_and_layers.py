@@ -74,13 +74,14 @@ def test_latest_snapshot_ignores_unfinished(spark):
     assert [r.body for r in bodies.collect()] == ['[{"id":"2"}]']
 
 
-def test_landing_puts_pretty_bodies_on_one_line(spark):
+def test_landed_bodies_come_back_as_delivered(spark):
     root = scratch() + "/landing"
     pages = spark.createDataFrame([("s1", '[\n {"id": "1"},\n {"id": "2"}\n]')], "snapshot_id string, body string")
     landing.land_pages(pages, root, ["s1"])
     _, bodies = landing.read_latest_snapshot(spark, root)
     lines = [r.body for r in bodies.collect()]
-    assert len(lines) == 1 and "\n" not in lines[0]
+    assert spark.read.text(f"{root}/snapshot=s1").count() == 1
+    assert lines == ['[\n {"id": "1"},\n {"id": "2"}\n]']
 
 
 def test_no_committed_run_fails(spark):
