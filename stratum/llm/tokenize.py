@@ -18,11 +18,9 @@ from unicodedata import is_normalized
 WORDS_KEPT = 1_500_000
 LONGEST_KEPT = 64
 
-#: White space before a space: there the cut would fall inside a run of white space.
-_RUN = re.compile(r"\s ")
+#: White space before a space or line break: there a cut would fall inside a run of white space.
+_RUN = re.compile(r"\s[ \n]")
 _CUT = re.compile(r"(?<=\S) ")
-
-
 #: The letters that byte-level vocabularies write for bytes: printable Latin-1 characters stand for
 #: themselves, the others follow from U+0100 on.
 _next = count(256)
@@ -36,17 +34,24 @@ MARKS = {*",.;:!?"}
 
 
 class WordStore(dict):
-    """A dictionary that computes the value of a word on first use and then remembers it."""
+    """A dictionary that computes the value of a word on first use and then remembers it.
+
+    When it is full, words that have not been used since it was last full are forgotten.
+    """
 
     def __init__(self, compute, kept: int = WORDS_KEPT):
         super().__init__()
         self.compute = compute
-        self.kept = kept
+        self.half = kept // 2
+        self.before: dict = {}
 
-    def __missing__(self, word: str):
-        value = self.compute(word)
+    def __missing__(self, word):
+        value = self.before.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= self.kept:
+            if len(self) >= self.half:
+                self.before = dict(self)
                 self.clear()
             self[word] = value
         return value
@@ -68,28 +73,37 @@ class TextEncoder:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.mark = splitter.pre_tokenize_str(" a")[0][0][:-1]
-        self.words = WordStore(self._word)
+        self.words = WordStore(lambda word: self._word(word, " "))
+        self.starts = WordStore(lambda word: self._word(word, ""), WORDS_KEPT // 8)
         self.marks = WordStore(self._encode)
+        letter, lines = self._encode("a"), self._encode("a\na")
+        self.line = lines[len(letter) : len(lines) - len(letter)]  # ids of a line break, if it has any
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with the space before it."""
+    def _word(self, word: str, space: str) -> bytes:
+        """Ids of a word with or without a space before it."""
         if word[-1:] in MARKS and word[:-1].lower().isalpha():  # two pieces for any split pattern in use
-            return self.words[word[:-1]] + self.marks[word[-1]]
+            return (self.words if space else self.starts)[word[:-1]] + self.marks[word[-1]]
+        if word[:1] == "\n":  # a line break instead of the space is a piece of its own
+            return self.line + self.starts[word[1:]]
         if word.isalpha() and is_normalized("NFC", word) and "\u03a3" not in word:
             plain = word.lower() if self.folds_case else word
             if plain.isalpha():  # one piece of letters goes straight to the model
-                piece = self.mark + plain.encode().decode("latin-1").translate(BYTE_LETTERS)
-                return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-        return self._encode(" " + word)
+                piece = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
+                return array("I", [t.id for t in self.model.tokenize(self.mark * bool(space) + piece)]).tobytes()
+        return self._encode(space + word)
 
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""
-        first, *rest = _CUT.split(text) if _RUN.search(text) else text.split(" ")
-        return self._encode(first) + b"".join(map(self.words.__getitem__, rest))
+        if _RUN.search(text) or text[0].isspace() or text[-1].isspace():
+            first, *rest = _CUT.split(text)
+            parts = [self._encode(" " + p) if not p or p[0].isspace() else self.words[p] for p in rest]
+            return self._encode(first) + b"".join(parts)
+        first, *rest = text.replace("\n", " \n").split(" ")
+        return self.starts[first] + b"".join(map(self.words.__getitem__, rest))
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
