@@ -140,13 +140,16 @@ def read_token_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
     def documents(frames):
         for frame in frames:
             for file in frame.itertuples():
-                codes, at = DirectCodes.from_bytes(file.codes), np.cumsum([0, *file.sizes])
-                ids = [codes.read(a, b) for a, b in zip(at, at[1:], strict=False)]
+                at = np.cumsum([0, *file.sizes])
+                whole = DirectCodes.from_bytes(file.codes).read(0, int(at[-1]))
+                ids = [whole[a:b] for a, b in zip(at, at[1:], strict=False)]
                 out = {
+                    "shard": file.shard,
+                    "place": file.place,
                     "doc_id": pd.Series(list(file.doc_ids), dtype=object),
-                    "start": file.before + at[:-1],
+                    "inside": at[:-1],
                     "n_tokens": file.sizes,
-                    "ids_crc32": [zlib.crc32(i.tobytes()) for i in ids],
+                    "ids_crc32": [zlib.crc32(i) for i in ids],
                 }
                 yield pd.DataFrame(out | ({"ids": [i.astype("i4") for i in ids]} if with_ids else {}))
 
@@ -158,8 +161,13 @@ def read_token_files(files: DataFrame, with_ids: bool = False) -> DataFrame:
         "shard", "place", (F.sum("n_tokens").over(inside) - F.col("n_tokens")).alias("inner")
     ).join(shards, "shard")
     starts = starts.select("shard", "place", (F.col("lower") + F.col("inner")).alias("before"))
-    columns = f"doc_id {key}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return files.join(starts, ["shard", "place"]).mapInPandas(documents, columns)
+    columns = f"shard int, place int, doc_id {key}, inside long, n_tokens long, ids_crc32 long"
+    read = files.mapInPandas(documents, columns + ", ids array<int>" * with_ids)
+    start = (F.col("before") + F.col("inside")).alias("start")
+    # The files themselves stay where they are read; only what is known of each document moves.
+    return read.join(starts, ["shard", "place"]).select(
+        "doc_id", start, "n_tokens", "ids_crc32", *["ids"] * with_ids
+    )
 
 
 def token_at(files: DataFrame, shard: int, place: int, offset: int) -> int:
