@@ -37,32 +37,36 @@ def token_pieces(
 ) -> DataFrame:
     """The pieces of every document: doc_id, piece, start, length, ids_crc32 and, if wanted, ids.
 
+    ``part`` and ``number`` count the pieces of each length within a task; :func:`pack` needs them.
+
     A document is its token ids and ``end_id``. One longer than ``capacity`` is cut into pieces of
     that length, the first of which may be shorter. A null text is an empty one: just ``end_id``.
     Repeated rows are packed as often as they occur.
     """
     end = end_id.to_bytes(4, "little")
     names = ("doc_id", *PIECE) if with_ids else ("doc_id", *PIECE[:-1])
+    seen = [0] * (capacity + 1)  # every task gets its own copy
 
     def each(keys, texts):
         out = {name: [] for name in names}
-        encode = encoder(tokenizer)
+        encode, task = encoder(tokenizer), TaskContext.get().partitionId()
         for key, text in zip(keys, texts, strict=True):
             ids = encode(text) + end
             total = len(ids) // 4
             cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
             for n, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                 part = ids[4 * a : 4 * b]
-                row = (key, n, a, b - a, zlib.crc32(part), np.frombuffer(part, "<i4"))
+                row = (key, task, seen[b - a], n, a, b - a, zlib.crc32(part), np.frombuffer(part, "<i4"))
+                seen[b - a] += 1
                 for name, value in zip(names, row, strict=False):
                     out[name].append(value)
         return out
 
-    columns = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    columns = "part int, number long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return map_texts(docs, each, columns)
 
 
-PIECE = ("piece", "start", "length", "ids_crc32", "ids")
+PIECE = ("part", "number", "piece", "start", "length", "ids_crc32", "ids")
 
 
 def _best_filling(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> np.ndarray:
@@ -190,28 +194,19 @@ def plan_lengths(counts: dict[int, int], capacity: int = 1024) -> tuple[list[tup
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """``pieces`` (with ``length``) and their sequence_id and offset; sequences have no gaps.
+    """The rows of :func:`token_pieces` and their sequence_id and offset; sequences have no gaps.
 
     An empty table gives an empty one.
     """
 
-    def numbered(frames):
-        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, "int64")
-        for frame in frames:
-            order = frame.groupby("length").cumcount().to_numpy() + seen[frame.length]
-            seen += np.bincount(frame.length, minlength=capacity + 1)
-            yield frame.assign(part=part, number=order)
-
-    kept = stored(
-        pieces.mapInPandas(numbered, f"{_ddl(pieces)}, part int, number long"), "pieces"
-    )
+    kept = stored(pieces, "pieces")
     per_part = kept.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part")  # a row per task and length
     per_part = per_part.withColumn("before", F.sum("n").over(before) - F.col("n"))
     counts = kept.groupBy("length").agg(F.count(F.lit(1)).alias("n"))
     placed, _ = plan_lengths({r.length: r.n for r in counts.collect()}, capacity)
     placed = np.array(sorted(placed) or np.zeros((0, 5)), "int64").reshape(-1, 5)
-    columns, step = pieces.columns, 1 << 40
+    columns, step = [c for c in pieces.columns if c not in ("part", "number")], 1 << 40
     starts = placed[:, 0] * step + placed[:, 1]
 
     def place(frames):
@@ -224,7 +219,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
             )
 
     joined = kept.join(per_part.drop("n"), ["length", "part"])
-    return joined.mapInPandas(place, f"{_ddl(pieces)}, sequence_id long, offset long")
+    return joined.mapInPandas(place, f"{_ddl(pieces.select(columns))}, sequence_id long, offset long")
 
 
 def _ddl(df: DataFrame) -> str:

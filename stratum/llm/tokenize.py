@@ -15,7 +15,7 @@ from itertools import count
 from unicodedata import is_normalized
 
 #: Words a worker remembers before it starts afresh, and the longest one it keeps.
-WORDS_KEPT = 1_200_000
+WORDS_KEPT = 1_000_000
 LONGEST_KEPT = 64
 
 #: White space before a space or line break: there a cut would fall inside a run of white space.
