@@ -120,7 +120,7 @@ def _settled(keys: list, rows: np.ndarray) -> np.ndarray:
     first = order[np.maximum.accumulate(np.where(equal, -1, np.arange(len(order))))]
     later = order[equal & ((owner[first] != owner[order]) | (span[first] != span[order]))]
     name[later] = KNOWN
-    trigger[later] = _mixed(((owner[later] << 32) ^ span[later]).astype("u8")).view("i8")
+    trigger[later] = (owner[later] + span[later]) % 4096  # any small number deals them out
     return rows
 
 
@@ -198,7 +198,7 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             for key, text, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 names, places = _strings((text or "").encode("utf-8", "surrogatepass"), np.array(spans), length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array(names), pa.array([key] * len(names), batch.column(0).type), pa.array(places * SPAN)],
+                    [pa.array(names), pa.array(np.ones(len(names), "i8")), pa.array([key] * len(names), batch.column(0).type), pa.array(places * SPAN)],
                     ["trigger", "name", "doc_id", "span"],
                 )
 

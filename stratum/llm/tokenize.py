@@ -64,7 +64,7 @@ class TextEncoder:
     encoded as the library does by default. A null text is the empty text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = WORDS_KEPT):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -73,8 +73,8 @@ class TextEncoder:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.folds_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.mark = splitter.pre_tokenize_str(" a")[0][0][:-1]
-        self.words = WordStore(lambda word: self._word(word, " "))
-        self.starts = WordStore(lambda word: self._word(word, ""), WORDS_KEPT // 8)
+        self.words = WordStore(lambda word: self._word(word, " "), kept)
+        self.starts = WordStore(lambda word: self._word(word, ""), kept // 8)
         self.marks = WordStore(self._encode)
         letter, lines = self._encode("a"), self._encode("a\na")
         self.line = lines[len(letter) : len(lines) - len(letter)]  # ids of a line break, if it has any
@@ -109,8 +109,8 @@ class TextEncoder:
 _ENCODERS: dict[str, TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a vocabulary file, made on first use."""
+def encoder(path: str, kept: int = WORDS_KEPT) -> TextEncoder:
+    """The worker's encoder for a vocabulary file, made on first use; it remembers ``kept`` words."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
+        _ENCODERS[path] = TextEncoder(path, kept)
     return _ENCODERS[path]
