@@ -46,7 +46,10 @@ class AttentionModel:
         self.group[order] = np.minimum((share * CLASSES).astype("i4"), CLASSES - 1)
         total = np.bincount(self.group, counts, CLASSES)
         self.inside = np.log(counts / total[self.group]).astype("f4")
-        normal = lambda *shape: rng.normal(0, 0.1, shape).astype("f4")
+
+        def normal(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.1, shape).astype("f4")
+
         self.query, self.key, self.value = (normal(KINDS, WIDTH) for _ in range(3))
         self.votes = np.tile(np.log(total / total.sum() + 1e-9).astype("f4"), (KINDS, 1))
         self.out, self.near = normal(WIDTH, CLASSES), np.zeros(WINDOW, "f4")

@@ -205,7 +205,10 @@ def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
         return F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))
 
     found = found.select("row", "found", F.filter("found", lambda s: s.strict).alias("strict"))
-    apart = lambda s: ~F.exists("strict", lambda b: (b.start < s.end) & (s.start < b.end))
+
+    def apart(s: Column) -> Column:
+        return ~F.exists("strict", lambda b: (b.start < s.end) & (s.start < b.end))
+
     added = F.filter("found", lambda s: ~s.strict & (s.kind >= 2) & likely(s) & apart(s))
     return found.select(
         "row",
@@ -231,7 +234,10 @@ def masked(docs: DataFrame) -> DataFrame:
         " coalesce(array_max(transform(slice(spans, 1, k), b -> b.end)), 0) AS done))"
     )
     text, names = F.col("row.text"), F.array(*map(F.lit, KINDS))
-    label = lambda s: F.concat(F.lit("["), F.get(names, s.kind), F.lit("]"))
+
+    def label(s: Column) -> Column:
+        return F.concat(F.lit("["), F.get(names, s.kind), F.lit("]"))
+
     parts = F.transform(
         "pieces",
         lambda s: F.when(
