@@ -36,7 +36,10 @@ def test_strict_matches(spark):
     rows = [(k, t, "x") for k, t in enumerate([*TEXTS, TEXTS[5]])] + [(None, TEXTS[4], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
     got = find_spans(docs).collect()
-    key = lambda x: (str(x[0]), x[1])
+
+    def key(x):
+        return str(x[0]), x[1]
+
     sure = sorted(((r.doc_id, [tuple(s) for s in r.sure]) for r in got), key=key)
     assert sure == sorted(((k, _by_definition(t)) for k, t, _ in rows), key=key)
     assert all(set(r.sure) <= set(r.spans) for r in got)
