@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stratum.jobs import feed as feed_jobs
 from stratum.operators import changes as ch
 from stratum.plans.layers import gold_counts
 from stratum.schemas import CHANGE_FIELDS, RAW_FIELDS
@@ -169,6 +170,17 @@ def test_hot_listing_with_a_third_of_the_rows(spark):
     assert counts == {("port alder", "nano"): 600, ("city 2", "micro"): 1}
 
 
+def test_moves_of_hand_built_listings(spark):
+    """Made-up versions: a spelling is no move, a redelivery no version, and NULL differs from a city."""
+    rows = feed_rows(spark, [(1, "create", 0, "a", "X", None), (2, "update", 2, "a", " x ", None), (3, "update", 4, "a", "Y", None),
+                             (3, "update", 4, "a", "Y", None), (4, "create", 0, "b", "X", None), (5, "delete", 1, "b", None, None),
+                             (6, "update", 2, "b", None, None), (7, "create", 0, "c", "Z", None)])
+    folder = tempfile.mkdtemp()
+    rows.write.parquet(f"{folder}/listing_changes.parquet")
+    got = sorted((r.id, r.change_id, r.previous_city, r.city) for r in feed_jobs.listing_moves(spark, folder).collect())
+    assert got == [("a", 3, "x", "y"), ("b", 6, "x", None)]
+
+
 def test_history_merged_in_batches_equals_one_pass(spark):
     feed = inputs.listing_changes(spark, data_dir("odd"))
     cut = feed.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]

@@ -12,7 +12,8 @@ import pytest
 
 from stratum.jobs import analysis, checks, common, extraction, layers, transforms
 from stratum.schemas import ACCEPTED_COUNTRIES, ACCEPTED_TYPES, RAW_FIELDS
-from stratum.sources import inputs
+from stratum.sources import inputs, tables
+from stratum.workspace import job_root
 from tests.conftest import data_dir
 
 _WS = "[ \t\n\x0b\f\r]*"
@@ -247,6 +248,8 @@ def test_quarantine_rows_match_python(spark, case):
             want.append((r["id"], tuple(sorted(reasons))))
     got = [(r.id, tuple(r.reasons)) for r in analysis.quarantine_rows(spark, d).collect()]
     assert sorted(got, key=key) == sorted(want, key=key)
+    clean = tables.read(spark, f"{job_root(spark, d, 'quarantine_rows')}/clean")
+    assert Counter(r.id for r in clean.collect()) == ids - Counter(i for i, _ in want)
 
 
 def test_city_variants_and_top_cities_match_python(spark, case):
