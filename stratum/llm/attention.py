@@ -21,20 +21,38 @@ BATCH = 1024
 PASSES = 4
 
 
-def _windows(kinds: np.ndarray, start: int) -> np.ndarray:
-    """Inputs for the tokens from ``start`` on: row r covers tokens r * HALF to r * HALF + HALF."""
-    rows = -(-len(kinds) // HALF)
-    padded = np.full(rows * HALF + HALF + 1, start, kinds.dtype)
-    padded[HALF + 1 : HALF + 1 + len(kinds)] = kinds  # an input stands one place before its target
-    return np.lib.stride_tricks.sliding_window_view(padded[:-1], WINDOW)[::HALF]
+def window_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of texts with these lengths: the text of each, and its number in that text."""
+    rows = -(-lengths // HALF)
+    owner = np.repeat(np.arange(len(lengths)), rows)
+    return owner, np.arange(len(owner)) - (np.cumsum(rows) - rows)[owner]
+
+
+def windows(ids: np.ndarray, lengths: np.ndarray, owner: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Tokens of some windows of texts joined in ``ids``, -1 before and after a text.
+
+    The last HALF tokens of a row are to be predicted, each from those before it.
+    """
+    at = number[:, None] * HALF + np.arange(-HALF - 1, HALF)
+    inside = (at >= 0) & (at < lengths[owner][:, None])
+    first = (np.cumsum(lengths) - lengths)[owner][:, None]
+    return np.where(inside, ids[np.where(inside, first + at, 0)], -1).astype("i4")
 
 
 class AttentionModel:
-    """Gives the log10 probability of texts; trained on ``sample``, joined texts with their end tokens."""
+    """Gives the log10 probability of texts; trained on ``sample``, joined texts with their end tokens.
+
+    ``counts`` says how often each token occurs, if that is known from more text than the sample. With
+    an empty sample the tables are still to be trained, by ``learn``.
+    """
 
-    def __init__(self, sample: np.ndarray, end_id: int, vocabulary: int, seed: int = 0):
+    def __init__(
+        self, sample: np.ndarray, end_id: int, vocabulary: int, seed: int = 0, counts: np.ndarray | None = None
+    ):
         rng = np.random.default_rng(seed)
-        counts = np.bincount(sample, minlength=vocabulary).astype("f8")[:vocabulary] + 1e-3
+        if counts is None:
+            counts = np.bincount(sample, minlength=vocabulary)
+        counts = counts.astype("f8")[:vocabulary] + 1e-3
         counts[end_id] += 1
         order = np.argsort(-counts, kind="stable")
         self.kind = np.full(vocabulary, KINDS - 1, "i4")
@@ -56,7 +74,11 @@ class AttentionModel:
         seen, asked = np.arange(WINDOW), np.arange(HALF, WINDOW)[:, None]
         self.back = np.maximum(asked - seen, 0)
         self.hidden = np.where(seen > asked, np.float32(-1e9), np.float32(0))
-        self._train(sample, rng)
+        if len(sample):
+            lengths = np.array([len(sample)])
+            rows = windows(sample, lengths, *window_places(lengths))
+            for turn in range(PASSES):
+                self.learn(rows, turn)
 
     def _forward(self, x: np.ndarray) -> tuple:
         last = x[:, HALF:]
@@ -70,34 +92,30 @@ class AttentionModel:
         chances += found.reshape(-1, WIDTH) @ self.out
         return last, q, k, v, weights, found, chances
 
-    def _train(self, sample: np.ndarray, rng: np.random.Generator) -> None:
-        """Adam on the cross entropy of the next token's class."""
-        kinds, goals = self.kind[sample], self.group[sample]
-        rows = len(sample) // HALF
-        if not rows:
-            return
-        x, goals = _windows(kinds, self.start)[:rows], goals[: rows * HALF].reshape(-1, HALF)
+    def learn(self, rows: np.ndarray, turn: int) -> None:
+        """One pass over windows: Adam on the cross entropy of the next token's class."""
+        x = np.where(rows < 0, self.start, self.kind[rows])[:, :WINDOW]
+        goals = np.where(rows < 0, -1, self.group[rows])[:, -HALF:]
         names = list(BOUNDS)
         speed = {n: [np.zeros_like(getattr(self, n)) for _ in range(2)] for n in names}
-        step = 0
-        for turn in range(PASSES):
-            order = rng.permutation(rows)
-            for at in range(0, rows, BATCH):
-                pick, step = order[at : at + BATCH], step + 1
-                for name, slope in zip(names, self._slopes(x[pick], goals[pick].ravel()), strict=True):
-                    mean, square = speed[name]
-                    mean += 0.1 * (slope - mean)
-                    square += 0.01 * (slope * slope - square)
-                    rate = 0.03 / (1 + turn) / (1 - 0.9**step)
-                    table = getattr(self, name)
-                    table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-                    np.clip(table, -BOUNDS[name], BOUNDS[name], out=table)
+        order = np.random.default_rng(turn).permutation(len(rows))
+        for step, at in enumerate(range(0, len(rows), BATCH), 1):
+            pick = order[at : at + BATCH]
+            for name, slope in zip(names, self._slopes(x[pick], goals[pick].ravel()), strict=True):
+                mean, square = speed[name]
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope * slope - square)
+                rate = 0.03 / (1 + turn) / (1 - 0.9**step)
+                table = getattr(self, name)
+                table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                np.clip(table, -BOUNDS[name], BOUNDS[name], out=table)
 
     def _slopes(self, x: np.ndarray, goals: np.ndarray) -> tuple:
         last, q, k, v, weights, found, z = self._forward(x)
         np.exp(z, out=z)
         z /= z.sum(1, keepdims=True)
         z[np.arange(len(z)), goals] -= 1
+        z[goals < 0] = 0  # after the end of a text there is nothing to predict
         z /= len(z)
         d_found = (z @ self.out.T).reshape(found.shape)
         d_weights = d_found @ v.transpose(0, 2, 1)
