@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratum.llm.batches import keep_texts, map_texts
 
 BUCKETS = 1 << 16
-#: Labelled texts that training reads at most, about; they are chosen by a hash of the text.
+#: Labelled texts of each language that training reads at most, about; a language with fewer gives all.
 TRAINING_TEXTS = 20_000
 #: Characters scored at once, which bounds a task's memory for texts of any length.
 BLOCK = 1 << 18
@@ -45,26 +45,32 @@ def _blocks(text: str):
         yield text[at : at + BLOCK + 2]
 
 
-def train(labelled: DataFrame, language: str = "lang", text: str = "text") -> tuple[list[str], np.ndarray]:
-    """(languages, log probabilities by bucket and language) from rows that have both columns.
+def train(
+    labelled: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id"
+) -> tuple[list[str], np.ndarray]:
+    """(languages, log probabilities by bucket and language) from rows with a language and a text.
 
-    With no such row there is no language. Each language's share of the texts is its prior.
+    With no such row there is no language. Each language's share of all these rows is its prior. Of a
+    language with very many, a hash of ``key`` and text chooses some, so copies are drawn one by one.
     """
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    rows = rows.select(F.col(language).alias("language"), F.col(text).alias("text"))
-    total = rows.count()
-    if total > TRAINING_TEXTS:
-        keep = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * TRAINING_TEXTS / total)
-        rows = rows.where(keep)
+    rows = rows.select(
+        F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(key, text).alias("h")
+    )
+    sizes = {r.language: r.n for r in rows.groupBy("language").agg(F.count("text").alias("n")).collect()}
+    limits = {name: int(1e9 * TRAINING_TEXTS / n) for name, n in sizes.items() if n > TRAINING_TEXTS}
+    if limits:
+        limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("language")]
+        rows = rows.where(limit.isNull() | (F.pmod("h", F.lit(1_000_000_000)) < limit))
+    rows = rows.select("language", "text")
 
     def counted(frames):
         sums: dict[str, np.ndarray] = {}
         for frame in frames:
             for name, one in zip(frame.language, frame.text, strict=True):
-                into = sums.setdefault(name, np.zeros(BUCKETS + 1, "i8"))
-                into[BUCKETS] += 1
+                into = sums.setdefault(name, np.zeros(BUCKETS, "i8"))
                 for block in _blocks(one):
-                    into[:BUCKETS] += np.bincount(grams(block), minlength=BUCKETS)
+                    into += np.bincount(grams(block), minlength=BUCKETS)
         for name, into in sums.items():
             yield pd.DataFrame({"language": name, "bucket": into.nonzero()[0], "n": into[into > 0]})
 
@@ -73,7 +79,7 @@ def train(labelled: DataFrame, language: str = "lang", text: str = "text") -> tu
     languages = sorted(found.language.unique())
     table = np.zeros((BUCKETS + 1, len(languages)))
     table[found.bucket, found.language.map({c: k for k, c in enumerate(languages)})] = found.n
-    grams_seen, texts = table[:BUCKETS] + 0.5, table[BUCKETS:]
+    grams_seen, texts = table[:BUCKETS] + 0.5, np.array([sizes[name] for name in languages])
     table[:BUCKETS] = np.log(grams_seen / grams_seen.sum(0))
     table[BUCKETS:] = np.log(texts / max(1, texts.sum()))
     return languages, table.astype("f4")

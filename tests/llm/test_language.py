@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm import language
@@ -31,3 +33,14 @@ def test_odd_rows(spark, monkeypatch):
     nothing = language.train(train.limit(0))
     assert {(r.lang_pred, r.score) for r in language.predict(docs, nothing).collect()} == {("und", 0.0)}
     assert language.predict(docs.limit(0), nothing).count() == 0
+
+
+def test_rare_languages_are_learned(spark, monkeypatch):
+    """Many copies of one text neither crowd out a rare language nor are drawn as a whole."""
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 100)
+    rows = [(k, "lorem ipsum dolor", "aa") for k in range(4000)] + [(k, f"xyz qqq wvw {k}", "bb") for k in range(4)]
+    languages, table = language.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    assert languages == ["aa", "bb"]
+    assert np.exp(table[language.BUCKETS]) == pytest.approx([4000 / 4004, 4 / 4004], rel=1e-4)
+    docs = spark.createDataFrame([(1, "wvw qqq"), (2, "dolor")], "doc_id int, text string")
+    assert [r.lang_pred for r in language.predict(docs, (languages, table)).orderBy("doc_id").collect()] == ["bb", "aa"]
