@@ -130,7 +130,10 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
 def in_known_language(
     docs: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5, text: str = "text"
 ) -> DataFrame:
-    """The rows, all columns, whose text is in a learned language with at least this probability."""
+    """The rows, all columns, whose text has letters and a language of at least this probability.
+
+    The probability is among the learned languages, so text in any other language mostly stays too.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def decide(texts):
