@@ -1,8 +1,7 @@
 """Removes passages that occur earlier in the corpus, exactly and to the byte.
 
-Prefix-free parsing cuts a text where a rolling hash triggers, so copies are cut alike and equal
-phrases stand for equal text. Here every string of ``length`` bytes is assigned to the trigger inside
-it with the least hash. Strings that follow each other and share a trigger form a phrase. It has two
+Strings are grouped by minimizers: every string of ``length`` bytes is assigned to the shorter string
+inside it with the least hash, its trigger. So copies are cut alike, and equal phrases stand for equal text. Strings that follow each other and share a trigger form a phrase. It has two
 names: the hash of its trigger, and the hash of all bytes that its strings cover.
 
 Sorting phrases by these names puts equal ones next to each other, in order of their place in the
