@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from stratum.llm import (
     decontaminate,
     language,
+    line_dedup,
     line_quality,
     packing,
     private_data,
     repeats,
+    resampling,
     scoring,
     simhash,
     token_counts,
@@ -106,10 +108,18 @@ def find_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = private_data.span_list
     return found.select(
         "doc_id",
-        *(
-            F.size(F.filter("sure", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}")
-            for k, name in enumerate(private_data.KINDS)
-        ),
+        *(private_data.span_count("sure", name).alias(f"n_{name}") for name in private_data.KINDS),
         F.sha2(listed("sure"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def remove_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that three or more documents share."""
+    return line_dedup.remove_shared_lines(documents(spark, data_dir)).drop("kept")
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the place of the twentieth that is drawn."""
+    target = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
+    return resampling.draw(documents(spark, data_dir), target)

@@ -8,8 +8,6 @@ numbers, and where each text starts), so its scores are sums of matrix rows.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,7 +21,6 @@ TRAINING_TEXTS = 20_000
 #: Characters scored at once, which bounds a task's memory for texts of any length.
 BLOCK = 1 << 18
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(text: str) -> np.ndarray:
@@ -91,7 +88,7 @@ def _guess(model: tuple[list[str], np.ndarray], texts: list) -> tuple[list[str],
     if not languages:
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     sums = np.tile(table[BUCKETS].astype("f8"), (len(texts), 1))
-    known = [bool(t and _LETTER.search(t)) for t in texts]
+    known = [any(map(str.isalpha, t or "")) for t in texts]
     waiting, owners, size = [], [], 0
 
     def score():

@@ -17,7 +17,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -209,17 +209,19 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     columns, step = [c for c in pieces.columns if c not in ("part", "number")], 1 << 40
     starts = placed[:, 0] * step + placed[:, 1]
 
-    def place(frames):
-        for frame in frames:
-            number = frame.before + frame.number
-            at = np.searchsorted(starts, frame.length * step + number, side="right") - 1
+    def place(batches):
+        for batch in batches:
+            length, number, before = (batch.column(c).to_numpy() for c in ("length", "number", "before"))
+            number = before + number
+            at = np.searchsorted(starts, length * step + number, side="right") - 1
             sequence = placed[at, 3] + number - placed[at, 1]
-            yield pd.DataFrame(
-                {c: frame[c] for c in columns} | {"sequence_id": sequence, "offset": placed[at, 4]}
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in columns), pa.array(sequence), pa.array(placed[at, 4])],
+                [*columns, "sequence_id", "offset"],
             )
 
     joined = kept.join(per_part.drop("n"), ["length", "part"])
-    return joined.mapInPandas(place, f"{_ddl(pieces.select(columns))}, sequence_id long, offset long")
+    return joined.mapInArrow(place, f"{_ddl(pieces.select(columns))}, sequence_id long, offset long")
 
 
 def _ddl(df: DataFrame) -> str:

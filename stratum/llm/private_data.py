@@ -217,6 +217,12 @@ def _judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def span_count(spans: str, name: str) -> Column:
+    """How many of the spans are of the kind with this name."""
+    kind = KINDS.index(name)
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long")
+
+
 def span_list(spans: str) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -71,3 +71,39 @@ def test_pieces_hold_every_id(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(token_pieces(docs, VOCABULARY)).count() == 0
+
+
+def test_large_ids_beside_null_ones(spark):
+    docs = spark.createDataFrame([(9007199254740993, "a"), (None, "b"), (3, "c")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in pack(token_pieces(docs, VOCABULARY)).collect()} == {9007199254740993, None, 3}
+
+
+def _least_sequences(lengths, capacity):
+    """The least number of sequences, by trying every one for every piece."""
+    best = len(lengths)
+
+    def place(k, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if k == len(lengths):
+            best = len(rooms)
+            return
+        for at in range(len(rooms)):
+            if rooms[at] >= lengths[k] and rooms[at] not in rooms[:at]:
+                place(k + 1, [*rooms[:at], rooms[at] - lengths[k], *rooms[at + 1 :]])
+        place(k + 1, [*rooms, capacity - lengths[k]])
+
+    place(0, [])
+    return best
+
+
+def test_close_to_the_least_number():
+    rng, extra = random.Random(4), 0
+    for _ in range(200):
+        lengths = sorted((rng.randint(1, 60) for _ in range(rng.randint(1, 10))), reverse=True)
+        counts = {n: lengths.count(n) for n in lengths}
+        more = plan_lengths(counts, 60)[1] - _least_sequences(lengths, 60)
+        assert more in (0, 1)
+        extra += more
+    assert extra <= 10
