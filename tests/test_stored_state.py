@@ -91,6 +91,20 @@ def test_only_valid_arrays_count(spark):
     assert got == [("ok", 5), ("not_object", None), ("not_object", None), ("bad_total", None), ("ok", 7)]
 
 
+def test_numbers_and_nested_values_in_bodies(spark):
+    wanted = {
+        '[{"id":41.}]': None, '[{"id":007}]': None, '[{"id":1-2}]': None, '[{"id":+1}]': None, '[{"id":.5}]': None,
+        '[{"id":-0.50}]': "-0.50", '[{"id" : 1E+5 }]': "1E+5", '[{"id":12345678901234567890.10}]': "12345678901234567890.10",
+        '[{"id":{"id":5}}]': '{"id":5}', '[{"id":[5,"x"],"name":7.10}]': '[5,"x"]', '[{"id":true}]': "true",
+        '[{"id":"{\\"id\\": 5}"}]': '{"id": 5}', '[{"id":": 5, x"}]': ": 5, x", '[{"tags":{"id":1.0},"id":2.0}]': "2.0",
+    }
+    df = spark.createDataFrame([(b,) for b in wanted], "body string")
+    got = {r.body: (r.ok, r.found[0] and r.found[0].id) for r in df.select("body", is_json_array("body").alias("ok"), parse_listing_body("body").alias("found")).collect()}
+    assert got == {body: (id is not None, id) for body, id in wanted.items()}
+    mixed = df.where("body LIKE '%7.10%'").select(F.inline(parse_listing_body("body"))).first()
+    assert (mixed.id, mixed.name) == ('[5,"x"]', "7.10")
+
+
 def test_sample_does_not_depend_on_the_split(spark):
     rows = spark.range(20_000)
     one, other = (repeatable_sample(df, ["id"], 0.01, 7) for df in (rows.coalesce(1), rows.repartition(7)))
