@@ -12,7 +12,7 @@ from stratum.operators import changes as ch
 from stratum.operators.classify import NaiveBayes
 from stratum.operators.clusters import clusters
 from stratum.schemas import ACCEPTED_TYPES, CHANGE_FIELDS
-from stratum.sources import inputs, tables
+from stratum.sources import inputs
 from stratum.sources.records import committed_records
 from stratum.workspace import job_root
 
@@ -75,10 +75,10 @@ def change_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold counts kept current from the feed, one batch per arrival day in received order.
+    """Gold counts kept current from the feed in two batches: all arrival days but the last, then that.
 
-    Each batch rewrites only the listing buckets and gold groups it touches; after every batch the
-    stored gold equals a full recount of the current listings.
+    A batch rewrites only the listing buckets it touches and adds the difference to the stored counts,
+    which equal a full recount of the current listings after every batch.
     """
     root = job_root(spark, data_dir, "incremental_gold")
     store = ch.ListingStore(listings=f"{root}/listings", gold=f"{root}/gold")
@@ -89,8 +89,8 @@ def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.where(utc_date("received_at") >= F.lit(split)),
     ]
     ch.finish_gold(spark, store)
-    start = tables.latest_commit(spark, store.listings)
-    base = (start.get("meta", {}).get("epoch") or 0) + 1 if start else 0
+    last = ch.last_epoch(spark, store.listings)
+    base = 0 if last is None else last + 1
     for i, batch in enumerate(batches):
         ch.merge_batch(batch, store, epoch=base + i)
     return ch.read_gold(spark, store)

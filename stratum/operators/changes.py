@@ -10,12 +10,12 @@ The stored *listings* table keeps the deciding version of every id, deletes incl
 tombstones), hash-bucketed by id. Keeping tombstones is what stops a late, older update from
 resurrecting a deleted listing. :func:`merge_batch` folds a batch of changes into that table,
 rewriting only the buckets the batch touches, and can keep a gold table of counts per (city, type)
-current from the same batch by adding +1/-1 deltas to the touched groups only.
+current from the same batch by adding +1/-1 for the listings that changed, without a recount.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,9 +42,8 @@ LISTINGS_SCHEMA = T.StructType(
     + [T.StructField(f, T.StringType()) for f in RAW_FIELDS if f != "id"]
 )
 
-GOLD_STATE_SCHEMA = T.StructType(
+COUNTS_SCHEMA = T.StructType(
     [
-        T.StructField("bucket", T.IntegerType()),
         T.StructField("city", T.StringType()),
         T.StructField("brewery_type", T.StringType()),
         T.StructField("count", T.LongType()),
@@ -111,7 +110,7 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def merge_history(batch: DataFrame, table: str, buckets: int = 16) -> None:
+def merge_history(batch: DataFrame, table: str, buckets: int | None = None) -> None:
     """Fold feed rows into the stored version history, rewriting only the touched id buckets.
 
     The table keeps every distinct version (deletes included, as markers) with the changed_at of
@@ -133,7 +132,7 @@ def merge_history(batch: DataFrame, table: str, buckets: int = 16) -> None:
         history = versions.withColumn("valid_to", F.lead("changed_at").over(w)).select(
             *HISTORY_SCHEMA.fieldNames()
         )
-        tables.replace_buckets(history, table, "bucket", touched, buckets=buckets)
+        tables.replace_buckets(history, table, "bucket", touched, notes={"buckets": buckets})
     finally:
         new.unpersist()
 
@@ -155,140 +154,85 @@ def gold_keys(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ListingStore:
-    """Locations and bucket counts of the stored listings table and its optional gold table."""
+    """Locations of the stored listings table and its optional gold table.
+
+    ``buckets`` counts for a new listings table (see :func:`stratum.sources.tables.bucket_count`). Size
+    them so that one holds up to a few hundred MB: a batch rewrites only the buckets it touches.
+    """
 
     listings: str
     gold: str | None = None
-    # Size these so a bucket holds roughly one to a few hundred MB; a batch rewrites only the
-    # buckets it touches, so more buckets make small batches cheaper. They count for a new table; an
-    # existing one keeps the number it was written with.
-    listing_buckets: int = 16
-    gold_buckets: int = 4
-
-
-def stored_layout(spark: SparkSession, store: ListingStore) -> ListingStore:
-    """``store`` with the bucket counts that its tables were written with."""
-    listings = tables.bucket_count(spark, store.listings, store.listing_buckets)
-    gold = tables.bucket_count(spark, store.gold, store.gold_buckets) if store.gold else store.gold_buckets
-    return replace(store, listing_buckets=listings, gold_buckets=gold)
+    buckets: int | None = None
 
 
 def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", tables.bucket_of("id", buckets))
 
 
-def _gold_bucket(buckets: int):
-    return F.pmod(F.xxhash64("city", "brewery_type"), F.lit(buckets)).cast("int")
-
-
-def _epoch_of(spark: SparkSession, table: str | None) -> tuple[int | None, dict | None]:
-    if table is None:
-        return None, None
-    c = tables.latest_commit(spark, table)
-    return (c.get("meta", {}).get("epoch") if c else None), c
+def last_epoch(spark: SparkSession, table: str) -> int | None:
+    """The number of the batch that a stored table last took in."""
+    state = tables.current(spark, table)
+    return state["notes"].get("epoch") if state else None
 
 
 def merge_batch(batch: DataFrame, store: ListingStore, epoch: int | None = None) -> None:
     """Fold one batch of feed rows into the listings table (and the gold table, if any).
 
-    Only buckets holding ids of the batch are read and rewritten. With an ``epoch`` (a micro-batch
-    id) each table records the epoch it last applied; replaying an epoch after a crash skips the
-    tables already done and derives the gold deltas from the listings version before that epoch, so
-    each batch is applied exactly once.
+    Only buckets holding ids of the batch are read and rewritten. With an ``epoch`` (a micro-batch id)
+    each table notes the one it last took in, so a replay after a stop changes nothing twice: a batch
+    that the listings hold already is skipped, and gold is recounted if it does not have it yet.
     """
     spark = batch.sparkSession
-    store = stored_layout(spark, store)
+    if epoch is not None and last_epoch(spark, store.listings) == epoch:
+        finish_gold(spark, store)
+        return
+    buckets = tables.bucket_count(spark, store.listings, store.buckets)
     # The batch's winners feed the bucket list, the merge and the gold deltas: keep them cached
     # for this call (a lost block is recomputed from the batch).
-    winners = _bucketed(newest_versions(batch), store.listing_buckets).persist()
+    winners = _bucketed(newest_versions(batch), buckets).persist()
     try:
-        _merge(spark, winners, store, epoch)
+        touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        # Stored folders never change, so these rows stay readable after the merge.
+        old = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA, touched)
+        merged = newest_versions(old.drop("bucket").unionByName(winners.drop("bucket")))
+        merged = _bucketed(merged, buckets).select(*LISTINGS_SCHEMA.fieldNames())
+        notes = {"epoch": epoch, "buckets": buckets}
+        tables.replace_buckets(merged, store.listings, "bucket", touched, notes)
+        if store.gold:
+            new = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA, touched)
+            _add_to_gold(old, new, winners.select("id"), store.gold, epoch)
     finally:
         winners.unpersist()
 
 
-def _merge(spark: SparkSession, winners: DataFrame, store: ListingStore, epoch: int | None) -> None:
-    touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
-    if not touched:
-        return
-
-    listings_epoch, lc = _epoch_of(spark, store.listings)
-    if epoch is not None and listings_epoch == epoch:
-        before = lc["version"] - 1
-        after = lc["version"]
-    else:
-        before = lc["version"] if lc else -1
-        old = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA, touched, before)
-        merged = newest_versions(old.drop("bucket").unionByName(winners.drop("bucket")))
-        merged = _bucketed(merged, store.listing_buckets).select(*LISTINGS_SCHEMA.fieldNames())
-        after = tables.replace_buckets(
-            merged,
-            store.listings,
-            "bucket",
-            touched,
-            meta={"epoch": epoch},
-            buckets=store.listing_buckets,
-        )
-
-    if store.gold is None:
-        return
-    gold_epoch, _ = _epoch_of(spark, store.gold)
-    if epoch is not None and gold_epoch == epoch:
-        return
-    changed = winners.select("id")
-    old_rows = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA, touched, before)
-    new_rows = tables.read_or_empty(spark, store.listings, LISTINGS_SCHEMA, touched, after)
+def _add_to_gold(old: DataFrame, new: DataFrame, changed: DataFrame, gold: str, epoch: int | None) -> None:
+    """Move the counts from the ``old`` to the ``new`` rows of the changed ids; groups at zero go."""
 
     def live(df: DataFrame, sign: int) -> DataFrame:
         rows = df.join(changed, "id", "left_semi").where(F.col("op") != DELETE)
-        keyed = gold_keys(rows.select("city", "brewery_type"))
-        return keyed.select("city", "brewery_type", F.lit(sign).cast("bigint").alias("delta"))
-
-    delta = (
-        live(new_rows, 1).unionByName(live(old_rows, -1))
-        .groupBy("city", "brewery_type")
-        .agg(F.sum("delta").alias("delta"))
-        .where(F.col("delta") != 0)
-        .withColumn("bucket", _gold_bucket(store.gold_buckets))
-        .persist()
-    )
-    gold_touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
-    if gold_touched:
-        current = tables.read_or_empty(spark, store.gold, GOLD_STATE_SCHEMA, gold_touched)
-        updated = (
-            current.select("bucket", "city", "brewery_type", F.col("count").alias("delta"))
-            .unionByName(delta.select("bucket", "city", "brewery_type", "delta"))
-            .groupBy("bucket", "city", "brewery_type")
-            .agg(F.sum("delta").cast("bigint").alias("count"))
-            .where(F.col("count") > 0)
-            .select(*GOLD_STATE_SCHEMA.fieldNames())
-        )
-        _replace_gold(updated, store, gold_touched, epoch)
-    else:
-        _replace_gold(spark.createDataFrame([], GOLD_STATE_SCHEMA), store, [], epoch)
-    delta.unpersist()
+        return gold_keys(rows.select("city", "brewery_type")).withColumn("count", F.lit(sign).cast("bigint"))
 
-
-def _replace_gold(rows: DataFrame, store: ListingStore, touched: list[int], epoch: int | None) -> None:
-    tables.replace_buckets(
-        rows, store.gold, "bucket", touched, meta={"epoch": epoch}, buckets=store.gold_buckets
-    )
+    before = tables.read_or_empty(old.sparkSession, gold, COUNTS_SCHEMA)
+    counts = before.unionByName(live(new, 1)).unionByName(live(old, -1)).groupBy("city", "brewery_type")
+    counts = counts.agg(F.sum("count").alias("count")).where(F.col("count") > 0)
+    tables.overwrite(counts, gold, notes={"epoch": epoch})
 
 
 def finish_gold(spark: SparkSession, store: ListingStore) -> None:
     """Recount gold if the last merge stopped after the listings and before the counts.
 
-    The two tables then carry different epochs. Afterwards both hold the same batches.
+    The two tables then note different batches. Afterwards both hold the same ones.
     """
-    store = stored_layout(spark, store)
-    listings_epoch, listings = _epoch_of(spark, store.listings)
-    gold_epoch, _ = _epoch_of(spark, store.gold)
-    if listings is None or listings_epoch == gold_epoch:
+    if store.gold is None or tables.current(spark, store.listings) is None:
+        return
+    epoch = last_epoch(spark, store.listings)
+    if epoch == last_epoch(spark, store.gold) and tables.exists(spark, store.gold):
         return
     counts = gold_keys(read_current(spark, store).select("city", "brewery_type"))
     counts = counts.groupBy("city", "brewery_type").agg(F.count(F.lit(1)).alias("count"))
-    rows = counts.withColumn("bucket", _gold_bucket(store.gold_buckets))
-    _replace_gold(rows.select(*GOLD_STATE_SCHEMA.fieldNames()), store, list(range(store.gold_buckets)), listings_epoch)
+    tables.overwrite(counts, store.gold, notes={"epoch": epoch})
 
 
 def read_current(spark: SparkSession, store: ListingStore) -> DataFrame:
@@ -299,5 +243,4 @@ def read_current(spark: SparkSession, store: ListingStore) -> DataFrame:
 
 def read_gold(spark: SparkSession, store: ListingStore) -> DataFrame:
     """The stored gold counts (city, brewery_type, count) kept by :func:`merge_batch`."""
-    rows = tables.read_or_empty(spark, store.gold, GOLD_STATE_SCHEMA)
-    return rows.select("city", "brewery_type", "count")
+    return tables.read_or_empty(spark, store.gold, COUNTS_SCHEMA)

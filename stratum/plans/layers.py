@@ -69,11 +69,11 @@ def write_bronze(
 ) -> DataFrame:
     """Replace the bronze table with ``records`` (the raw fields) and return it read back.
 
-    The commit records the snapshot it was loaded from, so later stages can tell whether the
+    The table notes the snapshot it was loaded from, so later stages can tell whether the
     layers built on top of it are current.
     """
     fields = spec.raw_schema.fieldNames()
-    tables.overwrite(records.select(*fields), path, meta={"snapshot_id": snapshot_id, "landed": landed})
+    tables.overwrite(records.select(*fields), path, notes={"snapshot_id": snapshot_id, "landed": landed})
     return read_bronze(records.sparkSession, path, spec)
 
 
@@ -88,13 +88,13 @@ def build_silver(
     """Refuse duplicate keys (NULL included), cleanse every row, write laid out by the partition
     columns (for the directory: by city).
 
-    A city of '' is stored, like NULL, in the default partition and reads back as NULL. The commit
-    records the bronze version it was cleansed from.
+    A city of '' is stored, like NULL, in the default partition and reads back as NULL. The table
+    notes the bronze version it was cleansed from.
     """
     gate_unique(bronze, spec.key)
     tables.overwrite(
         spec.cleanse(bronze), path, partition_by=list(spec.partition_by),
-        meta={"bronze_version": bronze_version},
+        notes={"bronze_version": bronze_version},
     )
     return read_silver(bronze.sparkSession, path, spec)
 
@@ -103,26 +103,26 @@ def current_bronze(spark: SparkSession, runs: DataFrame, responses: DataFrame, p
                    rebuild: bool = False) -> int:
     """Make sure bronze holds the newest committed snapshot; returns the bronze version.
 
-    Bronze is loaded unless its last commit came from the very responses that are landed now.
+    Bronze is loaded unless it already came from the very responses that are landed now.
     """
     run_id, snapshot_id, records = newest_run_records(runs, responses)
-    commit, landed = tables.latest_commit(spark, path), landed_fingerprint(responses, run_id)
-    held = commit["meta"] if commit else {}
+    stored, landed = tables.current(spark, path), landed_fingerprint(responses, run_id)
+    held = stored["notes"] if stored else {}
     if rebuild or (held.get("snapshot_id"), held.get("landed")) != (snapshot_id, landed):
         write_bronze(records, path, snapshot_id, landed=landed)
-        commit = tables.latest_commit(spark, path)
-    return commit["version"]
+        stored = tables.current(spark, path)
+    return stored["version"]
 
 
 def current_silver(spark: SparkSession, bronze_path: str, silver_path: str, bronze_version: int,
                    rebuild: bool = False, spec: LayerSpec = DIRECTORY) -> int:
     """Make sure silver is cleansed from the given bronze version; returns the silver version."""
-    commit = tables.latest_commit(spark, silver_path)
-    if rebuild or commit is None or commit.get("meta", {}).get("bronze_version") != bronze_version:
+    stored = tables.current(spark, silver_path)
+    if rebuild or stored is None or stored["notes"].get("bronze_version") != bronze_version:
         bronze = tables.read(spark, bronze_path, spec.raw_schema, version=bronze_version)
         build_silver(bronze, silver_path, bronze_version, spec)
-        commit = tables.latest_commit(spark, silver_path)
-    return commit["version"]
+        stored = tables.current(spark, silver_path)
+    return stored["version"]
 
 
 def read_silver(spark: SparkSession, path: str, spec: LayerSpec = DIRECTORY) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The scheduled refresh: probe the source, land the newest run, then bronze, silver and gold.
+"""The scheduled refresh: probe the source, land a run, then bronze, silver and gold.
 
 Each stage reports its rules as rows (stage, rule, severity, violations, passed). A failing
 ``error`` rule stops the run after its stage: later stages report nothing and their tables are not
@@ -8,6 +8,9 @@ With ``resume=True`` a finished stage leaves a marker (with its report rows) und
 snapshot id; a rerun for the same snapshot skips marked stages and returns their recorded rows. As
 every table replacement is atomic, a stop at any point leaves each table either as it was or fully
 replaced, and the rerun finishes with the same tables and rows as one uninterrupted run.
+
+:func:`refresh` takes the newest run. :func:`catch_up` takes all runs that were not processed yet, one
+after the other, and keeps a record of each, so it can stop after any of them.
 """
 
 from __future__ import annotations
@@ -39,8 +42,7 @@ REPORT_SCHEMA = T.StructType(
 STAGES = ("source", "bronze", "silver", "gold")
 
 
-class _Stop(Exception):
-    pass
+OUTCOME_SCHEMA = "run_id long, failed_stage string, bronze_run_id long, silver_run_id long, gold_run_id long"
 
 
 def _rows(stage: str, report: DataFrame) -> list[dict]:
@@ -51,8 +53,13 @@ def _rows(stage: str, report: DataFrame) -> list[dict]:
     ]
 
 
-def _marker(paths: LayerPaths, snapshot_id: str, stage: str) -> str:
-    return f"{paths.landing}/_refresh/{snapshot_id}/{stage}.json"
+def _record(paths: LayerPaths, snapshot_id: str, name: str) -> str:
+    return f"{paths.landing}/_refresh/{snapshot_id}/{name}.json"
+
+
+def _failed(rows: list[dict]) -> str | None:
+    """The first stage with a failing error rule."""
+    return next((r["stage"] for r in rows if r["severity"] == quality.ERROR and not r["passed"]), None)
 
 
 def refresh(
@@ -65,35 +72,31 @@ def refresh(
     spec: LayerSpec = DIRECTORY,
 ) -> DataFrame:
     """Run the whole refresh for the newest committed run; returns every rule evaluated."""
-    run_id, snapshot_id = landing.require_latest_committed(runs)
+    newest = runs.where(F.col("run_id") == landing.require_latest_committed(runs)[0])
+    return spark.createDataFrame(refresh_run(spark, newest, meta, responses, paths, resume, spec), REPORT_SCHEMA)
+
+
+def refresh_run(
+    spark: SparkSession,
+    run: DataFrame,
+    meta: DataFrame,
+    responses: DataFrame,
+    paths: LayerPaths,
+    resume: bool = False,
+    spec: LayerSpec = DIRECTORY,
+) -> list[dict]:
+    """The refresh for one row of the runs table; returns the rules evaluated until a stage failed."""
+    run_id, snapshot_id = run.select("run_id", "snapshot_id").first()
     run_meta = meta.where(F.col("run_id") == run_id)
     run_pages = responses.where(F.col("run_id") == run_id)
-    out: list[dict] = []
-
-    def stage(name: str, work) -> None:
-        marker = _marker(paths, snapshot_id, name)
-        if resume and tables.exists(spark, marker):
-            rows = json.loads(tables.read_text_file(spark, marker))
-        else:
-            rows = work()
-            tables.write_text_file(spark, marker, json.dumps(rows), overwrite=True)
-        out.extend(rows)
-        if any(r["severity"] == quality.ERROR and not r["passed"] for r in rows):
-            raise _Stop()
 
     def source_stage() -> list[dict]:
-        totals = metadata.run_totals(run_meta).select("total")
-        row = totals.first()
-        total = row["total"] if row is not None else None
-        bad = 0 if (total is not None and total > 0) else 1
-        planned = metadata.plan_pages(run_meta, runs.where(F.col("run_id") == run_id))
+        row = metadata.run_totals(run_meta).select("total").first()
+        bad = 0 if row and row["total"] and row["total"] > 0 else 1
+        planned = metadata.plan_pages(run_meta, run).select(*landing.PAGE_KEY)
         chosen = landing.landed_responses(run_pages)
-        landed = planned.join(chosen.select(*landing.PAGE_KEY), landing.PAGE_KEY)
-        counts = planned.agg(F.count(F.lit(1)).alias("p")).first()["p"], landed.count()
-        complete = [snapshot_id] if counts[0] > 0 and counts[0] == counts[1] else []
-        landing.land_pages(
-            chosen.select(F.lit(snapshot_id).alias("snapshot_id"), "body"), paths.landing, complete
-        )
+        pages, landed = planned.count(), planned.join(chosen.select(*landing.PAGE_KEY), landing.PAGE_KEY).count()
+        landing.land_snapshot(chosen, paths.landing, snapshot_id, complete=0 < pages == landed)
         return [{"stage": "source", "rule": "source_not_empty", "severity": quality.ERROR,
                  "violations": bad, "passed": bad == 0}]
 
@@ -106,7 +109,7 @@ def refresh(
     def silver_stage() -> list[dict]:
         silver = spec.cleanse(layers.read_bronze(spark, paths.bronze, spec))
         rows = _rows("silver", quality.report(silver, spec.silver_rules()))
-        if not any(r["severity"] == quality.ERROR and not r["passed"] for r in rows):
+        if not _failed(rows):
             tables.overwrite(silver, paths.silver, partition_by=list(spec.partition_by))
         return rows
 
@@ -115,15 +118,62 @@ def refresh(
         rows = _rows("gold", quality.report(stored, [quality.unique(spec.key, "unique_id")]))
         gold = layers.gold_counts(stored, spec)
         rows += _rows("gold", quality.gold_rules(gold))
-        if not any(r["severity"] == quality.ERROR and not r["passed"] for r in rows):
+        if not _failed(rows):
             tables.overwrite(gold, paths.gold)
         return rows
 
-    try:
-        stage("source", source_stage)
-        stage("bronze", bronze_stage)
-        stage("silver", silver_stage)
-        stage("gold", gold_stage)
-    except _Stop:
-        pass
-    return spark.createDataFrame(out, REPORT_SCHEMA)
+    out: list[dict] = []
+    for name, work in zip(STAGES, (source_stage, bronze_stage, silver_stage, gold_stage), strict=True):
+        marker = _record(paths, snapshot_id, name)
+        if resume and tables.exists(spark, marker):
+            rows = json.loads(tables.read_text_file(spark, marker))
+        else:
+            rows = work()
+            tables.write_text_file(spark, marker, json.dumps(rows))
+        out += rows
+        if _failed(rows):
+            break
+    return out
+
+
+def catch_up(
+    spark: SparkSession,
+    runs: DataFrame,
+    meta: DataFrame,
+    responses: DataFrame,
+    paths: LayerPaths,
+    spec: LayerSpec = DIRECTORY,
+) -> DataFrame:
+    """Refresh from every run that was not processed yet, oldest first.
+
+    Returns a row per run: the stage that failed ('extract' for an uncommitted run), and the runs whose
+    rows bronze, silver and gold hold after it. Bronze is replaced unless the source stage fails; silver
+    and gold only if their error rules pass.
+
+    The outcome of every run is stored beside the landed pages. A run with an outcome is never processed
+    again, and one that was interrupted goes on at the stage where it stopped. An uncommitted run may
+    still be going on; its outcome is final once a later run is complete.
+    """
+    listed = runs.select("run_id", "snapshot_id", "committed").orderBy("snapshot_id").collect()  # a row per run
+    newest = max((r.snapshot_id for r in listed if r.committed), default="")
+    held: dict = dict.fromkeys(STAGES[1:])
+    out = []
+    for run in listed:
+        path = _record(paths, run.snapshot_id, "outcome")
+        if tables.exists(spark, path):
+            outcome = json.loads(tables.read_text_file(spark, path))
+        else:
+            failed = "extract"
+            if run.committed:
+                own = runs.where(F.col("run_id") == run.run_id)
+                rows = refresh_run(spark, own, meta, responses, paths, resume=True, spec=spec)
+                failed = _failed(rows)
+                passed = STAGES[1 : STAGES.index(failed) if failed else None]
+                replaced = {*passed, *(["bronze"] if failed != "source" else [])}
+                held |= dict.fromkeys(replaced, run.run_id)
+            outcome = {"failed_stage": failed, "held": held}
+            if run.snapshot_id <= newest:
+                tables.write_text_file(spark, path, json.dumps(outcome))
+        held = dict(outcome["held"])
+        out.append((run.run_id, outcome["failed_stage"], *(held[layer] for layer in STAGES[1:])))
+    return spark.createDataFrame(out, OUTCOME_SCHEMA)

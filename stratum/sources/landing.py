@@ -91,7 +91,19 @@ def land_pages(pages: DataFrame, root: str, complete_snapshots: list[str]) -> No
         folder = f"{root}/{SNAPSHOT_COL}={snap}"
         if not tables.exists(spark, folder):
             spark.createDataFrame([], "value string").write.mode("overwrite").text(folder)
-        tables.write_text_file(spark, f"{folder}/{SUCCESS_MARKER}", "", overwrite=True)
+        tables.write_text_file(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
+def land_snapshot(pages: DataFrame, root: str, snapshot_id: str, complete: bool) -> None:
+    """Replace the landed bodies of one snapshot with those of ``pages``, which may have none.
+
+    The folder carries the success marker only if the snapshot is ``complete``.
+    """
+    spark, folder = pages.sparkSession, f"{root}/{SNAPSHOT_COL}={snapshot_id}"
+    lines = pages.select(one_line(F.col("body")).alias("value"))
+    lines.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder)
+    if complete:
+        tables.write_text_file(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
 def complete_snapshots(spark: SparkSession, root: str) -> list[str]:

@@ -1,22 +1,14 @@
-"""Stored layer tables with all-or-nothing replacement.
+"""Stored tables: plain Parquet folders, and one small file that names those in force.
 
-Parquet alone has no atomic overwrite: a failed ``mode('overwrite')`` leaves the target empty. A
-table here is a folder holding data folders and a ``_commits`` log::
+::
 
-    <table>/_data/<version>-<uuid>/...      data written by one job (Parquet, optionally partitioned)
-    <table>/_commits/<version>.json         which data folders make up that version
+    <table>/v0/, <table>/v1/, ...    each written once, by one Spark job
+    <table>/current.json             the folders that make up the table now, and notes of the writer
 
-A write goes to a brand-new data folder; only when it has succeeded is the next commit file created
-(create-if-absent, so two writers cannot both claim a version). Readers take the newest commit, so
-they see either the previous content or the complete new content, never a half-written table.
-Older versions stay readable by number; removing them is left to the table's owner.
-
-Two kinds of write exist:
-
-* :func:`overwrite` replaces the whole table (optionally laid out in Hive-style partition folders,
-  e.g. silver by ``city``, so absent partitions disappear with the old version);
-* :func:`replace_buckets` replaces only some hash buckets of a table and keeps the others, which is
-  how merges and incremental aggregates rewrite only what changed.
+Parquet alone has no atomic overwrite: a failed ``mode('overwrite')`` leaves the target empty. Here a
+job writes to a new folder, and ``current.json`` is replaced when that is complete. So readers see the
+previous content or all of the new, and a DataFrame read before keeps its own files. One job at a time
+may write a table. Folders no longer in force stay until the table's owner removes them.
 """
 
 from __future__ import annotations
@@ -30,71 +22,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = "_commits"
-_DATA = "_data"
+_CURRENT = "current.json"
 _BUCKET_DIR = "_bucket_dir"
+#: Session setting: the number of buckets of a new bucketed table.
+BUCKETS_SETTING = "stratum.tables.buckets"
 
 
-class CommitConflict(RuntimeError):
-    """Another writer committed the same table version first."""
+def _path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _path(spark, path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
-    """Create a small file (a marker or a commit) that is there completely or not at all.
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file; readers see the old text or all of the new.
 
-    The text is written beside the target and renamed. Without ``overwrite`` an existing target is an
-    error and stays as it is.
+    The text is written beside the target and renamed.
     """
-    target = _path(spark, path)
+    fs, target = _fs(spark, path)
     hidden = _path(spark, f"{target.getParent()}/.{target.getName()}-{uuid.uuid4().hex}")
-    fs, _ = _fs(spark, path)
     out = fs.create(hidden, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    gateway, hadoop = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.hadoop.fs
-    rename = getattr(hadoop, "Options$Rename")
-    how = gateway.new_array(rename, 1)
-    how[0] = rename.OVERWRITE if overwrite else rename.NONE
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    replace = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    replace[0] = getattr(hadoop, "Options$Rename").OVERWRITE
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    try:
-        hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(hidden, target, how)
-    except Exception:
-        fs.delete(hidden, False)
-        raise
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(hidden, target, replace)
 
 
 def read_text_file(spark: SparkSession, path: str) -> str:
-    """The text of a small file (a marker or a commit)."""
+    """The text of a small file."""
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
+        return bytes(stream.readAllBytes()).decode("utf-8")
     finally:
         stream.close()
 
@@ -119,119 +92,56 @@ def partitioned_write_settings(spark: SparkSession):
             spark.conf.set(key, before)
 
 
-def _commit_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, p = _fs(spark, f"{table}/{_COMMITS}")
-    if not fs.exists(p):
-        return []
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.endswith(".json") and name[:-5].isdigit():
-            versions.append(int(name[:-5]))
-    return sorted(versions)
+def current(spark: SparkSession, table: str) -> dict | None:
+    """``version``, ``folders`` and ``notes`` of a stored table, or None if it was never written."""
+    path = f"{table}/{_CURRENT}"
+    return json.loads(read_text_file(spark, path)) if exists(spark, path) else None
 
 
-def latest_commit(spark: SparkSession, table: str, version: int | None = None) -> dict | None:
-    """The newest commit of a table (or the given version), or None if there is none.
+def _next_version(spark: SparkSession, table: str) -> int:
+    """One more than the last folder, whether that was completed or not."""
+    fs, p = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return 1 + max((int(n[1:]) for n in names if n[0] == "v" and n[1:].isdigit()), default=-1)
 
-    A commit that cannot be read is an error: an older version in its place would be stale data.
-    """
-    versions = _commit_versions(spark, table)
-    if version is not None:
-        versions = [v for v in versions if v <= version]
-    if not versions:
-        return None
-    commit = json.loads(read_text_file(spark, f"{table}/{_COMMITS}/{versions[-1]:020d}.json"))
-    return commit | {"version": versions[-1]}
-
-
-def _commit(spark: SparkSession, table: str, base: dict | None, body: dict) -> int:
-    version = (base["version"] + 1) if base else 0
-    target = f"{table}/{_COMMITS}/{version:020d}.json"
-    try:
-        write_text_file(spark, target, json.dumps(body, sort_keys=True), overwrite=False)
-    except Exception as exc:
-        if not exists(spark, target):
-            raise
-        raise CommitConflict(f"version {version} of {table} was committed by another writer") from exc
-    return version
 
+def _write(df: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Rows of one partition land in few files; one that holds many rows is split over several tasks."""
+    if not partition_by:
+        df.write.parquet(folder)
+        return
+    with partitioned_write_settings(df.sparkSession):
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
 
-def overwrite(
-    df: DataFrame,
-    table: str,
-    partition_by: Sequence[str] = (),
-    fmt: str = "parquet",
-    meta: dict | None = None,
-) -> int:
-    """Replace the whole table with ``df`` and return the new version number.
 
-    Partitioned writes are rebalanced on the partition columns first: rows of one partition land in
-    few files, and a partition holding a large share of the rows is split over several tasks
-    instead of one (adaptive execution splits skewed rebalance partitions).
-    """
-    spark = df.sparkSession
-    base = latest_commit(spark, table)
-    rel = f"{_DATA}/{((base['version'] + 1) if base else 0):020d}-{uuid.uuid4().hex}"
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
-    writer = writer_df.write.format(fmt).mode("errorifexists")
-    if partition_by:
-        with partitioned_write_settings(spark):
-            writer.partitionBy(*partition_by).save(f"{table}/{rel}")
-    else:
-        writer.save(f"{table}/{rel}")
-    body = {"kind": "whole", "format": fmt, "partition_by": list(partition_by), "parts": {"": rel}}
-    body["meta"] = meta or {}
-    # A whole-table commit does not depend on the previous version, so when another writer took
-    # the version first, the next free version is just as correct (the last commit wins).
-    for _ in range(10):
-        try:
-            return _commit(spark, table, base, body)
-        except CommitConflict:
-            base = latest_commit(spark, table)
-    return _commit(spark, table, base, body)
+def _put_in_force(spark: SparkSession, table: str, state: dict) -> None:
+    write_text_file(spark, f"{table}/{_CURRENT}", json.dumps(state, sort_keys=True))
+
+
+def overwrite(df: DataFrame, table: str, partition_by: Sequence[str] = (), notes: dict | None = None) -> int:
+    """Replace the whole table with ``df`` and return the number of the new version."""
+    version = _next_version(df.sparkSession, table)
+    _write(df, f"{table}/v{version}", partition_by)
+    _put_in_force(df.sparkSession, table, {"version": version, "folders": [f"v{version}"], "notes": notes or {}})
+    return version
 
 
 def replace_buckets(
-    df: DataFrame,
-    table: str,
-    bucket_col: str,
-    touched: Iterable[int],
-    fmt: str = "parquet",
-    meta: dict | None = None,
-    buckets: int | None = None,
+    df: DataFrame, table: str, bucket_col: str, touched: Iterable[int], notes: dict | None = None
 ) -> int:
     """Replace the buckets listed in ``touched`` with the rows of ``df`` and keep all others.
 
-    ``df`` must hold the complete new content of every touched bucket; a touched bucket with no row
-    in ``df`` disappears. The bucket column is stored inside the files, so each bucket folder is a
-    self-contained data set and untouched buckets are shared with the previous version. ``buckets``, the
-    number of buckets that keys are spread over, is stored with the table (see :func:`bucket_count`).
+    ``df`` holds the complete new content of every touched bucket; a touched bucket without a row in
+    ``df`` disappears.
     """
     spark = df.sparkSession
-    base = latest_commit(spark, table)
-    version = (base["version"] + 1) if base else 0
-    rel = f"{_DATA}/{version:020d}-{uuid.uuid4().hex}"
-    touched = sorted({int(b) for b in touched})
-    with partitioned_write_settings(spark):
-        (
-            df.withColumn(_BUCKET_DIR, F.col(bucket_col))
-            .hint("rebalance", _BUCKET_DIR)
-            .write.format(fmt)
-            .mode("errorifexists")
-            .partitionBy(_BUCKET_DIR)
-            .save(f"{table}/{rel}")
-        )
-    parts = dict(base["parts"]) if base and base.get("kind") == "buckets" else {}
-    for b in touched:
-        folder = f"{rel}/{_BUCKET_DIR}={b}"
-        if exists(spark, f"{table}/{folder}"):
-            parts[str(b)] = folder
-        else:
-            parts.pop(str(b), None)
-    body = {"kind": "buckets", "format": fmt, "bucket_col": bucket_col, "parts": parts, "buckets": buckets}
-    body["meta"] = meta or {}
-    return _commit(spark, table, base, body)
+    version, before = _next_version(spark, table), current(spark, table)
+    _write(df.withColumn(_BUCKET_DIR, F.col(bucket_col)), f"{table}/v{version}", [_BUCKET_DIR])
+    names = {f"{_BUCKET_DIR}={b}" for b in touched}
+    kept = [f for f in (before["folders"] if before else []) if f.split("/")[-1] not in names]
+    new = [f"v{version}/{name}" for name in sorted(names) if exists(spark, f"{table}/v{version}/{name}")]
+    _put_in_force(spark, table, {"version": version, "folders": kept + new, "notes": notes or {}})
+    return version
 
 
 def read(
@@ -241,53 +151,49 @@ def read(
     buckets: Iterable[int] | None = None,
     version: int | None = None,
 ) -> DataFrame:
-    """Read the current (or a given) version of a table, with columns in ``schema`` order.
+    """The current rows of a table, with columns in ``schema`` order.
 
-    With an explicit schema, partition values are read as the declared types (a city '007' stays
-    text) and the column order is restored. ``buckets`` limits a bucketed table to those buckets.
-    Raises FileNotFoundError when the table has never been committed.
+    With a schema, partition values are read as the declared types (a city '007' stays text) and the
+    column order is restored. ``buckets`` limits a bucketed table to those buckets; ``version`` reads an
+    earlier state of a table that is always replaced as a whole. Raises FileNotFoundError when the table
+    was never written.
     """
-    commit = latest_commit(spark, table, version)
-    if commit is None:
-        raise FileNotFoundError(f"no committed table at {table}")
-    reader = spark.read.format(commit.get("format", "parquet"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    if commit["kind"] == "whole":
-        df = reader.load(f"{table}/{commit['parts']['']}")
-    else:
-        parts = commit["parts"]
-        keys = parts.keys() if buckets is None else [str(b) for b in buckets if str(b) in parts]
-        paths = [f"{table}/{parts[k]}" for k in sorted(keys, key=int)]
-        if not paths:
-            if schema is None:
-                raise FileNotFoundError(f"table {table} has no data in the requested buckets")
-            return spark.createDataFrame([], schema)
-        df = reader.load(paths)
-    if schema is not None:
-        df = df.select(*[F.col(f.name) for f in schema.fields])
-    return df
+    state = current(spark, table)
+    if state is None:
+        raise FileNotFoundError(f"no stored table at {table}")
+    folders = state["folders"] if version is None else [f"v{version}"]
+    if buckets is not None:
+        names = {f"{_BUCKET_DIR}={b}" for b in buckets}
+        folders = [f for f in folders if f.split("/")[-1] in names]
+    if not folders:
+        if schema is None:
+            raise FileNotFoundError(f"table {table} has no data in these buckets")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(*(f"{table}/{f}" for f in folders))
+    return df if schema is None else df.select(*schema.fieldNames())
 
 
 def read_or_empty(
-    spark: SparkSession,
-    table: str,
-    schema: T.StructType,
-    buckets: Iterable[int] | None = None,
-    version: int | None = None,
+    spark: SparkSession, table: str, schema: T.StructType, buckets: Iterable[int] | None = None
 ) -> DataFrame:
-    """Like :func:`read`, but an uncommitted table (or a version before the first) reads as empty."""
-    if version is not None and version < 0:
+    """Like :func:`read`, but a table that was never written reads as empty."""
+    if current(spark, table) is None:
         return spark.createDataFrame([], schema)
-    if latest_commit(spark, table, version) is None:
-        return spark.createDataFrame([], schema)
-    return read(spark, table, schema, buckets, version)
+    return read(spark, table, schema, buckets)
+
 
+def bucket_count(spark: SparkSession, table: str, wanted: int | None = None) -> int:
+    """The number of buckets that a table's keys are spread over.
 
-def bucket_count(spark: SparkSession, table: str, wanted: int) -> int:
-    """The number of buckets of a stored table; ``wanted`` for a table that is yet to be written."""
-    commit = latest_commit(spark, table)
-    return (commit and commit.get("buckets")) or wanted
+    A stored table keeps the number in its notes. A new one gets ``wanted``, else the session's
+    ``stratum.tables.buckets``, else one bucket per shuffle partition.
+    """
+    state = current(spark, table)
+    if state and "buckets" in state["notes"]:
+        return state["notes"]["buckets"]
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    return wanted or int(spark.conf.get(BUCKETS_SETTING, default))
 
 
 def bucket_of(col: str, buckets: int):

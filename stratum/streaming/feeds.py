@@ -8,7 +8,7 @@ exactly-once:
 * the raw append uses Spark's file sink, whose metadata log lists only committed files, so a
   replayed micro-batch never adds rows twice;
 * the listing upsert and the gold counts go through :func:`stratum.operators.changes.merge_batch`,
-  whose tables record the last applied micro-batch id, so a replay is skipped or re-derived;
+  whose tables note the last applied micro-batch, so a replay changes nothing twice;
 * the hourly window counts upsert each emitted window by key, which is idempotent.
 """
 
@@ -164,7 +164,7 @@ def count_change_windows(
             .groupBy("window_start", "op")
             .agg(F.max_by("changes", "fresh").cast("bigint").alias("changes"))
         )
-        tables.overwrite(merged, table, meta={"epoch": epoch})
+        tables.overwrite(merged, table, notes={"epoch": epoch})
 
     writer = counted.writeStream.outputMode("update").foreachBatch(upsert).option(
         "checkpointLocation", checkpoint

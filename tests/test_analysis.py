@@ -129,14 +129,14 @@ def test_refresh_resumes_to_the_same_result(spark):
         raise AssertionError("the first attempt should have stopped")
     except RuntimeError:
         pass
-    assert tables.latest_commit(spark, resumed.bronze) is not None
-    assert tables.latest_commit(spark, resumed.silver) is None
+    assert tables.current(spark, resumed.bronze) is not None
+    assert tables.current(spark, resumed.silver) is None
     again = sorted(map(tuple, refresh(spark, runs, meta, pages, resumed, resume=True).collect()))
     assert again == full
     for name in ("bronze", "silver", "gold"):
         a, b = getattr(once, name), getattr(resumed, name)
-        if tables.latest_commit(spark, a) is None:
-            assert tables.latest_commit(spark, b) is None
+        if tables.current(spark, a) is None:
+            assert tables.current(spark, b) is None
             continue
         ra, rb = tables.read(spark, a), tables.read(spark, b)
         assert ra.exceptAll(rb).count() == 0 and rb.exceptAll(ra).count() == 0

@@ -40,7 +40,7 @@ def current(spark, store):
 
 
 def test_merge_newest_wins_deletes_stick_and_reruns_change_nothing(spark):
-    store = ch.ListingStore(listings=tempfile.mkdtemp() + "/l", listing_buckets=4)
+    store = ch.ListingStore(listings=tempfile.mkdtemp() + "/l", buckets=4)
     first = feed_rows(spark, [(1, "create", 0, "a", "X", "micro"), (2, "create", 0, "b", "Y", "nano"),
                               (3, "delete", 5, "b", None, None)])
     ch.merge_batch(first, store)
@@ -55,7 +55,7 @@ def test_merge_newest_wins_deletes_stick_and_reruns_change_nothing(spark):
 
 def test_incremental_gold_equals_recount_after_each_batch(spark):
     root = tempfile.mkdtemp()
-    store = ch.ListingStore(listings=root + "/l", gold=root + "/g", listing_buckets=4, gold_buckets=2)
+    store = ch.ListingStore(listings=root + "/l", gold=root + "/g", buckets=4)
     feed = inputs.listing_changes(spark, data_dir("odd"))
     days = sorted(r[0] for r in feed.select(F.to_date("received_at")).distinct().collect())
     for epoch, cut in enumerate(days[::4] + [days[-1] + timedelta(days=1)]):
@@ -91,7 +91,7 @@ def test_stream_upsert_and_counts_survive_restarts(spark):
     parts = split_by_arrival(spark, feed, root + "/staged", 4)
     source = root + "/incoming"
     os.makedirs(source)
-    store = ch.ListingStore(listings=root + "/l", gold=root + "/g", listing_buckets=4, gold_buckets=2)
+    store = ch.ListingStore(listings=root + "/l", gold=root + "/g", buckets=4)
     stage_files(parts[:2], source)
     feeds.upsert_listings(spark, source, store, root + "/ckpt", max_files_per_trigger=1)
     feeds.upsert_listings(spark, source, store, root + "/ckpt", max_files_per_trigger=1)  # nothing new
@@ -159,7 +159,7 @@ def test_hot_listing_with_a_third_of_the_rows(spark):
     rows = [(i, "update" if i else "create", i, "hot", f"City {i % 3}", "micro") for i in range(300)]
     rows += [(1000 + i, "create", i, f"id{i:03d}", "Port Alder", "nano") for i in range(600)]
     feed = feed_rows(spark, rows)
-    store = ch.ListingStore(listings=tempfile.mkdtemp() + "/l", listing_buckets=4)
+    store = ch.ListingStore(listings=tempfile.mkdtemp() + "/l", buckets=4)
     ch.merge_batch(feed, store)
     got = dict(current(spark, store))
     assert got["hot"] == 299 and len(got) == 601

@@ -45,34 +45,42 @@ def test_gold_recovers_after_a_stop_between_its_two_commits(spark):
     rows = inputs.listing_changes(spark, folder)
     last = rows.agg(F.max(feed.utc_date("received_at"))).first()[0]
     first_batch = rows.where(feed.utc_date("received_at") < F.lit(last))
-    start = tables.latest_commit(spark, f"{root}/listings")
-    epoch = (start["meta"]["epoch"] or 0) + 1 if start else 0
+    last = ch.last_epoch(spark, f"{root}/listings")
+    epoch = 0 if last is None else last + 1
     ch.merge_batch(first_batch, ch.ListingStore(listings=f"{root}/listings"), epoch)  # the counts are missing
     got = {(r.city, r.brewery_type): r["count"] for r in feed.incremental_gold(spark, folder).collect()}
     recount = ch.gold_keys(ch.current_listings(rows)).groupBy("city", "brewery_type").count()
     assert got == {(r.city, r.brewery_type): r["count"] for r in recount.collect()}
 
 
-def test_interrupted_commit_does_not_block_the_next(spark, monkeypatch):
+def test_interrupted_write_does_not_block_the_next(spark):
     table = tempfile.mkdtemp() + "/t"
     tables.overwrite(spark.range(2), table)
-    stream = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs, _ = tables._fs(spark, table)
-    fs.create(stream(f"{table}/_commits/.{1:020d}.json-left"), False).close()  # what a stop leaves behind
-    assert tables.overwrite(spark.range(3), table) == 1
-    assert tables.read(spark, table).count() == 3
-    with pytest.raises(Exception):
-        tables.write_text_file(spark, f"{table}/_commits/{1:020d}.json", "{}")
+    spark.range(9).write.parquet(f"{table}/v1")  # what a stop before the new pointer leaves behind
+    with open(f"{table}/.current.json-left", "w") as left:
+        left.write("{")
+    assert tables.read(spark, table).count() == 2
+    assert tables.overwrite(spark.range(3), table) == 2
     assert tables.read(spark, table).count() == 3
 
 
+def test_rows_read_before_a_write_stay(spark):
+    table = tempfile.mkdtemp() + "/t"
+    tables.overwrite(spark.range(2), table)
+    before = tables.read(spark, table)
+    tables.overwrite(spark.range(3), table)
+    assert before.count() == 2 and tables.read(spark, table).count() == 3
+    assert tables.overwrite(tables.read(spark, table).union(spark.range(1)), table) == 2  # onto itself
+    assert tables.read(spark, table).count() == 4
+
+
 def test_bucket_count_stays_with_the_table(spark):
     path = tempfile.mkdtemp() + "/listings"
     rows = inputs.listing_changes(spark, data_dir("sf0.001"))
-    ch.merge_batch(rows, ch.ListingStore(listings=path, listing_buckets=4))
+    ch.merge_batch(rows, ch.ListingStore(listings=path, buckets=4))
     before = sorted(r.id for r in ch.read_current(spark, ch.ListingStore(path)).collect())
     again = rows.where(F.col("id") == before[0])
-    ch.merge_batch(again, ch.ListingStore(listings=path, listing_buckets=8))
+    ch.merge_batch(again, ch.ListingStore(listings=path, buckets=8))
     assert sorted(r.id for r in ch.read_current(spark, ch.ListingStore(path)).collect()) == before
 
 
