@@ -1,160 +1,162 @@
 """A small causal self-attention model over subword ids, trained and applied in numpy.
 
-A token's kind is its rank by frequency, where all rare tokens share the last one. Queries, keys,
-values and direct votes for the next token are tables by kind (embedding and projection in one). The
-model predicts the next token's class; within a class, tokens have their share in the training text.
+Every earlier token in the window votes for the next one: its value is the distribution of the tokens that
+follow it at that distance in the training text. Attention decides how much each vote counts. A query of the
+last token meets the keys of all tokens before the next one, and their distance adds to the score. One more
+vote, which needs no context, is the share of every token in the training text. So the model predicts
+single subwords, its probabilities sum to one, and no sum over the vocabulary is needed.
 
-A text is read in windows that overlap by half. Each token is scored once, in the second half of a
-window, where it sees at least half a window of tokens before it. A mask hides the tokens after it.
+A token's kind is its rank by frequency, where all rare tokens share the last one; within that kind, tokens
+have their share in the training text.
+
+A text is read in windows that overlap by two thirds. Each token is scored once, in the last third of a
+window, where it sees at least CONTEXT tokens before it. A mask hides the tokens from it on.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-WINDOW, HALF = 16, 8
-KINDS, CLASSES, WIDTH = 1024, 16, 8
-#: Bounds of the trained tables, which keep every exponential within single precision.
-BOUNDS = {"query": 2.5, "key": 2.5, "value": 2, "votes": 30, "out": 3, "near": 10}
-#: Windows handled at once, and passes over the training windows.
-BATCH = 1024
-PASSES = 4
+#: Tokens that are seen before the scored ones of a window, and how many are scored.
+CONTEXT, STRIDE = 8, 4
+WINDOW = CONTEXT + STRIDE
+KINDS, WIDTH = 1024, 8
+#: Distances with a distribution of their own; all longer ones share the last.
+DISTANCES = 4
+#: Tables that are trained, and the bounds that keep every exponential within single precision.
+TRAINED = {"query": 4, "key": 4, "near": 10, "alone": 10}
+#: Windows trained on and scored at once.
+STEP, BATCH = 64, 4096
+
+_AT = np.arange(WINDOW - 1)  # places of a window that can be seen; the last one is only scored
+_BACK = np.arange(CONTEXT, WINDOW)[:, None] - _AT
+_SEEN = _BACK > 0
+_CLASS = np.clip(_BACK, 1, DISTANCES) - 1
 
 
 def window_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows of texts with these lengths: the text of each, and its number in that text."""
-    rows = -(-lengths // HALF)
+    rows = -(-lengths // STRIDE)
     owner = np.repeat(np.arange(len(lengths)), rows)
     return owner, np.arange(len(owner)) - (np.cumsum(rows) - rows)[owner]
 
 
-def windows(ids: np.ndarray, lengths: np.ndarray, owner: np.ndarray, number: np.ndarray) -> np.ndarray:
-    """Tokens of some windows of texts joined in ``ids``, -1 before and after a text.
-
-    The last HALF tokens of a row are to be predicted, each from those before it.
-    """
-    at = number[:, None] * HALF + np.arange(-HALF - 1, HALF)
+def windows(kinds: np.ndarray, lengths: np.ndarray, owner: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Kinds of the tokens of some windows of texts joined in ``kinds``, -1 before and after a text."""
+    at = number[:, None] * STRIDE + np.arange(-CONTEXT, STRIDE)
     inside = (at >= 0) & (at < lengths[owner][:, None])
     first = (np.cumsum(lengths) - lengths)[owner][:, None]
-    return np.where(inside, ids[np.where(inside, first + at, 0)], -1).astype("i4")
+    return np.where(inside, kinds[np.where(inside, first + at, 0)], -1).astype("i2")
 
 
-class AttentionModel:
-    """Gives the log10 probability of texts; trained on ``sample``, joined texts with their end tokens.
+def pair_counts(kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How often a token of one kind (row) is followed by another (column), for each class of distance."""
+    sums = np.zeros((DISTANCES, KINDS * KINDS), "i8")
+    owner, first = np.repeat(np.arange(len(lengths), dtype="i4"), lengths), kinds.astype("i4") * KINDS
+    for back in range(1, WINDOW):
+        same = owner[back:] == owner[:-back]
+        pairs = (first[:-back] + kinds[back:])[same]
+        sums[min(back, DISTANCES) - 1] += np.bincount(pairs, minlength=KINDS * KINDS)
+    return sums.reshape(DISTANCES, KINDS, KINDS)
 
-    ``counts`` says how often each token occurs, if that is known from more text than the sample. With
-    an empty sample the tables are still to be trained, by ``learn``.
-    """
 
-    def __init__(
-        self, sample: np.ndarray, end_id: int, vocabulary: int, seed: int = 0, counts: np.ndarray | None = None
-    ):
-        rng = np.random.default_rng(seed)
-        if counts is None:
-            counts = np.bincount(sample, minlength=vocabulary)
-        counts = counts.astype("f8")[:vocabulary] + 1e-3
-        counts[end_id] += 1
+class Kinds:
+    """The kind of every token of a vocabulary, from how often each occurs in the training text."""
+
+    def __init__(self, counts: np.ndarray):
+        counts = counts + 1e-3
         order = np.argsort(-counts, kind="stable")
-        self.kind = np.full(vocabulary, KINDS - 1, "i4")
-        self.kind[order[: KINDS - 1]] = np.arange(min(vocabulary, KINDS - 1))
-        self.start = int(self.kind[end_id])
-        # Classes hold equal shares of the text, so very common tokens have one of their own.
-        share = np.cumsum(counts[order]) / counts.sum()
-        self.group = np.empty(vocabulary, "i4")
-        self.group[order] = np.minimum((share * CLASSES).astype("i4"), CLASSES - 1)
-        total = np.bincount(self.group, counts, CLASSES)
-        self.inside = np.log(counts / total[self.group]).astype("f4")
-
-        def normal(*shape: int) -> np.ndarray:
-            return rng.normal(0, 0.1, shape).astype("f4")
-
-        self.query, self.key, self.value = (normal(KINDS, WIDTH) for _ in range(3))
-        self.votes = np.tile(np.log(total / total.sum() + 1e-9).astype("f4"), (KINDS, 1))
-        self.out, self.near = normal(WIDTH, CLASSES), np.zeros(WINDOW, "f4")
-        seen, asked = np.arange(WINDOW), np.arange(HALF, WINDOW)[:, None]
-        self.back = np.maximum(asked - seen, 0)
-        self.hidden = np.where(seen > asked, np.float32(-1e9), np.float32(0))
-        if len(sample):
-            lengths = np.array([len(sample)])
-            rows = windows(sample, lengths, *window_places(lengths))
-            for turn in range(PASSES):
-                self.learn(rows, turn)
-
-    def _forward(self, x: np.ndarray) -> tuple:
-        last = x[:, HALF:]
-        q, k, v = self.query[last], self.key[x], self.value[x]
-        weights = q @ k.transpose(0, 2, 1)
-        weights += self.near[self.back] + self.hidden
+        self.of = np.full(len(counts), KINDS - 1, "i2")
+        self.of[order[: KINDS - 1]] = np.arange(min(len(counts), KINDS - 1))
+        total = np.bincount(self.of, counts, KINDS)
+        self.share = (total / total.sum()).astype("f4")
+        self.inside = np.log10(counts / total[self.of]).astype("f4")
+
+
+class AttentionModel:
+    """Gives the probability of texts from pair counts of the training text and trained attention."""
+
+    def __init__(self, kinds: Kinds, pairs: np.ndarray, seed: int = 0):
+        self.kinds = kinds
+        self.seen = pairs.sum(2).astype("f4")
+        # A token that nothing follows votes like the one that needs no context.
+        self.votes = np.where(self.seen[..., None] > 0, pairs / np.maximum(self.seen, 1)[..., None], kinds.share).astype("f4")
+        rng = np.random.default_rng(seed)
+        self.query, self.key = (rng.normal(0, 0.1, (KINDS, WIDTH)).astype("f4") for _ in range(2))
+        # At first nearer tokens count more.
+        self.near = (2.5 - 2 * np.log(np.arange(1, WINDOW, dtype="f4"))).astype("f4")
+        self.alone = np.zeros(KINDS, "f4")
+
+    def _attend(self, rows: np.ndarray, own_pairs: int = 0) -> tuple:
+        """Attention and votes for the scored tokens of windows; the last place is the vote without context.
+
+        ``own_pairs`` is 1 for training text: then each pair is taken out of the counts it is part of.
+        """
+        x, goals = rows[:, :-1], rows[:, CONTEXT:]
+        there = (x >= 0)[:, None, :] & _SEEN
+        x = np.maximum(x, 0)
+        last = x[:, CONTEXT - 1 :]
+        weights = np.empty((len(rows), STRIDE, WINDOW), "f4")
+        np.matmul(self.query[last], self.key[x].transpose(0, 2, 1), out=weights[..., :-1])
+        weights[..., :-1] += self.near[np.maximum(_BACK, 1) - 1]
+        weights[..., :-1][~there] = -80
+        weights[..., -1] = self.alone[last]
         np.exp(weights, out=weights)
         weights /= weights.sum(2, keepdims=True)
-        found = weights @ v
-        chances = self.votes[last.ravel()]
-        chances += found.reshape(-1, WIDTH) @ self.out
-        return last, q, k, v, weights, found, chances
+        votes = np.empty_like(weights)
+        goal = np.maximum(goals, 0)
+        place = (_CLASS * KINDS + x[:, None, :]) * KINDS + goal[..., None]
+        votes[..., :-1] = self.votes.ravel()[place]
+        votes[..., -1] = self.kinds.share[goal]
+        if own_pairs:
+            seen = self.seen.ravel()[place // KINDS]
+            votes[..., :-1] = np.maximum(votes[..., :-1] * seen - own_pairs, 0) / np.maximum(seen - own_pairs, 1)
+        return x, last, goals, weights, votes
 
     def learn(self, rows: np.ndarray, turn: int) -> None:
-        """One pass over windows: Adam on the cross entropy of the next token's class."""
-        x = np.where(rows < 0, self.start, self.kind[rows])[:, :WINDOW]
-        goals = np.where(rows < 0, -1, self.group[rows])[:, -HALF:]
-        names = list(BOUNDS)
-        speed = {n: [np.zeros_like(getattr(self, n)) for _ in range(2)] for n in names}
+        """One pass over windows of training text: Adam on the cross entropy of the scored tokens."""
+        speed = {n: [np.zeros_like(getattr(self, n)) for _ in range(2)] for n in TRAINED}
         order = np.random.default_rng(turn).permutation(len(rows))
-        for step, at in enumerate(range(0, len(rows), BATCH), 1):
-            pick = order[at : at + BATCH]
-            for name, slope in zip(names, self._slopes(x[pick], goals[pick].ravel()), strict=True):
+        for step, at in enumerate(range(0, len(rows), STEP), 1):
+            slopes = self._slopes(rows[order[at : at + STEP]])
+            for name, bound in TRAINED.items():
                 mean, square = speed[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope * slope - square)
+                mean += 0.1 * (slopes[name] - mean)
+                square += 0.01 * (slopes[name] ** 2 - square)
                 rate = 0.03 / (1 + turn) / (1 - 0.9**step)
                 table = getattr(self, name)
-                table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-                np.clip(table, -BOUNDS[name], BOUNDS[name], out=table)
-
-    def _slopes(self, x: np.ndarray, goals: np.ndarray) -> tuple:
-        last, q, k, v, weights, found, z = self._forward(x)
-        np.exp(z, out=z)
-        z /= z.sum(1, keepdims=True)
-        z[np.arange(len(z)), goals] -= 1
-        z[goals < 0] = 0  # after the end of a text there is nothing to predict
-        z /= len(z)
-        d_found = (z @ self.out.T).reshape(found.shape)
-        d_weights = d_found @ v.transpose(0, 2, 1)
-        d_score = weights * (d_weights - (weights * d_weights).sum(2, keepdims=True))
-
-        def by_kind(kinds, slopes):
+                table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+                np.clip(table, -bound, bound, out=table)
+
+    def _slopes(self, rows: np.ndarray) -> dict[str, np.ndarray]:
+        x, last, goals, weights, votes = self._attend(rows, own_pairs=1)
+        right = weights * votes
+        slope = weights - right / np.maximum(right.sum(2, keepdims=True), 1e-30)
+        slope[goals < 0] = 0  # after the end of a text there is nothing to predict
+        slope /= max(1, int((goals >= 0).sum()))
+        seen = slope[..., :-1]
+
+        def by_kind(kinds: np.ndarray, slopes: np.ndarray) -> np.ndarray:
             table = np.zeros((KINDS, slopes.shape[-1]), "f4")
             np.add.at(table, kinds.ravel(), slopes.reshape(-1, slopes.shape[-1]))
             return table
 
-        return (
-            by_kind(last, d_score @ k),
-            by_kind(x, d_score.transpose(0, 2, 1) @ q),
-            by_kind(x, weights.transpose(0, 2, 1) @ d_found),
-            by_kind(last, z),
-            found.reshape(-1, WIDTH).T @ z,
-            np.bincount(self.back.ravel(), d_score.sum(0).ravel(), WINDOW).astype("f4"),
-        )
+        return {
+            "query": by_kind(last, seen @ self.key[x]),
+            "key": by_kind(x, seen.transpose(0, 2, 1) @ self.query[last]),
+            "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), seen.sum(0).ravel(), WINDOW - 1).astype("f4"),
+            "alone": np.bincount(last.ravel(), slope[..., -1].ravel(), KINDS).astype("f4"),
+        }
 
     def log10(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """log10 probability of each of several texts (one token at least), joined in ``ids``."""
-        # Every text starts on a window of its own, filled up at its end.
-        rows = -(-lengths // HALF)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        first = np.cumsum(rows) - rows
-        slot = first[owner] * HALF + np.arange(len(ids)) - (np.cumsum(lengths) - lengths)[owner]
-        kinds = np.full((int(rows.sum()) + 1, HALF), self.start, "i4")
-        kinds.ravel()[slot + 1] = self.kind[ids]  # an input stands one place before its target
-        kinds[first, 0] = self.start
-        own = kinds[:-1]
-        before = np.roll(own, 1, axis=0)
-        before[first] = self.start
-        x = np.hstack([before, own])
-        sums = np.zeros(len(slot), "f8")
-        order = np.searchsorted(slot, np.arange(0, len(x) + BATCH, BATCH) * HALF)
-        for k, at in enumerate(range(0, len(x), BATCH)):
-            chances = self._forward(x[at : at + BATCH])[-1]
-            mine = slice(order[k], order[k + 1])
-            picked = chances[slot[mine] - at * HALF, self.group[ids[mine]]]
-            total = np.log(np.exp(chances, out=chances).sum(1))
-            sums[mine] = picked - total[slot[mine] - at * HALF] + self.inside[ids[mine]]
-        return np.bincount(owner, sums, len(lengths)) / np.log(10)
+        """log10 probability of each of several texts, joined in ``ids``."""
+        kinds, (owner, number) = self.kinds.of[ids], window_places(lengths)
+        sums = np.zeros(len(lengths))
+        for at in range(0, len(owner), BATCH):
+            own = owner[at : at + BATCH]
+            rows = windows(kinds, lengths, own, number[at : at + BATCH])
+            *_, weights, votes = self._attend(rows)
+            chances = np.log10(np.einsum("bsw,bsw->bs", weights, votes))
+            chances[rows[:, CONTEXT:] < 0] = 0
+            sums += np.bincount(own, chances.sum(1), len(lengths))
+        return sums + np.bincount(np.repeat(np.arange(len(lengths)), lengths), self.kinds.inside[ids], len(lengths))
