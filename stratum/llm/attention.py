@@ -30,8 +30,8 @@ STEP, BATCH = 64, 4096
 
 _AT = np.arange(WINDOW - 1)  # places of a window that can be seen; the last one is only scored
 _BACK = np.arange(CONTEXT, WINDOW)[:, None] - _AT
-_SEEN = _BACK > 0
-_CLASS = np.clip(_BACK, 1, DISTANCES) - 1
+_HIDDEN = np.where(_BACK > 0, 0, -80).astype("f4")
+_CLASS = (np.clip(_BACK, 1, DISTANCES) - 1).astype("i4") * KINDS
 
 
 def window_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,30 +88,23 @@ class AttentionModel:
         self.alone = np.zeros(KINDS, "f4")
 
     def _attend(self, rows: np.ndarray, own_pairs: int = 0) -> tuple:
-        """Attention and votes for the scored tokens of windows; the last place is the vote without context.
+        """For the scored tokens of windows: unscaled weights and votes of the tokens before, then of no context.
 
         ``own_pairs`` is 1 for training text: then each pair is taken out of the counts it is part of.
         """
-        x, goals = rows[:, :-1], rows[:, CONTEXT:]
-        there = (x >= 0)[:, None, :] & _SEEN
-        x = np.maximum(x, 0)
+        x, goal = np.maximum(rows[:, :-1], 0), np.maximum(rows[:, CONTEXT:], 0)
         last = x[:, CONTEXT - 1 :]
-        weights = np.empty((len(rows), STRIDE, WINDOW), "f4")
-        np.matmul(self.query[last], self.key[x].transpose(0, 2, 1), out=weights[..., :-1])
-        weights[..., :-1] += self.near[np.maximum(_BACK, 1) - 1]
-        weights[..., :-1][~there] = -80
-        weights[..., -1] = self.alone[last]
+        weights = self.query.take(last, 0) @ self.key.take(x, 0).transpose(0, 2, 1)
+        weights += self.near[np.maximum(_BACK, 1) - 1] + _HIDDEN
+        edge = np.flatnonzero(rows[:, 0] < 0)  # windows that begin before their text
+        weights[edge] += np.where(rows[edge, None, :-1] < 0, np.float32(-80), np.float32(0))
         np.exp(weights, out=weights)
-        weights /= weights.sum(2, keepdims=True)
-        votes = np.empty_like(weights)
-        goal = np.maximum(goals, 0)
-        place = (_CLASS * KINDS + x[:, None, :]) * KINDS + goal[..., None]
-        votes[..., :-1] = self.votes.ravel()[place]
-        votes[..., -1] = self.kinds.share[goal]
+        place = (_CLASS + x[:, None, :]) * np.int32(KINDS) + goal[..., None]
+        votes = self.votes.take(place)
         if own_pairs:
-            seen = self.seen.ravel()[place // KINDS]
-            votes[..., :-1] = np.maximum(votes[..., :-1] * seen - own_pairs, 0) / np.maximum(seen - own_pairs, 1)
-        return x, last, goals, weights, votes
+            seen = self.seen.take(place // KINDS)
+            votes = np.maximum(votes * seen - own_pairs, 0) / np.maximum(seen - own_pairs, 1)
+        return x, last, weights, votes, np.exp(self.alone[last]), self.kinds.share[goal]
 
     def learn(self, rows: np.ndarray, turn: int) -> None:
         """One pass over windows of training text: Adam on the cross entropy of the scored tokens."""
@@ -129,12 +122,13 @@ class AttentionModel:
                 np.clip(table, -bound, bound, out=table)
 
     def _slopes(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        x, last, goals, weights, votes = self._attend(rows, own_pairs=1)
-        right = weights * votes
-        slope = weights - right / np.maximum(right.sum(2, keepdims=True), 1e-30)
-        slope[goals < 0] = 0  # after the end of a text there is nothing to predict
-        slope /= max(1, int((goals >= 0).sum()))
-        seen = slope[..., :-1]
+        x, last, weights, votes, alone, share = self._attend(rows, own_pairs=1)
+        total, right = weights.sum(2) + alone, (weights * votes).sum(2) + alone * share
+        # After the end of a text there is nothing to predict.
+        there = (rows[:, CONTEXT:] >= 0) / np.float32(max(1, int((rows[:, CONTEXT:] >= 0).sum())))
+        by_total, by_right = there / total, there / np.maximum(right, 1e-30)
+        seen = weights * (by_total[..., None] - votes * by_right[..., None])
+        alone *= by_total - share * by_right
 
         def by_kind(kinds: np.ndarray, slopes: np.ndarray) -> np.ndarray:
             table = np.zeros((KINDS, slopes.shape[-1]), "f4")
@@ -145,7 +139,7 @@ class AttentionModel:
             "query": by_kind(last, seen @ self.key[x]),
             "key": by_kind(x, seen.transpose(0, 2, 1) @ self.query[last]),
             "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), seen.sum(0).ravel(), WINDOW - 1).astype("f4"),
-            "alone": np.bincount(last.ravel(), slope[..., -1].ravel(), KINDS).astype("f4"),
+            "alone": np.bincount(last.ravel(), alone.ravel(), KINDS).astype("f4"),
         }
 
     def log10(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -155,8 +149,9 @@ class AttentionModel:
         for at in range(0, len(owner), BATCH):
             own = owner[at : at + BATCH]
             rows = windows(kinds, lengths, own, number[at : at + BATCH])
-            *_, weights, votes = self._attend(rows)
-            chances = np.log10(np.einsum("bsw,bsw->bs", weights, votes))
+            _, _, weights, votes, alone, share = self._attend(rows)
+            right = np.einsum("bsw,bsw->bs", weights, votes) + alone * share
+            chances = np.log10(right / (weights.sum(2) + alone))
             chances[rows[:, CONTEXT:] < 0] = 0
             sums += np.bincount(own, chances.sum(1), len(lengths))
         return sums + np.bincount(np.repeat(np.arange(len(lengths)), lengths), self.kinds.inside[ids], len(lengths))
