@@ -26,7 +26,7 @@ DISTANCES = 4
 #: Tables that are trained, and the bounds that keep every exponential within single precision.
 TRAINED = {"query": 4, "key": 4, "near": 10, "alone": 10}
 #: Windows trained on and scored at once.
-STEP, BATCH = 64, 4096
+STEP, BATCH = 32, 4096
 
 _AT = np.arange(WINDOW - 1)  # places of a window that can be seen; the last one is only scored
 _BACK = np.arange(CONTEXT, WINDOW)[:, None] - _AT
@@ -51,13 +51,13 @@ def windows(kinds: np.ndarray, lengths: np.ndarray, owner: np.ndarray, number: n
 
 def pair_counts(kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How often a token of one kind (row) is followed by another (column), for each class of distance."""
-    sums = np.zeros((DISTANCES, KINDS * KINDS), "i8")
     owner, first = np.repeat(np.arange(len(lengths), dtype="i4"), lengths), kinds.astype("i4") * KINDS
+    pairs = [[] for _ in range(DISTANCES)]
     for back in range(1, WINDOW):
         same = owner[back:] == owner[:-back]
-        pairs = (first[:-back] + kinds[back:])[same]
-        sums[min(back, DISTANCES) - 1] += np.bincount(pairs, minlength=KINDS * KINDS)
-    return sums.reshape(DISTANCES, KINDS, KINDS)
+        pairs[min(back, DISTANCES) - 1].append((first[:-back] + kinds[back:])[same])
+    sums = [np.bincount(np.concatenate(p), minlength=KINDS * KINDS) for p in pairs]
+    return np.reshape(sums, (DISTANCES, KINDS, KINDS))
 
 
 class Kinds:
