@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from stratum.llm.batches import map_texts
 from stratum.llm.store import stored
 
-#: Bytes of a trigger, and starts of strings examined at once (which bounds memory for long texts).
-TRIGGER = 44
+#: Bytes of a trigger (shorter ones make longer phrases, so fewer rows), and starts of strings examined at once (which bounds memory for long texts).
+TRIGGER = 32
 BLOCK = 1 << 19
 #: A span of starts is one number: its first place times this, plus one less than its length.
 SPAN = 128
