@@ -29,8 +29,8 @@ BYTE_LETTERS = {
 }
 
 
-#: Marks that end words.
-MARKS = {*",.;:!?"}
+#: Marks that end words. An apostrophe is none of them: it may belong to the letters around it.
+MARKS = ",.;:!?#$%&*"
 
 
 class WordStore(dict):
@@ -84,17 +84,23 @@ class TextEncoder:
 
     def _word(self, word: str, space: str) -> bytes:
         """Ids of a word with or without a space before it."""
-        if word[-1:] in MARKS and word[:-1].lower().isalpha():  # two pieces for any split pattern in use
-            return (self.words if space else self.starts)[word[:-1]] + self.marks[word[-1]]
+        if word.isascii() and word.isalpha():  # one piece of letters goes straight to the model
+            return self._piece(space, word.lower() if self.folds_case else word)
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.lower().isalpha():  # letters and marks part for any split pattern in use
+            return (self.words if space else self.starts)[letters] + self.marks[word[len(letters) :]]
         if word[:1] == "\n":  # a line break instead of the space is a piece of its own
             return self.line + self.starts[word[1:]]
         if word.isalpha() and is_normalized("NFC", word) and "\u03a3" not in word:
             plain = word.lower() if self.folds_case else word
-            if plain.isalpha():  # one piece of letters goes straight to the model
-                piece = plain.encode().decode("latin-1").translate(BYTE_LETTERS)
-                return array("I", [t.id for t in self.model.tokenize(self.mark * bool(space) + piece)]).tobytes()
+            if plain.isalpha():
+                return self._piece(space, plain.encode().decode("latin-1").translate(BYTE_LETTERS))
         return self._encode(space + word)
 
+    def _piece(self, space: str, letters: str) -> bytes:
+        """Ids of letters that no split pattern parts, written as the vocabulary writes them."""
+        return array("I", [t.id for t in self.model.tokenize(self.mark + letters if space else letters)]).tobytes()
+
     def __call__(self, text: str | None) -> bytes:
         if not text:
             return b""

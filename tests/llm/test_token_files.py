@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from stratum.llm import token_files
 from stratum.llm.token_files import DirectCodes, read_token_files, token_at, write_token_files
+from stratum.llm.tokenize import TextEncoder
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -50,3 +51,11 @@ def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, VOCABULARY, str(tmp_path / "none"))
     assert read_token_files(spark.read.parquet(str(tmp_path / "none"))).count() == 0
+
+
+def test_marks_after_a_word_are_encoded_apart():
+    """So a word is encoded once, whatever marks follow it; the ids stay those of the library."""
+    encode, library = TextEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    for text in ("go river,&&& on", "go river$$$ on", "go river... on", "go river.\n on", "été river#*% don't. it's, x'."):
+        assert encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+    assert "river" in encode.words and {",&&&", "$$$", "..."} <= set(encode.marks)
