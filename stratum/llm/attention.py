@@ -15,6 +15,8 @@ window, where it sees at least CONTEXT tokens before it. A mask hides the tokens
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 #: Tokens that are seen before the scored ones of a window, and how many are scored.
@@ -24,13 +26,15 @@ KINDS, WIDTH = 1024, 8
 #: Distances with a distribution of their own; all longer ones share the last.
 DISTANCES = 4
 #: Tables that are trained, and the bounds that keep every exponential within single precision.
-TRAINED = {"query": 4, "key": 4, "near": 10, "alone": 10}
-#: Windows trained on and scored at once.
-STEP, BATCH = 32, 4096
+TRAINED = {"query": 3, "key": 3, "near": 10, "alone": 10}
+#: Windows scored at once, and the fewest and most in a step of training, whose steps grow as it goes on.
+BATCH, STEP = 8192, 1024
+#: Training is cut into rounds. Each takes other windows, and all rounds together take every window once.
+ROUNDS = 2
 
 _AT = np.arange(WINDOW - 1)  # places of a window that can be seen; the last one is only scored
 _BACK = np.arange(CONTEXT, WINDOW)[:, None] - _AT
-_HIDDEN = np.where(_BACK > 0, 0, -80).astype("f4")
+_SEEN = _BACK > 0
 _CLASS = (np.clip(_BACK, 1, DISTANCES) - 1).astype("i4") * KINDS
 
 
@@ -87,69 +91,71 @@ class AttentionModel:
         self.near = (2.5 - 2 * np.log(np.arange(1, WINDOW, dtype="f4"))).astype("f4")
         self.alone = np.zeros(KINDS, "f4")
 
-    def _attend(self, rows: np.ndarray, own_pairs: int = 0) -> tuple:
+    @cached_property
+    def _others(self) -> np.ndarray:
+        """The votes on training text: each pair is taken out of the counts it is part of."""
+        seen = self.seen[..., None]
+        return np.maximum(self.votes * seen - 1, 0) / np.maximum(seen - 1, 1)
+
+    def _attend(self, rows: np.ndarray, own_pairs: int = 0, strength: np.ndarray | None = None) -> tuple:
         """For the scored tokens of windows: unscaled weights and votes of the tokens before, then of no context.
 
-        ``own_pairs`` is 1 for training text: then each pair is taken out of the counts it is part of.
+        ``own_pairs`` is 1 for training text. ``strength`` is the table of what all pairs of last and earlier token
+        weigh, if it is known. First come the places of the pairs in that table.
         """
-        x, goal = np.maximum(rows[:, :-1], 0), np.maximum(rows[:, CONTEXT:], 0)
+        x, goal = np.maximum(rows[:, :-1], 0).astype("i4"), np.maximum(rows[:, CONTEXT:], 0)
         last = x[:, CONTEXT - 1 :]
-        weights = self.query.take(last, 0) @ self.key.take(x, 0).transpose(0, 2, 1)
-        weights += self.near[np.maximum(_BACK, 1) - 1] + _HIDDEN
+        pairs = last[..., None] * np.int32(KINDS) + x[:, None, :]
+        weights = np.exp((self.query @ self.key.T).take(pairs)) if strength is None else strength.take(pairs)
+        weights *= np.exp(self.near)[np.maximum(_BACK, 1) - 1] * _SEEN
         edge = np.flatnonzero(rows[:, 0] < 0)  # windows that begin before their text
-        weights[edge] += np.where(rows[edge, None, :-1] < 0, np.float32(-80), np.float32(0))
-        np.exp(weights, out=weights)
+        weights[edge] *= rows[edge, None, :-1] >= 0
         place = (_CLASS + x[:, None, :]) * np.int32(KINDS) + goal[..., None]
-        votes = self.votes.take(place)
-        if own_pairs:
-            seen = self.seen.take(place // KINDS)
-            votes = np.maximum(votes * seen - own_pairs, 0) / np.maximum(seen - own_pairs, 1)
-        return x, last, weights, votes, np.exp(self.alone[last]), self.kinds.share[goal]
+        votes = (self._others if own_pairs else self.votes).take(place)
+        return pairs, last, weights, votes, np.exp(self.alone)[last], self.kinds.share[goal]
 
     def learn(self, rows: np.ndarray, turn: int) -> None:
-        """One pass over windows of training text: Adam on the cross entropy of the scored tokens."""
+        """One round of training on windows of text: Adam on the cross entropy of the scored tokens."""
         speed = {n: [np.zeros_like(getattr(self, n)) for _ in range(2)] for n in TRAINED}
-        order = np.random.default_rng(turn).permutation(len(rows))
-        for step, at in enumerate(range(0, len(rows), STEP), 1):
-            slopes = self._slopes(rows[order[at : at + STEP]])
+        order, step, at = np.random.default_rng(0).permutation(len(rows))[turn::ROUNDS], 0, 0
+        while at < len(order):
+            size = min(max(STEP, at // 2), BATCH)
+            slopes = self._slopes(rows[order[at : at + size]])
+            step, at = step + 1, at + size
             for name, bound in TRAINED.items():
                 mean, square = speed[name]
                 mean += 0.1 * (slopes[name] - mean)
                 square += 0.01 * (slopes[name] ** 2 - square)
-                rate = 0.03 / (1 + turn) / (1 - 0.9**step)
-                table = getattr(self, name)
-                table -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
-                np.clip(table, -bound, bound, out=table)
+                rate = 0.1 / (1 + turn) / (1 - 0.9**step)
+                change = rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
+                setattr(self, name, np.clip(getattr(self, name) - change, -bound, bound))
 
     def _slopes(self, rows: np.ndarray) -> dict[str, np.ndarray]:
-        x, last, weights, votes, alone, share = self._attend(rows, own_pairs=1)
-        total, right = weights.sum(2) + alone, (weights * votes).sum(2) + alone * share
+        pairs, last, weights, votes, alone, share = self._attend(rows, own_pairs=1)
+        total, right = weights.sum(2) + alone, np.einsum("bsw,bsw->bs", weights, votes) + alone * share
         # After the end of a text there is nothing to predict.
         there = (rows[:, CONTEXT:] >= 0) / np.float32(max(1, int((rows[:, CONTEXT:] >= 0).sum())))
         by_total, by_right = there / total, there / np.maximum(right, 1e-30)
-        seen = weights * (by_total[..., None] - votes * by_right[..., None])
+        votes *= -by_right[..., None]
+        votes += by_total[..., None]
+        votes *= weights
+        by_pair = np.bincount(pairs.ravel(), votes.ravel(), KINDS * KINDS).reshape(KINDS, KINDS).astype("f4")
         alone *= by_total - share * by_right
-
-        def by_kind(kinds: np.ndarray, slopes: np.ndarray) -> np.ndarray:
-            table = np.zeros((KINDS, slopes.shape[-1]), "f4")
-            np.add.at(table, kinds.ravel(), slopes.reshape(-1, slopes.shape[-1]))
-            return table
-
         return {
-            "query": by_kind(last, seen @ self.key[x]),
-            "key": by_kind(x, seen.transpose(0, 2, 1) @ self.query[last]),
-            "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), seen.sum(0).ravel(), WINDOW - 1).astype("f4"),
+            "query": by_pair @ self.key,
+            "key": by_pair.T @ self.query,
+            "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), votes.sum(0).ravel(), WINDOW - 1).astype("f4"),
             "alone": np.bincount(last.ravel(), alone.ravel(), KINDS).astype("f4"),
         }
 
     def log10(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each of several texts, joined in ``ids``."""
         kinds, (owner, number) = self.kinds.of[ids], window_places(lengths)
-        sums = np.zeros(len(lengths))
+        sums, strength = np.zeros(len(lengths)), np.exp(self.query @ self.key.T)
         for at in range(0, len(owner), BATCH):
             own = owner[at : at + BATCH]
             rows = windows(kinds, lengths, own, number[at : at + BATCH])
-            _, _, weights, votes, alone, share = self._attend(rows)
+            _, _, weights, votes, alone, share = self._attend(rows, strength=strength)
             right = np.einsum("bsw,bsw->bs", weights, votes) + alone * share
             chances = np.log10(right / (weights.sum(2) + alone))
             chances[rows[:, CONTEXT:] < 0] = 0

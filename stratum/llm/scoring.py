@@ -7,14 +7,15 @@ return to their blocks. So what is shuffled is one entry per word and block, pac
 vocabulary has to fit into one task.
 
 A block also keeps the subword ids of its documents. All pairs of them in training documents are counted,
-and windows drawn from everywhere in these documents teach the attention model how to weigh the pairs.
+and all windows of these documents teach the attention model how to weigh the pairs. Every block trains
+tables of its own, whose mean the next round of training starts from.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from copy import deepcopy
+from collections.abc import Callable, Iterable, Iterator
+from copy import copy
 from itertools import count
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 from xxhash import xxh64_intdigest
 
-from stratum.llm.attention import DISTANCES, KINDS, TRAINED, WINDOW, AttentionModel, Kinds, pair_counts, window_places, windows
+from stratum.llm.attention import DISTANCES, KINDS, ROUNDS, TRAINED, AttentionModel, Kinds, pair_counts, window_places, windows
 from stratum.llm.store import stored
 from stratum.llm.tokenize import encoder
 
@@ -34,16 +35,13 @@ from stratum.llm.tokenize import encoder
 BLOCK_SIZE = 6_000_000
 #: Entries of word lists in a shard, about.
 SHARD_WORDS = 1 << 21
-#: The attention learns from one in so many windows of the training documents, in this many passes. What one
-#: task trains on is a share of about so many windows; the tables of all shares are averaged after each pass.
-ONE_IN, PASSES, SHARE = 64, 2, 50_000
 #: Parts of 1 in which trained tables are summed: whole numbers have the same sum in any order.
-FINE = 1 << 32
+FINE = 1 << 20
 #: Subwords handled at once, and words whose subwords a worker remembers.
 SLICE = 500_000
 WORDS_KEPT = 400_000
-#: Rows of the table of pair counts that are summed together, first over groups of so many tasks.
-PAIR_ROWS, TASKS = 64, 32
+#: Entries of a table that are summed together, first over groups of so many tasks.
+PART, TASKS = 64 * KINDS, 32
 
 
 def words(text: str | None) -> list[bytes]:
@@ -143,8 +141,8 @@ def _texts(batch: pa.RecordBatch, training: bool = False) -> Iterator[tuple[np.n
             at = to
 
 
-def _kinds(blocks: DataFrame, vocabulary: int) -> tuple[Kinds, int]:
-    """Kinds by how often the training documents of all blocks use each subword, and the sum of all."""
+def _kinds(blocks: DataFrame, vocabulary: int) -> Kinds:
+    """Kinds by how often the training documents of all blocks use each subword."""
 
     def counted(batches):
         sums = np.zeros(vocabulary, "i8")
@@ -157,81 +155,78 @@ def _kinds(blocks: DataFrame, vocabulary: int) -> tuple[Kinds, int]:
     counts = np.zeros(vocabulary)
     for r in found.groupBy("id").agg(F.sum("n").alias("n")).collect():  # a row per subword at most
         counts[r.id] = r.n
-    return Kinds(counts), int(counts.sum())
+    return Kinds(counts)
 
 
-def _pairs(blocks: DataFrame, kinds: Kinds) -> np.ndarray:
-    """``pair_counts`` over the training documents of all blocks."""
-    shared, size = blocks.sparkSession.sparkContext.broadcast(kinds), PAIR_ROWS * KINDS
+def _packed(group: int, sums: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Parts of a table of whole numbers, a row each, without their zeros."""
+    for part, own in sums:
+        at = own.nonzero()[0]
+        row = {"grp": [group], "part": [part], "at": [at.astype("i4").tobytes()], "n": [own[at].tobytes()]}
+        yield pa.RecordBatch.from_pydict(row)
 
-    def counted(batches):
-        sums = np.zeros((DISTANCES, KINDS, KINDS), "i8")
-        for batch in batches:
-            for ids, lengths in _texts(batch, training=True):
-                sums += pair_counts(shared.value.of[ids], lengths)
-        yield from packed(TaskContext.get().partitionId() // TASKS, enumerate(sums.reshape(-1, size)))
 
-    def packed(group, sums):
-        for part, own in sums:
-            at = own.nonzero()[0]
-            row = {"grp": [group], "part": [part], "at": [at.astype("i4").tobytes()], "n": [own[at].tobytes()]}
-            yield pa.RecordBatch.from_pydict(row)
+def _table_sum(blocks: DataFrame, table: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of the tables of ``size`` whole numbers that ``table`` makes of the blocks of each task."""
+
+    def made(batches):
+        sums = table(batches)
+        yield from _packed(TaskContext.get().partitionId() // TASKS, enumerate(np.split(sums, range(PART, size, PART))))
 
     def summed(batches):
-        sums, groups = defaultdict(lambda: np.zeros(size, "i8")), {}
+        sums, groups = defaultdict(lambda: np.zeros(PART, "i8")), {}
         for batch in batches:
             for group, part, at, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 sums[part][np.frombuffer(at, "i4")] += np.frombuffer(n, "i8")
                 groups[part] = group
         for part, own in sums.items():
-            yield from packed(groups[part], [(part, own)])
+            yield from _packed(groups[part], [(part, own)])
 
     columns = "grp long, part long, at binary, n binary"
-    found = blocks.select("ids", "sizes", "used").mapInArrow(counted, columns)
+    found = blocks.select("ids", "sizes", "used").mapInArrow(made, columns)
     for keys in (["grp", "part"], ["part"]):
         found = found.repartition(*keys).mapInArrow(summed, columns)
-    pairs = np.zeros((DISTANCES * KINDS * KINDS // size, size), "i8")
-    for r in found.toLocalIterator():  # 64 rows
-        pairs[r.part, np.frombuffer(r.at, "i4")] = np.frombuffer(r.n, "i8")
-    return pairs.reshape(DISTANCES, KINDS, KINDS)
+    sums = np.zeros(size, "i8")
+    for r in found.toLocalIterator():  # a row per part
+        sums[r.part * PART + np.frombuffer(r.at, "i4")] = np.frombuffer(r.n, "i8")
+    return sums
 
 
-def _drawn_windows(blocks: DataFrame, kinds: Kinds, shares: int) -> DataFrame:
-    """One in ONE_IN windows of the training documents, dealt to shares; many windows a row."""
+def _pairs(blocks: DataFrame, kinds: Kinds) -> np.ndarray:
+    """``pair_counts`` over the training documents of all blocks."""
     shared = blocks.sparkSession.sparkContext.broadcast(kinds)
 
-    def drawn(batches):
+    def counted(batches):
+        sums = np.zeros((DISTANCES, KINDS, KINDS), "i8")
+        for batch in batches:
+            for ids, lengths in _texts(batch, training=True):
+                sums += pair_counts(shared.value.of[ids], lengths)
+        return sums.ravel()
+
+    return _table_sum(blocks, counted, DISTANCES * KINDS * KINDS).reshape(DISTANCES, KINDS, KINDS)
+
+
+def _train(blocks: DataFrame, model: AttentionModel, turn: int) -> None:
+    """One round: trains the tables of ``model`` on each block and takes their mean, weighted by windows."""
+    shared = blocks.sparkSession.sparkContext.broadcast(model)
+    size = sum(getattr(model, name).size for name in TRAINED)
+
+    def learned(batches):
+        sums, own, kinds = np.zeros(size + 1, "i8"), copy(shared.value), shared.value.kinds.of
         for batch in batches:
-            for block, single in zip(batch.column("block").to_pylist(), range(batch.num_rows), strict=True):
-                for n, (ids, lengths) in enumerate(_texts(batch.slice(single, 1), training=True)):
-                    owner, number = window_places(lengths)
-                    rng = np.random.default_rng((block, n))  # a task that runs again draws the same
-                    keep = np.flatnonzero(rng.random(len(owner)) < 1 / ONE_IN)
-                    found = windows(shared.value.of[ids], lengths, owner[keep], number[keep])
-                    share = rng.integers(0, shares, len(found))
-                    for k in np.unique(share):
-                        yield pa.RecordBatch.from_pydict({"share": [int(k)], "tokens": [found[share == k].tobytes()]})
-
-    columns = blocks.select("block", "ids", "sizes", "used")
-    return stored(columns.mapInArrow(drawn, "share long, tokens binary"), "windows")
-
-
-def _pass(rows: DataFrame, model: AttentionModel, turn: int) -> None:
-    """Trains the tables of ``model`` on every share of the windows and takes their mean."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def learned(share: pa.Table) -> pa.Table:
-        own = deepcopy(shared.value)
-        tokens = b"".join(sorted(share.column("tokens").to_pylist()))  # the same order in any run
-        own.learn(np.frombuffer(tokens, "i2").reshape(-1, WINDOW), turn)
-        values = np.concatenate([getattr(own, name).ravel() for name in TRAINED]).astype("f8")
-        return pa.table({"place": np.arange(len(values), dtype="i4"), "value": np.rint(values * FINE).astype("i8")})
-
-    found = rows.groupBy("share").applyInArrow(learned, "place int, value long")
-    found = found.groupBy("place").agg(F.sum("value").alias("value"), F.count("value").alias("n")).toPandas()
-    if len(found):
-        found = found.sort_values("place")
-        values, at = (found.value / found.n / FINE).to_numpy("f4"), 0
+            for k in range(batch.num_rows):
+                for name in TRAINED:  # every block starts from the same tables
+                    setattr(own, name, getattr(shared.value, name))
+                texts = _texts(batch.slice(k, 1), training=True)
+                rows = np.concatenate([windows(kinds[ids], lengths, *window_places(lengths)) for ids, lengths in texts])
+                own.learn(rows, turn)
+                values = np.concatenate([getattr(own, name).ravel() for name in TRAINED]).astype("f8")
+                sums += np.append(np.rint(values * FINE).astype("i8"), 1) * len(rows)
+        return sums
+
+    *sums, total = _table_sum(blocks, learned, size + 1)
+    if total:
+        values, at = (np.array(sums) / total / FINE).astype("f4"), 0
         for name in TRAINED:
             table = getattr(model, name)
             setattr(model, name, values[at : at + table.size].reshape(table.shape).copy())
@@ -239,12 +234,11 @@ def _pass(rows: DataFrame, model: AttentionModel, turn: int) -> None:
 
 
 def train_attention(blocks: DataFrame, vocabulary: int) -> AttentionModel:
-    """The model with pair counts of all training documents, and attention trained on windows of them."""
-    kinds, total = _kinds(blocks, vocabulary)
+    """The model with pair counts of all training documents, and attention trained on all their windows."""
+    kinds = _kinds(blocks, vocabulary)
     model = AttentionModel(kinds, _pairs(blocks, kinds))
-    rows = _drawn_windows(blocks, kinds, max(1, round(total / (WINDOW / 3) / ONE_IN / SHARE)))
-    for turn in range(PASSES):
-        _pass(rows, model, turn)
+    for turn in range(ROUNDS):
+        _train(blocks, model, turn)
     return model
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm import scoring
-from stratum.llm.attention import CONTEXT, KINDS, STRIDE, TRAINED, WINDOW, AttentionModel, Kinds, pair_counts, window_places, windows
+from stratum.llm.attention import CONTEXT, KINDS, ROUNDS, STRIDE, TRAINED, WINDOW, AttentionModel, Kinds, pair_counts, window_places, windows
 from stratum.llm.language import held_out
 from stratum.llm.scoring import score
 
@@ -94,8 +94,20 @@ def test_slopes_of_training():
         table[at] += 0.02
 
 
-def test_training_on_spark_equals_one_process(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "ONE_IN", 1)
+def test_every_window_is_learned_once(monkeypatch):
+    ids, lengths, seen = _sample(9000, 6), np.array([4000, 2, 4998]), []
+    slopes = AttentionModel._slopes
+
+    def noted(model, rows):
+        seen.extend(map(tuple, rows.tolist()))
+        return slopes(model, rows)
+
+    monkeypatch.setattr(AttentionModel, "_slopes", noted)
+    model = _trained(ids, lengths, 50, ROUNDS)
+    assert sorted(seen) == sorted(map(tuple, windows(model.kinds.of[ids], lengths, *window_places(lengths)).tolist()))
+
+
+def test_training_on_spark_equals_one_process(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").selectExpr("doc_id", "left(text, 2000) AS text", "doc_id % 3 > 0 AS training")
     blocks = scoring.blocks_of(docs.coalesce(1), VOCABULARY, 50256).checkpoint()
     row = blocks.first()
