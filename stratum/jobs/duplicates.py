@@ -34,10 +34,9 @@ def master_records(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keys = listings.select("id", similar.word_key(COMPARED).alias("key"))
     sets = similar.word_sets(keys).checkpoint()
-    links = similar.similar_sets(sets).select("a", "b").unionByName(sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")))
-    groups = linked_components(links).withColumnsRenamed({"node": "set_id", "component": "master_id"})
-    owners = keys.join(sets, "key", "left").join(groups, "set_id", "left")
-    owners = owners.select("id", F.coalesce("master_id", "id").alias("master_id"))
+    groups = linked_components(similar.similar_links(sets)).withColumnsRenamed({"node": "set_id", "component": "master_id"})
+    owners = keys.join(sets.select("key", "set_id"), "key", "left").join(groups, "set_id", "left")
+    owners = owners.select("id", F.coalesce("master_id", "set_id", "id").alias("master_id"))
     newest = F.struct("changed_at", "change_id")
     others = [f for f in RAW_FIELDS if f != "id" and f not in FILLED]
     filled = [F.max_by(f, F.when(F.col(f) != "", newest)).alias(f) for f in FILLED]

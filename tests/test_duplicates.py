@@ -49,6 +49,51 @@ def test_all_pairs_among_common_words(spark):
     assert similar.similar_rows(keys.limit(0)).count() == 0
 
 
+def _components(nodes, pairs):
+    """The smallest node that each node reaches over the pairs."""
+    top = {n: n for n in nodes}
+
+    def find(n):
+        while top[n] != n:
+            n = top[n]
+        return n
+
+    for a, b in pairs:
+        a, b = sorted((find(a), find(b)))
+        top[b] = a
+    return {n: find(n) for n in nodes}
+
+
+def test_pairs_and_links_of_any_size(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{k}" for k in range(40)]
+    rows = []
+    for size in range(1, 31):
+        for _ in range(4):
+            base = rng.sample(vocabulary, size)
+            for _ in range(5):  # the same words with some left out, and others added
+                kept = [w for w in base if rng.random() > 0.12] + rng.sample(vocabulary, rng.randint(0, 2 + size // 10))
+                rows.append((f"{len(rows):04d}", " ".join(kept)))
+    keys = spark.createDataFrame(rows, "id string, name string").select("id", similar.word_key(["name"]).alias("key"))
+    sets = similar.word_sets(keys).checkpoint()
+    wanted = _pairs({r.set_id: set(r.key.split(" ")) for r in sets.collect()})
+    sizes = {r.set_id: r.size for r in sets.collect()}
+    assert {min(sizes[i] for i in pair) > similar.SHORT for pair in wanted} == {True, False}
+    found = [(tuple(sorted((r.a, r.b))), r.similarity) for r in similar.similar_sets(sets).collect()]
+    assert len(found) == len(wanted) and dict(found) == wanted
+    links = {tuple(sorted((r.a, r.b))) for r in similar.similar_links(sets).collect()}
+    assert links <= set(wanted)
+    assert _components(sizes, links) == _components(sizes, wanted)
+
+
+def test_many_near_copies_need_few_links(spark):
+    rows = [(f"{n:04d}", f"old mill brewing company {n} main st alder") for n in range(600)]
+    keys = spark.createDataFrame(rows, "id string, name string").select("id", similar.word_key(["name"]).alias("key"))
+    links = similar.similar_links(similar.word_sets(keys).checkpoint()).collect()
+    assert len(links) == 599  # not one for each of the 179,700 pairs
+    assert set(_components([i for i, _ in rows], [(r.a, r.b) for r in links]).values()) == {"0000"}
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_master_records(spark, name):
     rows = current_listings(inputs.listing_changes(spark, data_dir(name))).collect()
