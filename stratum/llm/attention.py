@@ -18,6 +18,7 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 #: Tokens that are seen before the scored ones of a window, and how many are scored.
 CONTEXT, STRIDE = 8, 4
@@ -33,9 +34,9 @@ BATCH, STEP = 8192, 1024
 ROUNDS = 2
 
 _AT = np.arange(WINDOW - 1)  # places of a window that can be seen; the last one is only scored
-_BACK = np.arange(CONTEXT, WINDOW)[:, None] - _AT
+_BACK = np.arange(CONTEXT, WINDOW) - _AT[:, None]
 _SEEN = _BACK > 0
-_CLASS = (np.clip(_BACK, 1, DISTANCES) - 1).astype("i4") * KINDS
+_CLASS = (np.clip(_BACK, 1, DISTANCES) - 1) * KINDS
 
 
 def window_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,21 +48,23 @@ def window_places(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def windows(kinds: np.ndarray, lengths: np.ndarray, owner: np.ndarray, number: np.ndarray) -> np.ndarray:
     """Kinds of the tokens of some windows of texts joined in ``kinds``, -1 before and after a text."""
-    at = number[:, None] * STRIDE + np.arange(-CONTEXT, STRIDE)
-    inside = (at >= 0) & (at < lengths[owner][:, None])
-    first = (np.cumsum(lengths) - lengths)[owner][:, None]
-    return np.where(inside, kinds[np.where(inside, first + at, 0)], -1).astype("i2")
+    room = CONTEXT - (-lengths // STRIDE) * STRIDE
+    first = np.cumsum(room) - room
+    spaced = np.full(room.sum() + WINDOW, -1, "i2")
+    spaced[np.repeat(first + CONTEXT - np.cumsum(lengths) + lengths, lengths) + np.arange(len(kinds))] = kinds
+    return sliding_window_view(spaced, WINDOW)[first[owner] + number * STRIDE]
 
 
 def pair_counts(kinds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How often a token of one kind (row) is followed by another (column), for each class of distance."""
-    owner, first = np.repeat(np.arange(len(lengths), dtype="i4"), lengths), kinds.astype("i4") * KINDS
-    pairs = [[] for _ in range(DISTANCES)]
+    owner, first = np.repeat(np.arange(len(lengths), dtype="i4"), lengths), kinds.astype("i8") * KINDS
+    sums = np.zeros((DISTANCES, KINDS * KINDS), "i8")
     for back in range(1, WINDOW):
-        same = owner[back:] == owner[:-back]
-        pairs[min(back, DISTANCES) - 1].append((first[:-back] + kinds[back:])[same])
-    sums = [np.bincount(np.concatenate(p), minlength=KINDS * KINDS) for p in pairs]
-    return np.reshape(sums, (DISTANCES, KINDS, KINDS))
+        pairs, own = first[:-back] + kinds[back:], sums[min(back, DISTANCES) - 1]
+        np.add.at(own, pairs, 1)
+        # Most pairs lie within one text, so it is cheaper to take the others out again.
+        np.subtract.at(own, pairs[owner[back:] != owner[:-back]], 1)
+    return sums.reshape(DISTANCES, KINDS, KINDS)
 
 
 class Kinds:
@@ -97,22 +100,31 @@ class AttentionModel:
         seen = self.seen[..., None]
         return np.maximum(self.votes * seen - 1, 0) / np.maximum(seen - 1, 1)
 
+    def _strength(self) -> np.ndarray:
+        """What every pair of last and earlier token weighs, before their distance counts."""
+        found = self.query @ np.ascontiguousarray(self.key.T)
+        return np.exp(found, out=found)
+
     def _attend(self, rows: np.ndarray, own_pairs: int = 0, strength: np.ndarray | None = None) -> tuple:
         """For the scored tokens of windows: unscaled weights and votes of the tokens before, then of no context.
 
         ``own_pairs`` is 1 for training text. ``strength`` is the table of what all pairs of last and earlier token
-        weigh, if it is known. First come the places of the pairs in that table.
+        weigh, if it is known. First come the places of the pairs in that table. In memory the windows are the
+        last axis, which keeps numpy's inner loops long.
         """
-        x, goal = np.maximum(rows[:, :-1], 0).astype("i4"), np.maximum(rows[:, CONTEXT:], 0)
-        last = x[:, CONTEXT - 1 :]
-        pairs = last[..., None] * np.int32(KINDS) + x[:, None, :]
-        weights = np.exp((self.query @ self.key.T).take(pairs)) if strength is None else strength.take(pairs)
-        weights *= np.exp(self.near)[np.maximum(_BACK, 1) - 1] * _SEEN
+        kinds = np.maximum(rows.T, 0).astype("i8", order="C")
+        x, goal, last = kinds[:-1, None], kinds[CONTEXT:], kinds[CONTEXT - 1 : -1]
+        pairs = last * KINDS + x
+        pairs[~_SEEN] = 0
+        weights = (self._strength() if strength is None else strength).take(pairs)
+        weights *= (np.exp(self.near)[np.maximum(_BACK, 1) - 1] * _SEEN)[..., None]
         edge = np.flatnonzero(rows[:, 0] < 0)  # windows that begin before their text
-        weights[edge] *= rows[edge, None, :-1] >= 0
-        place = (_CLASS + x[:, None, :]) * np.int32(KINDS) + goal[..., None]
+        weights[..., edge] *= (rows[edge, :-1] >= 0).T[:, None]
+        place = (_CLASS[..., None] + x) * KINDS
+        place += goal
+        place[~_SEEN] = 0
         votes = (self._others if own_pairs else self.votes).take(place)
-        return pairs, last, weights, votes, np.exp(self.alone)[last], self.kinds.share[goal]
+        return tuple(a.T for a in (pairs, last, weights, votes, np.exp(self.alone)[last], self.kinds.share[goal]))
 
     def learn(self, rows: np.ndarray, turn: int) -> None:
         """One round of training on windows of text: Adam on the cross entropy of the scored tokens."""
@@ -134,27 +146,29 @@ class AttentionModel:
         pairs, last, weights, votes, alone, share = self._attend(rows, own_pairs=1)
         total, right = weights.sum(2) + alone, np.einsum("bsw,bsw->bs", weights, votes) + alone * share
         # After the end of a text there is nothing to predict.
-        there = (rows[:, CONTEXT:] >= 0) / np.float32(max(1, int((rows[:, CONTEXT:] >= 0).sum())))
+        there = np.asfortranarray(rows[:, CONTEXT:] >= 0)
+        there = there / np.float32(max(1, np.count_nonzero(there)))
         by_total, by_right = there / total, there / np.maximum(right, 1e-30)
         votes *= -by_right[..., None]
         votes += by_total[..., None]
         votes *= weights
-        by_pair = np.bincount(pairs.ravel(), votes.ravel(), KINDS * KINDS).reshape(KINDS, KINDS).astype("f4")
+        by_pair = np.zeros((KINDS, KINDS), "f4")
+        # The view gives both arrays one dtype object, which those of an unpickled model lack: numpy adds faster then.
+        np.add.at(by_pair.ravel(), pairs.T.ravel(), votes.T.ravel().view(by_pair.dtype))
         alone *= by_total - share * by_right
         return {
             "query": by_pair @ self.key,
             "key": by_pair.T @ self.query,
-            "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), votes.sum(0).ravel(), WINDOW - 1).astype("f4"),
-            "alone": np.bincount(last.ravel(), alone.ravel(), KINDS).astype("f4"),
+            "near": np.bincount((np.maximum(_BACK, 1) - 1).ravel(), votes.sum(0).T.ravel(), WINDOW - 1).astype("f4"),
+            "alone": np.bincount(last.T.ravel(), alone.T.ravel(), KINDS).astype("f4"),
         }
 
     def log10(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 probability of each of several texts, joined in ``ids``."""
         kinds, (owner, number) = self.kinds.of[ids], window_places(lengths)
-        sums, strength = np.zeros(len(lengths)), np.exp(self.query @ self.key.T)
+        sums, strength, every = np.zeros(len(lengths)), self._strength(), windows(kinds, lengths, owner, number)
         for at in range(0, len(owner), BATCH):
-            own = owner[at : at + BATCH]
-            rows = windows(kinds, lengths, own, number[at : at + BATCH])
+            own, rows = owner[at : at + BATCH], every[at : at + BATCH]
             _, _, weights, votes, alone, share = self._attend(rows, strength=strength)
             right = np.einsum("bsw,bsw->bs", weights, votes) + alone * share
             chances = np.log10(right / (weights.sum(2) + alone))

@@ -20,6 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,24 @@ SHARD_WORDS = 1 << 21
 FINE = 1 << 20
 #: Subwords handled at once, and words whose subwords a worker remembers.
 SLICE = 500_000
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 #: Entries of a table that are summed together, first over groups of so many tasks.
 PART, TASKS = 64 * KINDS, 32
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A to Z in lower case."""
-    return text.encode("utf-8", "surrogatepass").lower().split() if text else []
+def listed_words(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Different words of some texts, between ASCII white space and with A to Z in lower case.
+
+    Then the number of each word of all texts in that list, from 1 on, with a 0 at the end of each text, and
+    how many numbers each text has.
+    """
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+    found, owner = split.flatten(), pc.list_parent_indices(split)
+    there = pc.not_equal(found, "")  # white space at the edge of a text gives an empty word
+    found, owner = found.filter(there).dictionary_encode(), owner.filter(there)
+    counts = np.bincount(owner.to_numpy(zero_copy_only=False), minlength=len(texts)).astype("i4")
+    numbers = np.insert(found.indices.to_numpy(zero_copy_only=False) + 1, np.cumsum(counts), 0)
+    return found.dictionary.cast(pa.large_binary()).to_pylist(), numbers, counts + 1
 
 
 def _subwords(tokenizer: str, listed: list[bytes]) -> list[bytes]:
@@ -69,14 +80,13 @@ def blocks_of(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     )
     schema = to_arrow_schema(_parse_datatype_string(columns))
 
-    def row(number: int, keys: list, used: list[bool], places: list[np.ndarray], listed: dict) -> pa.RecordBatch:
-        lengths, listed = np.array([*map(len, places)], "i4"), list(listed)[1:]
+    def row(number: int, keys: list, used: list[bool], texts: list[str]) -> pa.RecordBatch:
+        listed, flat, lengths = listed_words(texts)
         packed = [end_id.to_bytes(4, "little"), *_subwords(tokenizer, listed)]
         names = np.array([0, *map(xxh64_intdigest, listed)], "u8")
         order = np.argsort(names, kind="stable")
         rank = np.empty(len(order), "i4")
         rank[order] = np.arange(len(order))
-        flat = np.concatenate(places)
         size = np.array([*map(len, packed)], "i4") // 4
         own = size[flat]
         upto = np.cumsum(own, dtype="i4")
@@ -101,23 +111,18 @@ def blocks_of(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, made = TaskContext.get().partitionId(), count()
 
-        def fresh() -> tuple:
-            # Every new word gets the next number, whatever its length; 0 is the end of a text.
-            return [], [], [], defaultdict(count(1).__next__, {b"": 0}), 0
-
-        keys, used, places, listed, size = fresh()
+        keys, used, texts, size = [], [], [], 0
         for batch in batches:
             for key, text, flag in zip(*batch.columns, strict=True):
-                text = text.as_py()
                 keys.append(key.as_py())
                 used.append(flag.as_py())
-                places.append(np.array([*map(listed.__getitem__, words(text)), 0], "i4"))
-                size += len(text or "")
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
                 if size >= BLOCK_SIZE:
-                    yield row(part << 32 | next(made), keys, used, places, listed)
-                    keys, used, places, listed, size = fresh()
+                    yield row(part << 32 | next(made), keys, used, texts)
+                    keys, used, texts, size = [], [], [], 0
         if keys:
-            yield row(part << 32 | next(made), keys, used, places, listed)
+            yield row(part << 32 | next(made), keys, used, texts)
 
     return docs.select("doc_id", "text", "training").mapInArrow(numbered, columns)
 

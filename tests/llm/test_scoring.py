@@ -107,6 +107,14 @@ def test_every_window_is_learned_once(monkeypatch):
     assert sorted(seen) == sorted(map(tuple, windows(model.kinds.of[ids], lengths, *window_places(lengths)).tolist()))
 
 
+def test_windows_lie_side_by_side_in_memory():
+    """The work on a batch takes one window after the other, so its cost does not rise with short inner loops."""
+    ids, lengths = _sample(3000, 7), np.array([1000, 2, 1998])
+    model = _trained(ids, lengths, 50, 0)
+    rows = windows(model.kinds.of[ids], lengths, *window_places(lengths))
+    assert all(a.strides[0] == a.itemsize for a in model._attend(rows, own_pairs=1))
+
+
 def test_training_on_spark_equals_one_process(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").selectExpr("doc_id", "left(text, 2000) AS text", "doc_id % 3 > 0 AS training")
     blocks = scoring.blocks_of(docs.coalesce(1), VOCABULARY, 50256).checkpoint()
