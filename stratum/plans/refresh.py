@@ -16,8 +16,11 @@ after the other, and keeps a record of each, so it can stop after any of them.
 from __future__ import annotations
 
 import json
+from contextlib import closing
+from functools import cached_property
+from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +65,40 @@ def _failed(rows: list[dict]) -> str | None:
     return next((r["stage"] for r in rows if r["severity"] == quality.ERROR and not r["passed"]), None)
 
 
+class Fetched:
+    """What was fetched from the source for some runs.
+
+    The input tables are read when this is first asked for, once for all the runs and not once for each.
+    """
+
+    def __init__(self, run_ids: Sequence[int], runs: DataFrame, meta: DataFrame, responses: DataFrame):
+        self.runs, self.meta, self.responses = (df.where(F.col("run_id").isin(*run_ids)) for df in (runs, meta, responses))
+
+    @cached_property
+    def superseded(self) -> DataFrame:
+        """The few responses that were fetched again later; kept, as the counts and each run need them."""
+        return landing.superseded_responses(self.responses).persist()
+
+    @cached_property
+    def counts(self) -> dict[int, Row]:
+        """By run: the reported total, the number of planned pages, and how many landed for these."""
+        chosen = landing.landed_responses(self.responses, superseded=self.superseded)
+        landed = chosen.groupBy(*landing.PAGE_KEY).agg(F.count(F.lit(1)).alias("landed"))
+        planned = metadata.plan_pages(self.meta, self.runs).join(landed, landing.PAGE_KEY, "left")
+        pages = planned.groupBy("run_id").agg(F.count(F.lit(1)).alias("pages"), F.sum("landed").alias("landed"))
+        totals = metadata.run_totals(self.meta).select("run_id", "total").join(pages, "run_id", "left")
+        return {r.run_id: r for r in totals.fillna(0, ["pages", "landed"]).collect()}
+
+    def pages(self, run_id: int) -> DataFrame:
+        """The landed responses of one run."""
+        own = F.col("run_id") == run_id
+        return landing.landed_responses(self.responses.where(own), superseded=self.superseded.where(own))
+
+    def close(self) -> None:
+        if "superseded" in self.__dict__:
+            self.superseded.unpersist()
+
+
 def refresh(
     spark: SparkSession,
     runs: DataFrame,
@@ -72,31 +109,28 @@ def refresh(
     spec: LayerSpec = DIRECTORY,
 ) -> DataFrame:
     """Run the whole refresh for the newest committed run; returns every rule evaluated."""
-    newest = runs.where(F.col("run_id") == landing.require_latest_committed(runs)[0])
-    return spark.createDataFrame(refresh_run(spark, newest, meta, responses, paths, resume, spec), REPORT_SCHEMA)
+    run_id, snapshot_id = landing.require_latest_committed(runs)
+    with closing(Fetched([run_id], runs, meta, responses)) as fetched:
+        rows = refresh_run(spark, run_id, snapshot_id, fetched, paths, resume, spec)
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def refresh_run(
     spark: SparkSession,
-    run: DataFrame,
-    meta: DataFrame,
-    responses: DataFrame,
+    run_id: int,
+    snapshot_id: str,
+    fetched: Fetched,
     paths: LayerPaths,
     resume: bool = False,
     spec: LayerSpec = DIRECTORY,
 ) -> list[dict]:
-    """The refresh for one row of the runs table; returns the rules evaluated until a stage failed."""
-    run_id, snapshot_id = run.select("run_id", "snapshot_id").first()
-    run_meta = meta.where(F.col("run_id") == run_id)
-    run_pages = responses.where(F.col("run_id") == run_id)
+    """The refresh for one of the ``fetched`` runs; returns the rules evaluated until a stage failed."""
 
     def source_stage() -> list[dict]:
-        row = metadata.run_totals(run_meta).select("total").first()
-        bad = 0 if row and row["total"] and row["total"] > 0 else 1
-        planned = metadata.plan_pages(run_meta, run).select(*landing.PAGE_KEY)
-        chosen = landing.landed_responses(run_pages)
-        pages, landed = planned.count(), planned.join(chosen.select(*landing.PAGE_KEY), landing.PAGE_KEY).count()
-        landing.land_snapshot(chosen, paths.landing, snapshot_id, complete=0 < pages == landed)
+        row = fetched.counts.get(run_id)
+        bad = 0 if row and row.total and row.total > 0 else 1
+        complete = row is not None and 0 < row.pages == row.landed
+        landing.land_snapshot(fetched.pages(run_id), paths.landing, snapshot_id, complete)
         return [{"stage": "source", "rule": "source_not_empty", "severity": quality.ERROR,
                  "violations": bad, "passed": bad == 0}]
 
@@ -156,24 +190,26 @@ def catch_up(
     """
     listed = runs.select("run_id", "snapshot_id", "committed").orderBy("snapshot_id").collect()  # a row per run
     newest = max((r.snapshot_id for r in listed if r.committed), default="")
+    stored = {r.run_id: _record(paths, r.snapshot_id, "outcome") for r in listed}
+    stored = {run_id: path for run_id, path in stored.items() if tables.exists(spark, path)}
+    waiting = [r.run_id for r in listed if r.committed and r.run_id not in stored]
     held: dict = dict.fromkeys(STAGES[1:])
     out = []
-    for run in listed:
-        path = _record(paths, run.snapshot_id, "outcome")
-        if tables.exists(spark, path):
-            outcome = json.loads(tables.read_text_file(spark, path))
-        else:
-            failed = "extract"
-            if run.committed:
-                own = runs.where(F.col("run_id") == run.run_id)
-                rows = refresh_run(spark, own, meta, responses, paths, resume=True, spec=spec)
-                failed = _failed(rows)
-                passed = STAGES[1 : STAGES.index(failed) if failed else None]
-                replaced = {*passed, *(["bronze"] if failed != "source" else [])}
-                held |= dict.fromkeys(replaced, run.run_id)
-            outcome = {"failed_stage": failed, "held": held}
-            if run.snapshot_id <= newest:
-                tables.write_text_file(spark, path, json.dumps(outcome))
-        held = dict(outcome["held"])
-        out.append((run.run_id, outcome["failed_stage"], *(held[layer] for layer in STAGES[1:])))
+    with closing(Fetched(waiting, runs, meta, responses)) as fetched:
+        for run in listed:
+            if run.run_id in stored:
+                outcome = json.loads(tables.read_text_file(spark, stored[run.run_id]))
+            else:
+                failed = "extract"
+                if run.committed:
+                    rows = refresh_run(spark, run.run_id, run.snapshot_id, fetched, paths, resume=True, spec=spec)
+                    failed = _failed(rows)
+                    passed = STAGES[1 : STAGES.index(failed) if failed else None]
+                    replaced = {*passed, *(["bronze"] if failed != "source" else [])}
+                    held |= dict.fromkeys(replaced, run.run_id)
+                outcome = {"failed_stage": failed, "held": held}
+                if run.snapshot_id <= newest:
+                    tables.write_text_file(spark, _record(paths, run.snapshot_id, "outcome"), json.dumps(outcome))
+            held = dict(outcome["held"])
+            out.append((run.run_id, outcome["failed_stage"], *(held[layer] for layer in STAGES[1:])))
     return spark.createDataFrame(out, OUTCOME_SCHEMA)

@@ -12,7 +12,7 @@ from stratum.plans import layers
 from stratum.plans.layers import LayerPaths
 from stratum.plans.refresh import catch_up, refresh
 from stratum.plans.spec import DIRECTORY
-from stratum.sources import tables
+from stratum.sources import landing, tables
 
 AT = datetime(2026, 5, 1)
 #: run id: committed, reported total, ids on its only page (None: the request failed)
@@ -108,3 +108,26 @@ def test_refresh_of_a_run_without_pages(spark):
         refresh(spark, *_inputs(spark, {6: (True, 3, None)}), paths)
         assert layers.read_bronze(spark, paths.bronze).count() == 0
         assert layers.read_gold(spark, paths.gold).count() == 0
+
+
+def test_catch_up_finds_repeated_pages_once_for_all_runs(spark, monkeypatch):
+    runs, meta, responses = _inputs(spark)
+    late = datetime(2026, 5, 2)
+    again = [  # the page of run 1 fetched again, and one of run 6 that was not planned
+        (11, 1, 1, 1, 150, 200, late, '[{"id":"new","city":"x","country":"France"}]'),
+        (12, 6, 1, 2, 150, 200, late, '[{"id":"more","city":"x","country":"France"}]'),
+        (13, 6, 1, None, 150, 200, late, None),
+    ]
+    responses = responses.unionByName(spark.createDataFrame(again, responses.schema))
+    calls, find = [], landing.superseded_responses
+    monkeypatch.setattr(landing, "superseded_responses", lambda pages: calls.append(1) or find(pages))
+    paths = LayerPaths.under(tempfile.mkdtemp())
+    found = [tuple(r) for r in catch_up(spark, runs, meta, responses, paths).collect()]
+    assert found == WANTED[:5] + [(6, "silver", 6, 5, 5), (7, "extract", 6, 5, 5)]  # a page without a body
+    assert len(calls) == 1
+    assert [r.body for r in landing.landed_bodies(spark, paths.landing, "s1").collect()] == [again[0][-1]]
+    assert landing.landed_bodies(spark, paths.landing, "s6").count() == 3
+    # Run 4 planned no page and run 5 has none.
+    assert landing.complete_snapshots(spark, paths.landing) == ["s1", "s3", "s6"]
+    catch_up(spark, runs, meta, responses, paths)
+    assert len(calls) == 1  # with no run left, the pages are not read
