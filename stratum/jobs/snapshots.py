repair_snapshots: move the records once, by id

Symptom: repair_snapshots shuffled about four times what it read, because the whole records moved by run and id to find repeated ones, again by id to find gaps, and again to be written.
Evidence: 32 MB written to shuffles and 32 MB read for 8 MB of tables; two of the three large exchanges carried the same 53,433 records, with the list of all runs on each.
Fix: records move by id once, and both steps work on that order. A page gives only its first record of an id, so an id that very many records carry still doesn't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 480 s, shuffle 3.79 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 218 -> 151 MB; at 6 GB of input CPU 2187 -> 1552 s, shuffle 22.63 -> 14.81 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 4.41 GB, longest task 52 -> 34 s, peak JVM execution memory of a task 503 -> 151 MB; with hot keys, at 1 GB of input CPU 594 -> 483 s, shuffle 3.79 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -31,15 +31,16 @@ def repair(records: DataFrame, runs: DataFrame) -> DataFrame:
     """
     order = F.transform(F.array_sort(F.collect_list(F.struct("snapshot_id", "run_id"))), lambda r: r.run_id)
     order = F.broadcast(runs.agg(order.alias("order")))  # one row with the id of every run
-    record = F.min_by(F.struct(*(f for f in RAW_FIELDS if f != "id")), F.struct("shard", "page", "position"))
-    held = records.where(F.col("id").isNotNull()).groupBy("run_id", "id").agg(record.alias("record"))
-    held = held.join(order).withColumn("at", F.array_position("order", F.col("run_id")).cast("int"))
-    until = F.lead("at", 1).over(Window.partitionBy("id").orderBy("at"))
-    spans = held.withColumn("until", F.coalesce(until, F.col("at") + 1))
+    held = records.where(F.col("id").isNotNull()).join(order)
+    held = held.withColumn("at", F.array_position("order", F.col("run_id")).cast("int")).drop("order")
+    # Both windows use the same rows of an id in the same order, so records are shuffled and sorted once.
+    same_id = Window.partitionBy("id")
+    before = F.lag("at").over(same_id.orderBy("at", "shard", "page", "position"))
+    firsts = held.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") < F.col("at")))
+    until = F.coalesce(F.lead("at").over(same_id.orderBy("at")), F.col("at") + 1)
+    spans = firsts.withColumn("until", until).join(order)
     filled = spans.withColumn("run", F.explode(F.slice("order", F.col("at"), F.col("until") - F.col("at"))))
-    return filled.select(F.col("run").alias("run_id"), F.col("run_id").alias("source_run_id"), "id", "record.*").select(
-        *REPAIRED_SCHEMA.fieldNames()
-    )
+    return filled.select(F.col("run").alias("run_id"), F.col("run_id").alias("source_run_id"), *RAW_FIELDS)
 
 
 def repair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def repair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = inputs.runs(spark, data_dir).where("committed").select("run_id", "snapshot_id")
     pages = inputs.page_responses(spark, data_dir).join(runs, "run_id", "left_semi")
     path = f"{job_root(spark, data_dir, 'repair_snapshots')}/repaired"
-    tables.overwrite(repair(placed_records(pages), runs), path, partition_by=["run_id"])
+    tables.overwrite(repair(placed_records(pages, first_of="id"), runs), path, partition_by=["run_id"])
     return tables.read(spark, path, REPAIRED_SCHEMA).select("run_id", "id", "source_run_id")
 
 

@@ -38,9 +38,18 @@ def committed_records(
     return run_records(responses.join(committed, "run_id", "left_semi"), keep)
 
 
-def placed_records(responses: DataFrame) -> DataFrame:
-    """Records of the landed pages with their place: run_id, shard, page and position in the page."""
-    pages = landed_responses(responses).select(
-        *PAGE_KEY, F.posexplode(parse_listing_body(F.col("body"))).alias("position", "record")
-    )
-    return pages.select(*PAGE_KEY, "position", "record.*")
+def placed_records(responses: DataFrame, first_of: str | None = None) -> DataFrame:
+    """Records of the landed pages with their place: run_id, shard, page and position in the page.
+
+    With ``first_of``, a page gives only its first record with each value of that field, and none without
+    one. So a value that very many records have stays a row per page.
+    """
+    pages, records = landed_responses(responses), parse_listing_body(F.col("body"))
+    if first_of is None:
+        placed = pages.select(*PAGE_KEY, F.posexplode(records).alias("position", "record"))
+        return placed.select(*PAGE_KEY, "position", "record.*")
+    pages = pages.select(*PAGE_KEY, records.alias("records")).withColumn("values", F.col(f"records.{first_of}"))
+    # Without "outer", Spark adds a filter for empty pages, for which it parses each body once more.
+    placed = pages.select(*PAGE_KEY, "values", F.posexplode_outer("records").alias("position", "record"))
+    first = F.array_position("values", F.col(f"record.{first_of}")) == F.col("position") + 1
+    return placed.where(first).select(*PAGE_KEY, "position", "record.*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratum.jobs import snapshots
 from stratum.schemas import RAW_FIELDS
 from stratum.sources import inputs, tables
+from stratum.sources.records import placed_records
 from stratum.workspace import job_root
 
 from tests.conftest import data_dir
@@ -32,6 +33,24 @@ def test_lost_listings_come_from_the_run_before(spark):
         (5, "b", 5, "b of run 5, place 0"), (5, "c", 5, "c of run 5, place 1"),
     ]
 
+    plan = snapshots.repair(records, runs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1  # all fields of the records move once
+
+
+def test_first_record_of_each_id_in_a_page(spark):
+    at = datetime(2026, 5, 1)
+    bodies = [  # made-up pages
+        '[{"id":"a","name":"1"},{"id":"b"},{"id":"a","name":"2"},{"name":"no id"},null,{"id":""},{"id":""}]',
+        '[{"id":"a","name":"3"}]', "[]", "cut off [", None,
+    ]
+    rows = [(n, 1, 1, n, 200, at, body) for n, body in enumerate(bodies)]
+    columns = "response_id long, run_id long, shard long, page long, status int, fetched_at timestamp, body string"
+    pages = spark.createDataFrame(rows, columns)
+    got = sorted((r.page, r.position, r.id, r.name) for r in placed_records(pages, first_of="id").collect())
+    assert got == [(0, 0, "a", "1"), (0, 1, "b", None), (0, 5, "", None), (1, 0, "a", "3")]
+    every = placed_records(pages).where("id IS NOT NULL").collect()
+    assert len(every) == 6
+
 
 def test_repaired_snapshots_hold_all_fields(spark):
     folder = data_dir("sf0.001")
