similar_listings: shuffle the parts of word sets once

Symptom: similar_listings shuffled several times what it read; the listed parts of all word sets were made and moved twice, once to count them and once to join the counts.
Evidence: 20 MB written to shuffles and 21 MB read for 1.3 MB of changes; two exchanges of 313,000 parts each made up 17 MB of that.
Fix: a window over each part finds the smallest set with it and drops parts that only one set has, so the parts are made, moved and sorted once. master_listings uses the same step.
Effect: at 1 GB of input CPU 478 -> 388 s, shuffle 2.34 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1452 -> 977 s, shuffle 14.68 -> 8.87 GB, spill 7.70 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 52 -> 14 s, peak JVM execution memory of a task 885 -> 201 MB; with hot keys, at 1 GB of input CPU 434 -> 427 s, shuffle 2.46 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Two sets are similar if at least this many tenths of their words are common to both.
@@ -79,13 +79,14 @@ def _parts(sets: DataFrame, tenths: int) -> DataFrame:
 def _shared_parts(sets: DataFrame, tenths: int) -> DataFrame:
     """The parts that similar sets share, as in ``_parts``, with the smallest set that has the part: first, its
     number, and first_size."""
-    parts = _parts(sets, tenths)
-    first = parts.groupBy("h", "g").agg(
-        F.min("n").alias("first"), F.max("n").alias("last"), F.min("size").alias("first_size"), F.min("common").alias("words")
+    # Larger sets have larger numbers, so the first by number is the smallest. Nearly every part is in one set
+    # only: a join with counts would shuffle all of them twice.
+    same = Window.partitionBy("h", "g").orderBy("n")
+    parts = _parts(sets, tenths).withColumns(
+        {"first": F.first("n").over(same), "first_size": F.first("size").over(same), "next": F.lead("n").over(same)}
     )
+    shared = parts.where((F.col("first") < F.col("n")) | F.col("next").isNotNull()).drop("next")
     # If a set is too large to be similar to the smallest one, it is so for all others.
-    first = first.where((F.col("first") < F.col("last")) & (_common(F.col("first_size") * 2, tenths) <= F.col("words")))
-    shared = parts.join(first.drop("last", "words"), ["h", "g"])
     return shared.where(_common(F.col("size") + F.col("first_size"), tenths) <= F.col("common"))
 
 

@@ -94,6 +94,14 @@ def test_many_near_copies_need_few_links(spark):
     assert set(_components([i for i, _ in rows], [(r.a, r.b) for r in links]).values()) == {"0000"}
 
 
+def test_parts_of_sets_are_shuffled_once(spark):
+    rows = [("1", "old mill brewing"), ("2", "Old Mill  brewing"), ("3", "old mill brewing co"), ("4", None), ("5", " ")]
+    keys = spark.createDataFrame(rows, "id string, name string").select("id", similar.word_key(["name"]).alias("key"))
+    links = similar.similar_links(similar.word_sets(keys).checkpoint())
+    assert links._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(h#") == 1
+    assert [tuple(r) for r in links.collect()] == [("1", "3")]
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_master_records(spark, name):
     rows = current_listings(inputs.listing_changes(spark, data_dir(name))).collect()
